@@ -150,7 +150,7 @@ def within_limit(hits: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFra
 
 
 def approx_knn(vectors: DataFrame, key: str, vector: str = "embedding", k: int = DEFAULT_K,
-               orderings: int = 8, bits: int = 24, block_rows: int = 256,
+               orderings: int = 12, bits: int = 16, block_rows: int = 256,
                seed: int = 17) -> DataFrame:
     """Approximate top ``k`` other rows per row, with exact distances.
 

@@ -10,13 +10,16 @@ each question gets an extract with citations, an audit record and a citation gra
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import answers as ans
 from carelens.operators.chunking import corpus_chunks, kb_chunks, markdown_files
 from carelens.operators.encoders import DEFAULT_ENCODER, Encoder
-from carelens.operators.knn import DEFAULT_K, MAX_DISTANCE, exact_knn, within_limit
+from carelens.operators.knn import DEFAULT_K, MAX_DISTANCE, approx_knn, exact_knn, within_limit
 from carelens.plans.layout import Store, run_store
 from carelens.sources import stores
 from carelens.sources.tables import KB_FILES, QUESTIONS, read_table
@@ -98,11 +101,18 @@ def keyed_texts(questions: DataFrame, text_col: str) -> DataFrame:
     return questions.withColumn(TEXT_KEY, F.sha2(F.col(text_col), 256))
 
 
-def accepted_questions(spark: SparkSession, questions: DataFrame, store: Store) -> DataFrame:
-    """Valid questions; the rejected ones are appended to the store's rejected table."""
+def run_tag() -> str:
+    """A unique, time-ordered name for one answering run."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def accepted_questions(spark: SparkSession, questions: DataFrame, store: Store,
+                       tag: str) -> DataFrame:
+    """Valid questions; the rejected ones are written aside under the run's tag."""
     validated = ans.validate_questions(questions)
-    validated.where(~F.col("is_valid")).drop("is_valid").write.mode("append").parquet(
-        store.rejected_questions)
+    validated.where(~F.col("is_valid")).drop("is_valid").write.mode("overwrite").parquet(
+        store.path("rejected_questions", f"run={tag}"))
     return validated.where(F.col("is_valid")).drop("is_valid")
 
 
@@ -120,32 +130,39 @@ def question_hit_table(spark: SparkSession, accepted: DataFrame, index: DataFram
 def answer_batch(spark: SparkSession, questions: DataFrame, store: Store,
                  encoder: Encoder = DEFAULT_ENCODER, k: int = DEFAULT_K,
                  max_distance: float = MAX_DISTANCE, no_answer: str = ans.NO_ANSWER,
-                 run_tag: str | None = None) -> DataFrame:
+                 tag: str | None = None) -> DataFrame:
     """Answer a batch of questions against the store's knowledge-base index.
 
     Rejected questions are set aside, every accepted question gets an answer, one
-    audit record is appended to the audit log and its citation graph is stored.
-    Returns ``question_id, respuesta, citas`` read back from the stored answers.
+    audit record per answer is added to the audit log and its citation graph is
+    stored.  Each run writes its answers, rejects and audit records in folders named
+    by ``tag``: a new tag appends a run, and repeating a tag (a replayed stream
+    batch) replaces that run's output instead of duplicating it.  Returns
+    ``question_id, respuesta, citas`` read back from the stored answers.
     """
     use_utc(spark)
+    tag = tag or run_tag()
     index = stores.read_vector_store(spark, store.kb_vectors, encoder)
-    accepted = accepted_questions(spark, questions, store)
+    accepted = accepted_questions(spark, questions, store, tag)
     keyed = keyed_texts(accepted, "pregunta")
     texts = keyed.select(TEXT_KEY, F.col("pregunta").alias("text")).dropDuplicates([TEXT_KEY])
     hits = text_hits(texts, index, encoder, ("path", "fragmento"), k, max_distance)
     per_text = ans.assemble_answers(texts, hits, key=TEXT_KEY, no_answer=no_answer)
     answered = keyed.join(per_text, TEXT_KEY).select(
         "question_id", "pregunta", "asked_at", "respuesta", "citas")
-    answers_path = store.path("answers", run_tag) if run_tag else store.answers
+    answers_path = store.path("answers", f"run={tag}")
     answered.write.mode("overwrite").parquet(answers_path)
     saved = spark.read.parquet(answers_path)
-    stores.append_audit(ans.audit_records(saved), store.audit_log)
+    ans.audit_records(saved).write.mode("overwrite").json(
+        store.path("audit", "ask", f"run={tag}"))
     stores.write_graphs(spark, ans.graph_documents(saved), store.graphs)
     return saved.select("question_id", "respuesta", "citas")
 
 
-def answered_with_questions(spark: SparkSession, store: Store, run_tag: str | None = None) -> DataFrame:
-    return spark.read.parquet(store.path("answers", run_tag) if run_tag else store.answers)
+def answered_with_questions(spark: SparkSession, store: Store) -> DataFrame:
+    """Every stored answer with its question, over all runs."""
+    return spark.read.parquet(store.answers).select(
+        "question_id", "pregunta", "asked_at", "respuesta", "citas")
 
 
 # -- registered jobs over a folder of input tables -----------------------------------
@@ -277,3 +294,36 @@ def answer_benchmark_questions(spark: SparkSession, tables_dir: str,
     per_text = ans.assemble_answers(texts, hits, key=TEXT_KEY, cite_cols=("doc_id", "fragmento"))
     return keyed.select("item_id", TEXT_KEY).join(per_text, TEXT_KEY).select(
         "item_id", "respuesta", "citas")
+
+
+# -- nearest neighbours among stored vectors ---------------------------------------------
+
+def _vector_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    vectors = read_table(spark, tables_dir, "embeddings")
+    queries = vectors.select(F.col("vec_id").alias("query_id"), "embedding")
+    candidates = vectors.select(F.col("vec_id").alias("neighbor_id"), "embedding")
+    return queries, candidates
+
+
+def knn_exact_embeddings(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """For every vector its ``k`` nearest other vectors, exactly."""
+    queries, candidates = _vector_sides(spark, tables_dir)
+    return exact_knn(queries, candidates, "query_id", ["neighbor_id"], k=k, exclude_self=True)
+
+
+def knn_hits_within_limit(spark: SparkSession, tables_dir: str,
+                          max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """Exact nearest-neighbour hits within the distance limit, with the neighbour's label."""
+    labels = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("neighbor_id"), F.col("label").alias("neighbor_label"))
+    hits = within_limit(knn_exact_embeddings(spark, tables_dir), max_distance)
+    return hits.join(labels, "neighbor_id", "left").select(
+        "query_id", "rank", "neighbor_id", "distance", "neighbor_label")
+
+
+def approx_knn_embeddings(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Approximate ``k`` nearest other vectors per vector, with exact distances."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = approx_knn(vectors, "vec_id", "embedding", k=k)
+    return found.select(F.col("vec_id").alias("query_id"), "rank",
+                        F.col("neighbor").alias("neighbor_id"), "distance")

@@ -77,15 +77,11 @@ def read_vector_store(spark: SparkSession, path: str, encoder: Encoder) -> DataF
     return spark.read.parquet(f"{path}/vectors")
 
 
-# -- audit log -------------------------------------------------------------------------
-
-def append_audit(records: DataFrame, path: str) -> None:
-    """Append records to the audit log as JSON lines; earlier records stay."""
-    records.write.mode("append").json(path)
-
+# -- audit log: one JSON-lines folder per answering run ----------------------------------
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(AUDIT_SCHEMA).json(path)
+    """Every audit record of every run under the audit-log folder."""
+    return spark.read.schema(AUDIT_SCHEMA).json(path).select(*AUDIT_SCHEMA.fieldNames())
 
 
 # -- graph store -------------------------------------------------------------------------
