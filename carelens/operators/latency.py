@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from carelens.functions.gauge import gauge_value, latency_band, utc_seconds_text
 
-_LATEST = F.struct("started_at", "request_id", "latency_ms")
+
+
+def _latest_key():
+    """Orders requests by start time, then request id; carries the latency along."""
+    return F.struct("started_at", "request_id", "latency_ms")
 
 
 def latest_latency(requests: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def latest_latency(requests: DataFrame) -> DataFrame:
 
     With no request the row is ``last_latency_ms = 0`` and ``updated_at = null``.
     """
-    latest = requests.agg(F.max(_LATEST).alias("l"), F.count(F.lit(1)).alias("n"))
+    latest = requests.agg(F.max(_latest_key()).alias("l"), F.count(F.lit(1)).alias("n"))
     return latest.select(
         F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.round("l.latency_ms", 2))
         .alias("last_latency_ms"),
@@ -36,7 +40,7 @@ def latency_bands(requests: DataFrame) -> DataFrame:
 
 def gauge_by_endpoint(requests: DataFrame) -> DataFrame:
     """Per endpoint, the latest request's latency, time, gauge value and band."""
-    latest = requests.groupBy("endpoint").agg(F.max(_LATEST).alias("l"))
+    latest = requests.groupBy("endpoint").agg(F.max(_latest_key()).alias("l"))
     return latest_gauge(latest)
 
 
