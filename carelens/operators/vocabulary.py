@@ -48,23 +48,40 @@ def _quantile_bucket(pos_col: str, bounds: list[int]):
     return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(pos_col)))
 
 
+# Token positions inside one text stay below this, so (text position, token
+# position) packs into one fixed-width decimal that orders like the pair.
+_TOKEN_SLOTS = 10 ** 12
+
+
+def first_appearance_key(position: str, token_position: str):
+    """(text position, token position) as one decimal(38,0) with the same order.
+
+    A fixed-width key keeps the per-token ``min`` a hash aggregation; a struct
+    would force a sort of every token occurrence.
+    """
+    return (F.col(position).cast("decimal(38,0)") * F.lit(_TOKEN_SLOTS).cast("decimal(38,0)")
+            + F.col(token_position)).cast("decimal(38,0)")
+
+
 def build_vocabulary(texts: DataFrame, order_col: str, text_col: str,
                      num_buckets: int = 64) -> DataFrame:
     """Vocabulary ``token, token_id, frequency`` by first appearance, ``<unk>`` as 0.
 
     ``order_col`` gives the reading order of the texts (distinct per text); inside a
-    text tokens are read in order.  Ids are dense from 1 with no frequency cut.
+    text tokens are read in order.  Ids are dense from 1 with no frequency cut.  The
+    per-token first appearances are checkpointed once, since both the quantile pass
+    and the ranking read them.
     """
     occ = token_occurrences(texts, [order_col], text_col)
     first = (occ.groupBy("token")
-             .agg(F.min(F.struct(F.col(order_col).alias("p"), F.col("tpos").alias("t")))
-                  .alias("first"), F.count(F.lit(1)).alias("frequency"))
-             .select("token", "frequency", F.col("first.p").alias("_p"),
-                     F.col("first.t").alias("_t")))
+             .agg(F.min(first_appearance_key(order_col, "tpos")).alias("_k"),
+                  F.count(F.lit(1)).alias("frequency"))
+             .withColumn("_p", F.expr(f"CAST(_k DIV {_TOKEN_SLOTS} AS BIGINT)"))
+             .checkpoint(eager=True))
     fractions = [i / num_buckets for i in range(1, num_buckets)]
     bounds_row = first.agg(F.percentile_approx("_p", fractions, 10_000).alias("b")).first()
     bounds = sorted(set(int(b) for b in (bounds_row["b"] or [])))
-    ranked = ordered_positions(first, ["_p", "_t"], _quantile_bucket("_p", bounds))
+    ranked = ordered_positions(first, ["_k"], _quantile_bucket("_p", bounds))
     ids = ranked.select("token", (F.col("position") + 1).alias("token_id"), "frequency")
     unknown = texts.sparkSession.createDataFrame(
         [(UNKNOWN_TOKEN, UNKNOWN_ID, 0)], "token string, token_id bigint, frequency bigint")

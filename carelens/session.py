@@ -27,6 +27,8 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # List day-partitioned tables with a bounded number of listing tasks.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     }
 
 

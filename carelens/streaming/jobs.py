@@ -112,8 +112,7 @@ def start_request_gauge(requests: DataFrame, result_path: str, checkpoint: str,
     The state per endpoint is the greatest (start time, request id, latency) seen,
     so a row logged late with an older start never replaces a newer one.
     """
-    latest = requests.groupBy("endpoint").agg(
-        F.max(F.struct("started_at", "request_id", "latency_ms")).alias("l"))
+    latest = requests.groupBy("endpoint").agg(*latency.latest_aggregates())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latency.latest_gauge(batch).write.mode("overwrite").parquet(result_path)
