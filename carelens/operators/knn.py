@@ -1,11 +1,15 @@
 """Nearest-neighbour search by squared Euclidean distance.
 
-Exact search is a blocked all-versus-all scan.  Queries and candidates are cut into
-hash blocks of bounded size; each (query block, candidate block) pair meets in one
-task (a cogroup), where NumPy scores the block pair and keeps only the best ``k``
-candidates per query.  Only those leave the task, so the shuffle carries
-``queries x candidate blocks x k`` rows, never all pairs; a final window keeps the
-global top ``k`` per query.  Ties are broken by the candidate key columns.
+Exact search has two plans.  When the query side is small (its vectors fit a
+checked byte budget, as for a batch of questions against a large index), the query
+matrix is broadcast and every task scores its own candidate rows where they are
+read, keeping the best ``k`` per query: the candidates are never shuffled or
+counted, and the shuffle carries ``queries x k`` rows per candidate partition.
+Otherwise both sides are cut into hash blocks of bounded size; each (query block,
+candidate block) pair meets in one task (a cogroup), where NumPy scores the block
+pair and keeps only the best ``k`` candidates per query, so the shuffle carries
+``queries x candidate blocks x k`` rows, never all pairs.  Either way a final window
+keeps the global top ``k`` per query.  Ties are broken by the candidate key columns.
 
 Approximate search replaces the all-versus-all scan with a few random-hyperplane
 orderings: rows are range-partitioned along each ordering into blocks of bounded
@@ -25,6 +29,8 @@ from pyspark.sql import types as T
 
 DEFAULT_K = 5
 DEFAULT_BLOCK_ROWS = 2048
+# Largest query matrix (float64 bytes) that is broadcast instead of block-shuffled.
+BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
 MAX_DISTANCE = 1.8
 _PAIR_CHUNK = 16384
 
@@ -88,21 +94,111 @@ def _block_count(n: int, block_rows: int) -> int:
 def exact_knn(queries: DataFrame, candidates: DataFrame, query_key: str,
               candidate_keys: Sequence[str], query_vector: str = "embedding",
               candidate_vector: str = "embedding", k: int = DEFAULT_K,
-              block_rows: int = DEFAULT_BLOCK_ROWS, exclude_self: bool = False) -> DataFrame:
+              block_rows: int = DEFAULT_BLOCK_ROWS, exclude_self: bool = False,
+              broadcast_bytes: int = BROADCAST_QUERY_BYTES) -> DataFrame:
     """Top ``k`` candidates per query by squared Euclidean distance, exactly.
 
     Returns ``query_key, rank, *candidate_keys, distance``; rank runs from 1, ties
     go to the smaller candidate key (in ``candidate_keys`` order).  Only vectors of
     equal length are compared; unusable vectors take no part.  With
     ``exclude_self`` a query never meets the candidate with its own key (the key
-    columns must then be the same single column).
+    columns must then be the same single column).  Query sides whose float64 matrix
+    is at most ``broadcast_bytes`` take the broadcast plan; 0 forces the block plan.
     """
     ckeys = list(candidate_keys)
     q = (queries.where(usable_vector(F.col(query_vector)))
          .select(F.col(query_key), F.col(query_vector).alias("_v")))
     c = (candidates.where(usable_vector(F.col(candidate_vector)))
          .select(*[F.col(x) for x in ckeys], F.col(candidate_vector).alias("_v")))
-    qb = _block_count(q.count(), block_rows)
+    q_type = queries.schema[query_key].dataType
+    c_types = [candidates.schema[x].dataType for x in ckeys]
+    out_cols = [f"_q_{query_key}", *ckeys, "distance"]
+    schema = T.StructType([T.StructField(out_cols[0], q_type),
+                           *[T.StructField(x, t) for x, t in zip(ckeys, c_types)],
+                           T.StructField("distance", T.DoubleType())])
+    self_col = ckeys[0] if exclude_self else None
+
+    size = q.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_v")).alias("cells")).first()
+    n_queries, cells = size["n"], size["cells"] or 0
+    if cells * 8 <= broadcast_bytes:
+        block_hits = _broadcast_scan(q, c, query_key, ckeys, out_cols, schema, k,
+                                     block_rows, self_col)
+    else:
+        block_hits = _block_pairs(q, c, n_queries, query_key, ckeys, out_cols, schema, k,
+                                  block_rows, self_col)
+    order = Window.partitionBy(out_cols[0]).orderBy("distance", *ckeys)
+    return (block_hits.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select(F.col(out_cols[0]).alias(query_key), F.col("rank").cast("int"),
+                    *ckeys, "distance"))
+
+
+def _pandas_types(schema: T.StructType) -> dict[str, object]:
+    return {f.name: ("float64" if isinstance(f.dataType, T.DoubleType) else object)
+            for f in schema.fields}
+
+
+def _broadcast_scan(q: DataFrame, c: DataFrame, query_key: str, ckeys: list[str],
+                    out_cols: list[str], schema: T.StructType, k: int, block_rows: int,
+                    self_col: str | None) -> DataFrame:
+    """Per candidate partition, the best ``k`` of its rows for every broadcast query.
+
+    The caller has checked that the query matrix fits the broadcast budget.  Each
+    task scores its candidates in sub-blocks of ``block_rows`` against slices of
+    ``block_rows`` queries of the same dimension, so one score matrix holds at most
+    ``block_rows**2`` values, and keeps a running best ``k`` per query.
+    """
+    rows = q.select(query_key, "_v").toLocalIterator()
+    by_dim: dict[int, tuple[list, list]] = {}
+    for r in rows:
+        keys, vecs = by_dim.setdefault(len(r["_v"]), ([], []))
+        keys.append(r[query_key])
+        vecs.append(r["_v"])
+    packed = {d: (np.asarray(keys, dtype=object), np.asarray(vecs, dtype=np.float64))
+              for d, (keys, vecs) in by_dim.items()}
+    shared = q.sparkSession.sparkContext.broadcast(packed)
+    types = _pandas_types(schema)
+
+    def best_of(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values([out_cols[0], "distance", *ckeys], kind="mergesort")
+        return frame.groupby(out_cols[0], sort=False).head(k)
+
+    def scan(batches):
+        queries_by_dim = shared.value
+        best = _empty(out_cols, types)
+        for pdf in batches:
+            dims = pdf["_v"].map(len).to_numpy()
+            for d in np.unique(dims):
+                if int(d) not in queries_by_dim:
+                    continue
+                q_keys, Q = queries_by_dim[int(d)]
+                part = pdf[dims == d].reset_index(drop=True)
+                for s in range(0, len(part), block_rows):
+                    cdf = part.iloc[s:s + block_rows].reset_index(drop=True)
+                    c_self = cdf[self_col].to_numpy() if self_col else None
+                    C, ties = _stack(cdf["_v"]), _tie_codes(cdf, ckeys)
+                    found = []
+                    for t in range(0, len(q_keys), block_rows):
+                        keys_t = q_keys[t:t + block_rows]
+                        qi, ci, dist = block_top_k(keys_t, Q[t:t + block_rows], ties, C, k,
+                                                   c_self)
+                        out = {out_cols[0]: keys_t[qi]}
+                        for x in ckeys:
+                            out[x] = cdf[x].to_numpy()[ci]
+                        out["distance"] = dist
+                        found.append(pd.DataFrame(out, columns=out_cols))
+                    best = best_of(pd.concat([best, *found], ignore_index=True))
+        if len(best):
+            yield best
+
+    return c.mapInPandas(scan, schema)
+
+
+def _block_pairs(q: DataFrame, c: DataFrame, n_queries: int, query_key: str,
+                 ckeys: list[str], out_cols: list[str], schema: T.StructType, k: int,
+                 block_rows: int, self_col: str | None) -> DataFrame:
+    """Best ``k`` per query within every (query block, candidate block) pair."""
+    qb = _block_count(n_queries, block_rows)
     cb = _block_count(c.count(), block_rows)
     q = q.select("*", F.size("_v").alias("_dim"),
                  F.pmod(F.xxhash64(query_key), F.lit(qb)).alias("_qb"),
@@ -111,15 +207,7 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, query_key: str,
                  F.pmod(F.xxhash64(*ckeys), F.lit(cb)).alias("_cb"),
                  F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"))
 
-    q_type = queries.schema[query_key].dataType
-    c_types = [candidates.schema[x].dataType for x in ckeys]
-    out_cols = [f"_q_{query_key}", *ckeys, "distance"]
-    schema = T.StructType([T.StructField(out_cols[0], q_type),
-                           *[T.StructField(x, t) for x, t in zip(ckeys, c_types)],
-                           T.StructField("distance", T.DoubleType())])
-    pandas_types = {f.name: ("float64" if isinstance(f.dataType, T.DoubleType) else object)
-                    for f in schema.fields}
-    self_col = ckeys[0] if exclude_self else None
+    pandas_types = _pandas_types(schema)
 
     def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
@@ -134,14 +222,9 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, query_key: str,
         out["distance"] = dist
         return pd.DataFrame(out, columns=out_cols)
 
-    block_hits = (q.groupBy("_dim", "_qb", "_cb")
-                  .cogroup(c.groupBy("_dim", "_qb", "_cb"))
-                  .applyInPandas(score, schema))
-    order = Window.partitionBy(out_cols[0]).orderBy("distance", *ckeys)
-    return (block_hits.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
-            .select(F.col(out_cols[0]).alias(query_key), F.col("rank").cast("int"),
-                    *ckeys, "distance"))
+    return (q.groupBy("_dim", "_qb", "_cb")
+            .cogroup(c.groupBy("_dim", "_qb", "_cb"))
+            .applyInPandas(score, schema))
 
 
 def within_limit(hits: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
