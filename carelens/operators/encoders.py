@@ -4,7 +4,7 @@ One encoder must embed both the chunks and the questions.  Any encoder can be
 plugged in through :class:`PandasEncoder`, which runs a user function over Arrow
 batches, loading its model once per task.  The default :class:`HashingEncoder` is a
 signed hashed bag of words (the feature-hashing trick): tokens are hashed inside
-the JVM and only the bucket arithmetic runs in NumPy over whole batches.  It is
+the JVM and only the bucket arithmetic runs in NumPy over whole Arrow batches.  It is
 lexical, not semantic, and needs no model files.
 """
 
@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,24 +35,28 @@ class Encoder:
         raise NotImplementedError
 
 
-def _hashed_vectors(codes: pd.Series, dim: int) -> pd.Series:
+def _hashed_vectors(codes: pa.Array, dim: int) -> pa.Array:
     """Unit-length signed bucket counts for each row of token hash codes.
 
-    A row without tokens gets null rather than a zero vector, which would sit at
-    distance 1 from every unit vector and pass any distance limit above it.
+    Works on the Arrow buffers directly: the flat codes become (row, bucket) cells
+    summed by one ``bincount``, and the result is handed back as a list array over
+    one flat float32 buffer, with no per-row Python objects.  A row without tokens
+    gets null rather than a zero vector, which would sit at distance 1 from every
+    unit vector and pass any distance limit above it.
     """
-    lengths = codes.map(len).to_numpy()
-    out = np.zeros((len(codes), dim), dtype=np.float64)
-    if lengths.sum():
-        flat = np.concatenate([np.asarray(c, dtype=np.int64) for c in codes if len(c)])
-        rows = np.repeat(np.arange(len(codes)), lengths)
-        unsigned = flat.view(np.uint64)
-        buckets = (unsigned % np.uint64(dim)).astype(np.int64)
-        signs = np.where((unsigned >> np.uint64(40)) & np.uint64(1), 1.0, -1.0)
-        np.add.at(out, (rows, buckets), signs)
+    n = len(codes)
+    lengths = pc.fill_null(pc.list_value_length(codes), 0).to_numpy(zero_copy_only=False)
+    unsigned = codes.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+    cells = rows * dim + (unsigned % np.uint64(dim)).astype(np.int64)
+    signs = np.where((unsigned >> np.uint64(40)) & np.uint64(1), 1.0, -1.0)
+    out = np.bincount(cells, weights=signs, minlength=n * dim).astype(np.float64).reshape(n, dim)
     norms = np.linalg.norm(out, axis=1)
-    result = [None if n == 0 else (v / n).astype(np.float32) for v, n in zip(out, norms)]
-    return pd.Series(result, dtype=object)
+    present = norms > 0
+    out[present] /= norms[present, None]
+    offsets = pa.array(np.arange(n + 1, dtype=np.int32) * dim)
+    values = pa.array(out.astype(np.float32).reshape(-1))
+    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~present))
 
 
 class HashingEncoder(Encoder):
@@ -63,10 +69,9 @@ class HashingEncoder(Encoder):
     def embed(self, text: Column) -> Column:
         dim = self.dim
 
-        @F.pandas_udf(VECTOR_TYPE)
-        def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for codes in batches:
-                yield _hashed_vectors(codes, dim)
+        @F.arrow_udf(VECTOR_TYPE)
+        def hashed(codes: pa.Array) -> pa.Array:
+            return _hashed_vectors(codes, dim)
 
         codes = F.transform(tokenize(text), lambda t: F.xxhash64(t))
         return hashed(codes)

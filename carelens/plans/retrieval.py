@@ -22,7 +22,7 @@ from carelens.operators.encoders import DEFAULT_ENCODER, Encoder
 from carelens.operators.knn import DEFAULT_K, MAX_DISTANCE, approx_knn, exact_knn, within_limit
 from carelens.plans.layout import Store, run_store
 from carelens.sources import stores
-from carelens.sources.tables import KB_FILES, QUESTIONS, read_table
+from carelens.sources.tables import KB_FILES, QUESTIONS, read_table, spread
 from carelens.session import use_utc
 
 TEXT_KEY = "text_key"
@@ -41,7 +41,7 @@ def build_kb_index(spark: SparkSession, kb_files: DataFrame, store: Store,
     chunks = stores.read_chunk_store(spark, store.kb_chunks)
     if chunks.isEmpty():
         return chunks.withColumn("embedding", F.lit(None).cast("array<float>")).limit(0)
-    vectors = chunks.withColumn("embedding", encoder.embed(F.col("texto")))
+    vectors = spread(chunks).withColumn("embedding", encoder.embed(F.col("texto")))
     stores.write_vector_store(spark, vectors, store.kb_vectors, encoder)
     return stores.read_vector_store(spark, store.kb_vectors, encoder)
 
@@ -76,7 +76,8 @@ def refresh_kb_index(spark: SparkSession, kb_files: DataFrame, store: Store,
 def build_corpus_index(spark: SparkSession, documents: DataFrame, store: Store,
                        encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Chunk and embed every corpus document into the corpus vector store."""
-    vectors = corpus_chunks(documents).withColumn("embedding", encoder.embed(F.col("texto")))
+    vectors = (corpus_chunks(spread(documents))
+               .withColumn("embedding", encoder.embed(F.col("texto"))))
     stores.write_vector_store(spark, vectors, store.corpus_vectors, encoder)
     return stores.read_vector_store(spark, store.corpus_vectors, encoder)
 
@@ -181,13 +182,13 @@ def chunk_kb_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chunk_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunks of every corpus document."""
-    return corpus_chunks(read_table(spark, tables_dir, "documents"))
+    return corpus_chunks(spread(read_table(spark, tables_dir, "documents")))
 
 
 def embed_chunks(spark: SparkSession, tables_dir: str,
                  encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Vector of every knowledge-base chunk."""
-    chunks = kb_chunks(read_markdown_files(spark, tables_dir))
+    chunks = spread(kb_chunks(read_markdown_files(spark, tables_dir)))
     return chunks.select("path", "fragmento", encoder.embed(F.col("texto")).alias("embedding"))
 
 

@@ -23,7 +23,7 @@ from carelens.operators.ranking import floor_fraction, seeded_positions
 from carelens.operators.vocabulary import build_vocabulary, encode_texts, tokenized
 from carelens.plans.layout import Store, run_store
 from carelens.plans.retrieval import build_kb_index
-from carelens.sources.tables import CUSTOMERS, VISITS, read_table
+from carelens.sources.tables import CUSTOMERS, VISITS, read_table, spread
 from carelens.session import use_utc
 
 SEED = 42
@@ -129,12 +129,12 @@ def shuffle_split_documents(spark: SparkSession, tables_dir: str, seed: int = SE
 
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case Unicode word tokens of every document."""
-    return tokenized(read_table(spark, tables_dir, "documents"), ["doc_id"], "text")
+    return tokenized(spread(read_table(spark, tables_dir, "documents")), ["doc_id"], "text")
 
 
 def corpus_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary of the corpus read in ascending doc_id, with frequencies."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return build_vocabulary(docs, "doc_id", "text")
 
 

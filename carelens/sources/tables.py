@@ -65,3 +65,18 @@ def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 def without_day(df: DataFrame) -> DataFrame:
     return df.drop(DAY_COLUMN)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session has task slots.
+
+    A scan of a few large row groups yields a few non-empty partitions, and a
+    CPU-heavy step after it (chunking, tokenising, embedding) then runs on a few
+    cores.  When ``df`` has fewer partitions than the default parallelism its rows
+    are dealt round-robin over that many; an input that already has enough
+    partitions - any large table - keeps its scan partitions and no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
