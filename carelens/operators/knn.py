@@ -33,6 +33,8 @@ DEFAULT_BLOCK_ROWS = 2048
 BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
 MAX_DISTANCE = 1.8
 _PAIR_CHUNK = 16384
+# Approximate search: blocks per shuffle partition of the sorted orderings.
+BLOCKS_PER_PARTITION = 64
 
 
 def usable_vector(vec: Column) -> Column:
@@ -238,14 +240,13 @@ def approx_knn(vectors: DataFrame, key: str, vector: str = "embedding", k: int =
     """Approximate top ``k`` other rows per row, with exact distances.
 
     Each of ``orderings`` random-hyperplane sign patterns orders the rows; rows are
-    range-partitioned along that order into blocks of about ``block_rows`` rows and
-    each block is searched exactly.  A query sees about ``orderings * block_rows``
-    candidates instead of all rows.  Returns ``key, rank, neighbor, distance``.
+    range-partitioned and sorted along that order, cut into consecutive blocks of
+    ``block_rows`` rows and each block is searched exactly.  A query sees about
+    ``orderings * block_rows`` candidates instead of all rows.  Returns ``key, rank, neighbor, distance``.
     """
     base = (vectors.where(usable_vector(F.col(vector)))
             .select(F.col(key), F.col(vector).alias("_v")))
     n = base.count()
-    blocks = _block_count(n, block_rows)
     key_type = vectors.schema[key].dataType
 
     weights = np.left_shift(1, np.arange(bits - 1, -1, -1)).astype(np.int64)
@@ -263,28 +264,36 @@ def approx_knn(vectors: DataFrame, key: str, vector: str = "embedding", k: int =
                 out[idx, t] = ((M @ planes.T) >= 0).astype(np.int64) @ weights
         return pd.Series(list(out))
 
+    # Partitions hold many blocks; rows are sorted along each ordering inside them
+    # and cut into blocks of ``block_rows`` as they stream through the task.
+    slots = vectors.sparkSession.sparkContext.defaultParallelism
+    partitions = max(slots, math.ceil(n * orderings / (block_rows * BLOCKS_PER_PARTITION)))
+    order_cols = ["_t", "_dim", "_code", key]
     staged = (base.select("*", F.size("_v").alias("_dim"))
               .select("*", F.posexplode(sign_codes("_v")).alias("_t", "_code"))
-              .repartitionByRange(orderings * blocks, "_t", "_dim", "_code", key))
+              .repartitionByRange(partitions, *order_cols)
+              .sortWithinPartitions(*order_cols))
 
     out_schema = T.StructType([T.StructField(key, key_type),
                                T.StructField("neighbor", key_type),
                                T.StructField("distance", T.DoubleType())])
 
-    def search(parts):
-        # One partition is one block of bounded size; gather its Arrow batches.
-        batches = list(parts)
-        if not batches:
-            return
-        pdf = pd.concat(batches, ignore_index=True)
-        frames = []
-        for _, grp in pdf.groupby(["_t", "_dim"], sort=False):
+    def score(block: pd.DataFrame):
+        for _, grp in block.groupby(["_t", "_dim"], sort=False):
             keys = grp[key].to_numpy()
             M = _stack(grp["_v"])
             qi, ci, dist = block_top_k(keys, M, _tie_codes(grp, [key]), M, k, keys)
-            frames.append(pd.DataFrame({key: keys[qi], "neighbor": keys[ci], "distance": dist}))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
+            yield pd.DataFrame({key: keys[qi], "neighbor": keys[ci], "distance": dist})
+
+    def search(batches):
+        pending = None
+        for pdf in batches:
+            pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+            while len(pending) >= block_rows:
+                yield from score(pending.iloc[:block_rows])
+                pending = pending.iloc[block_rows:].reset_index(drop=True)
+        if pending is not None and len(pending):
+            yield from score(pending)
 
     found = staged.mapInPandas(search, out_schema).dropDuplicates([key, "neighbor"])
     order = Window.partitionBy(key).orderBy("distance", "neighbor")
