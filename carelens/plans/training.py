@@ -54,11 +54,15 @@ def enrich_visits(raw_visits: DataFrame, raw_customers: DataFrame) -> DataFrame:
 
 def prepare_training(spark: SparkSession, rows: DataFrame, store: Store, seed: int = SEED,
                      train_fraction: float = TRAIN_FRACTION, id_col: str = "id_atencion",
-                     text_col: str = "json_detalle") -> dict[str, object]:
+                     text_col: str = "json_detalle",
+                     expected_rows: int | None = None) -> dict[str, object]:
     """Split, fit and encode ``rows``; write the vocabulary and the encoded splits.
 
-    Returns the output frames and sizes: ``encoded`` (``split, position, id, token_ids``),
-    ``vocabulary``, ``train_rows``, ``val_rows`` and ``vocab_size``.
+    ``expected_rows`` is a rough size of ``rows`` used only to size the position
+    buckets (the order and the positions do not depend on it); without it ``rows``
+    is counted first.  Returns the output frames and sizes: ``encoded``
+    (``split, position, id, token_ids``), ``vocabulary``, ``train_rows``,
+    ``val_rows`` and ``vocab_size``.
     """
     require_columns(rows, [id_col, text_col], "training input")
     copies = rows.groupBy(id_col, text_col).agg(F.count(F.lit(1)).alias("_copies"))
@@ -68,11 +72,13 @@ def prepare_training(spark: SparkSession, rows: DataFrame, store: Store, seed: i
               .withColumn("_w", F.least(F.lit(MAX_COPIES_PER_PIECE),
                                         F.col("_copies") - F.col("_piece") * MAX_COPIES_PER_PIECE))
               .drop("_copies"))
-    total = pieces.agg(F.sum("_w")).first()[0] or 0
-    n_train = floor_fraction(total, train_fraction)
+    if expected_rows is None:
+        expected_rows = pieces.agg(F.sum("_w")).first()[0] or 0
     placed = seeded_positions(pieces, seed, [id_col, text_col, "_piece"],
-                              bucket_count(spark, total), weight=F.col("_w"),
+                              bucket_count(spark, expected_rows), weight=F.col("_w"),
                               position_col="_start").checkpoint(eager=True)
+    total = placed.agg(F.sum("_w")).first()[0] or 0
+    n_train = floor_fraction(total, train_fraction)
 
     # The vocabulary reads training texts in position order; a piece's first copy
     # sits at its start, so pieces starting inside the training range suffice.
@@ -109,7 +115,9 @@ def prepare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     store = run_store(spark, "prepare_training_set")
     rows = enrich_visits_with_customers(spark, tables_dir)
-    return prepare_training(spark, rows, store)["encoded"]
+    # The raw row count comes from Parquet metadata; it only sizes the buckets.
+    expected = read_table(spark, tables_dir, VISITS).count()
+    return prepare_training(spark, rows, store, expected_rows=expected)["encoded"]
 
 
 def shuffle_split_documents(spark: SparkSession, tables_dir: str, seed: int = SEED,
@@ -154,7 +162,8 @@ def training_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes of one training preparation and one knowledge-base index run."""
     use_utc(spark)
     store = run_store(spark, "training_run_summary")
-    prepared = prepare_training(spark, enrich_visits_with_customers(spark, tables_dir), store)
+    prepared = prepare_training(spark, enrich_visits_with_customers(spark, tables_dir), store,
+                                expected_rows=read_table(spark, tables_dir, VISITS).count())
     index = build_kb_index(spark, read_table(spark, tables_dir, "kb_files"), store)
     sizes = index.agg(F.count(F.lit(1)).alias("chunks"),
                       F.count("embedding").alias("vectors")).first()
