@@ -14,7 +14,8 @@ from carelens.operators.cleaning import (
 )
 from carelens.operators.conform import map_app_events, type_customers, type_visits
 from carelens.plans.layout import Store, run_store
-from carelens.sources.staging import read_staging_csv, write_staging_csv
+from carelens.sources.raw import read_json_records
+from carelens.sources.staging import read_raw_csv, read_staging_csv, write_staging_csv
 from carelens.sources.tables import (
     APP_EVENTS, CUSTOMERS, VISITS, read_table, without_day, write_clustered,
     write_day_partitioned,
@@ -147,18 +148,14 @@ def publish_views(spark: SparkSession, store: Store) -> DataFrame:
 
 # -- whole pipeline ------------------------------------------------------------------
 
-def run_ingestion(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
+def ingest_frames(spark: SparkSession, raw_visits: DataFrame, raw_customers: DataFrame,
+                  raw_events: DataFrame, store: Store) -> DataFrame:
     """Clean, stage, load the three tables and publish the views; one row per table.
 
-    Every input is read before anything is written, so a missing table fails the run
-    without a partial load.  A strict time that fails to parse fails its load, and
-    the views are only published after all three loads succeed.
+    A strict time that fails to parse fails its load, and the views are only
+    published after all three loads succeed.
     """
     use_utc(spark)
-    raw_visits = read_table(spark, tables_dir, VISITS)
-    raw_customers = read_table(spark, tables_dir, CUSTOMERS)
-    raw_events = read_table(spark, tables_dir, APP_EVENTS)
-
     write_staging_csv(clean_visits(raw_visits), store.visits_staging)
     write_staging_csv(clean_customers(raw_customers), store.customers_staging)
     visits = load_visits_table(
@@ -172,6 +169,30 @@ def run_ingestion(spark: SparkSession, tables_dir: str, store: Store) -> DataFra
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
 
 
+def run_ingestion(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
+    """The whole ingestion from the input tables in ``tables_dir``.
+
+    Every input is read before anything is written, so a missing table fails the run
+    without a partial load.
+    """
+    use_utc(spark)
+    raw_visits = read_table(spark, tables_dir, VISITS)
+    raw_customers = read_table(spark, tables_dir, CUSTOMERS)
+    raw_events = read_table(spark, tables_dir, APP_EVENTS)
+    return ingest_frames(spark, raw_visits, raw_customers, raw_events, store)
+
+
+def ingest_exports(spark: SparkSession, visits_csv: str, customers_csv: str,
+                   events_json: str, store: Store) -> DataFrame:
+    """The whole ingestion from raw export files: visit and customer CSV files with a
+    header, and app-event JSON record arrays (a missing or empty events export loads
+    no events)."""
+    raw_visits = read_raw_csv(spark, visits_csv)
+    raw_customers = read_raw_csv(spark, customers_csv)
+    raw_events = read_json_records(spark, events_json)
+    return ingest_frames(spark, raw_visits, raw_customers, raw_events, store)
+
+
 # -- registered jobs over a folder of input tables -----------------------------------
 
 def clean_visits_file(spark: SparkSession, tables_dir: str) -> DataFrame:

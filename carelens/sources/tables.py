@@ -37,10 +37,15 @@ def write_day_partitioned(df: DataFrame, path: str, time_col: str,
     day, or a customer holding a large share of one day, is spread over several
     writers, and each file holds a sorted, narrow key range: Parquet min/max
     statistics then skip files for filters on the cluster columns.  Null times land
-    in a partition of their own.
+    in a partition of their own.  With no rows the table is one empty file that
+    carries the schema, so readers and views over it still resolve.
     """
     keys = [DAY_COLUMN, *cluster_cols, *tie_cols]
     staged = df.withColumn(DAY_COLUMN, F.to_date(F.col(time_col)))
+    if staged.isEmpty():
+        # A partitioned write of no rows leaves no file; keep the schema readable.
+        staged.write.mode("overwrite").parquet(path)
+        return
     if num_partitions:
         staged = staged.repartitionByRange(num_partitions, *keys)
     else:
