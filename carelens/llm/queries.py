@@ -6,14 +6,23 @@ Each function takes the session and the folder that holds ``documents.parquet``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import exact_dedup, quality_rules
+from carelens.llm import (byte_bpe, exact_dedup, language_id, license_scan, piece_counts,
+                          quality_classifier, quality_rules)
 from carelens.session import new_run_dir
 from carelens.sources.tables import read_table
 
 DOCUMENTS = "documents"
+TOKEN_LIMIT = 4096
+
+
+def tokenizer_file(name: str) -> str:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +48,59 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for each distinct text: the one with the largest id."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    held_out = language_id.id_remainder("doc_id", 4) == 2
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def scan_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and labels of every document."""
+    found = license_scan.find_notices(read_table(spark, tables_dir, DOCUMENTS))
+    phrases = F.filter("notices", lambda x: x["phrase"])
+    starts = F.transform(phrases, lambda x: x["first_word"])
+
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(
+            F.transform(notices, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda x: x["coverage"])), F.lit(0.0))
+        .alias("score"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, DOCUMENTS), ranks)
+    decoded = byte_bpe.decode_ids(encoded, ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    held_out = language_id.id_remainder("doc_id", 5) == 0
+    model = quality_classifier.fit_quality(
+        docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of every document in bytes and tokens, and whether it is over the limit."""
+    counted = piece_counts.count_tokens(
+        read_table(spark, tables_dir, DOCUMENTS), tokenizer_file("piece_bpe_32k.model"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
