@@ -4,7 +4,7 @@ A text is cut into pre-tokens, whose bytes then merge pair by pair, lowest rank
 and leftmost first.  The queue keeps one bucket of linked-list positions per merge rank
 and a two-level bitmap of the buckets in use, so the next rank is a find-first-set; an
 entry whose pair has changed since it was queued is skipped when its bucket is read.
-Pre-tokens never influence each other, so one queue serves all new pre-tokens of a block
+Pre-tokens never influence each other, so one queue serves all new words of a block
 at once, and a pre-token of a million bytes costs no more per byte than a short one.
 
 Encoding then decoding gives back the text's UTF-8 bytes.  Null texts are read as empty
@@ -14,11 +14,13 @@ and have no ids.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,12 @@ from carelens.llm.blocks import text_blocks
 # How the public rank files cut a text into pre-tokens.
 PRE_TOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
               r"""|\s+(?!\S)|\s+""")
-PIECE_CHARS = 1_000_000
-MAX_REMEMBERED = 400_000
+# White space, a space, then white space or the end of the text.
+WIDE_SPACE = re.compile(r"\s (?!\S)")
+PIECE_CHARS = 100_000
+# New words of a large block merge together, which costs little more than a few of them.
+BLOCK_BYTES = 16_000_000
+MAX_REMEMBERED = 500_000
 WORD = 64
 
 
@@ -75,9 +81,12 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PRE_TOKENS):
         self.size = max(ranks.values()) + 1
-        self.tokens = [b""] * self.size
+        tokens = [b""] * self.size
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_sizes = np.array([len(t) for t in tokens], np.int64)
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {ranks[t[:k]] * self.size + ranks[t[k:]]: rank for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
@@ -89,12 +98,9 @@ class ByteBpe:
         for part in (self.pair_keys // self.size, self.pair_keys % self.size):
             self.leads_lower[part[part > self.pair_ranks]] = True
         self.split = regex.compile(pattern).findall
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.known_ids = [np.zeros(0, np.int32)]
-        self.known_sizes = [np.zeros(0, np.int64)]
+        self.known = _Numbered()
+        self.known_ids = np.zeros(0, np.int32)
+        self.known_sizes = np.zeros(0, np.int64)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or ``size`` for pairs that don't merge."""
@@ -173,30 +179,38 @@ class ByteBpe:
         low = (right < n) & (self._rank(made, token[np.minimum(right, n - 1)]) < lowest)
         return low | ((left < n) & (self._rank(lefts, made) < lowest))
 
+    def _learn(self) -> None:
+        """Encode the words first met since the last call."""
+        new, self.known.new = self.known.new, []
+        cut = [self.split(word) for word in new]
+        ids, sizes = self.merge([t.encode() for pre_tokens in cut for t in pre_tokens])
+        word = np.repeat(np.arange(len(new)), [len(pre_tokens) for pre_tokens in cut])
+        sizes = np.bincount(word, sizes, minlength=len(new)).astype(np.int64)
+        self.known_ids = np.concatenate((self.known_ids, ids))
+        self.known_sizes = np.concatenate((self.known_sizes, sizes))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        cut = [[t for piece in _pieces(text) for t in self.split(piece)] for text in texts]
-        new = [t for t in dict.fromkeys(t for ts in cut for t in ts) if t not in self.known]
-        if new:
-            ids, sizes = self.merge([t.encode() for t in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.known_ids = [np.concatenate((*self.known_ids, ids))]
-            self.known_sizes = [np.concatenate((*self.known_sizes, sizes))]
-        sizes, ids = self.known_sizes[0], self.known_ids[0]
-        starts = np.cumsum(sizes) - sizes
+        if len(self.known) > MAX_REMEMBERED:
+            self.known = _Numbered()
+            self.known_ids, self.known_sizes = self.known_ids[:0], self.known_sizes[:0]
+        found = [np.concatenate([np.fromiter(map(self.known.__getitem__, words), np.int32)
+                                 for words in _words(text)]) for text in texts]
+        if self.known.new:
+            self._learn()
+        starts = np.cumsum(self.known_sizes) - self.known_sizes
         encoded = []
-        for pre_tokens in cut:
-            index = np.fromiter(map(self.known.__getitem__, pre_tokens), np.int64,
-                                len(pre_tokens))
-            held = sizes[index]
+        for index in found:
+            held = self.known_sizes[index]
             offset = np.repeat(starts[index] - (np.cumsum(held) - held), held)
-            encoded.append(ids[offset + np.arange(len(offset))])
-        if len(self.known) > MAX_REMEMBERED:
-            self.forget()
+            encoded.append(self.known_ids[offset + np.arange(len(offset))])
         return encoded
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that ``ids`` stand for, in a row, and how many come from each."""
+        sizes = self.token_sizes[ids]
+        offset = np.repeat(self.token_starts[ids] - (np.cumsum(sizes) - sizes), sizes)
+        return self.token_bytes[offset + np.arange(len(offset))], sizes
 
 
 def _beyond(at: np.ndarray, owner: np.ndarray, owners: np.ndarray,
@@ -206,19 +220,39 @@ def _beyond(at: np.ndarray, owner: np.ndarray, owners: np.ndarray,
     return (owners[k] == owner) & (at > limits[k])
 
 
-def _pieces(text: str) -> Iterator[str]:
-    """``text`` in pieces of bounded size where a space follows other text, where no
-    pre-token can span; text without such a place stays whole."""
+class _Numbered(dict):
+    """Numbers strings in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, text: str) -> int:
+        self[text] = number = len(self)
+        self.new.append(text)
+        return number
+
+
+def _words(text: str) -> Iterator[list[str]]:
+    """``text`` cut before spaces where no pre-token can span, some words at a time.
+
+    A cut before a space is safe unless white space stands on both of its sides; text
+    around such a place stays whole.
+    """
     start = 0
-    while len(text) - start > PIECE_CHARS:
-        cut = text.find(" ", start + PIECE_CHARS)
-        while cut > 0 and text[cut - 1].isspace():
-            cut = text.find(" ", cut + 1)
-        if cut < 0:
-            break
-        yield text[start:cut]
-        start = cut
-    yield text[start:]
+    while start < len(text):
+        end = text.find(" ", start + PIECE_CHARS)
+        while end > 0 and text[end - 1].isspace():
+            end = text.find(" ", end + 1)
+        piece = text[start:end] if end > 0 else text[start:]
+        start += len(piece)
+        if WIDE_SPACE.search(piece):
+            yield [piece]
+        else:
+            first, *others = piece.split(" ")
+            yield [first, *map(" ".__add__, others)]
+    if not text:
+        yield []
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -241,7 +275,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks_path)
-        for part, texts in text_blocks(batches):
+        for part, texts in text_blocks(batches, max_bytes=BLOCK_BYTES):
             found = bpe.encode(texts)
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(
@@ -261,10 +295,15 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids_col: str = "ids",
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks_path)
         for batch in batches:
-            texts = [bpe.decode(row.values.to_pylist() if row.is_valid else [])
-                     for row in batch.column(ids_col)]
+            ids = batch.column(ids_col)
+            text, sizes = bpe.decode(np.asarray(ids.flatten()))
+            row_ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+            ends = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], row_ends))]
+            texts = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)),
+                                              pa.py_buffer(text)]).cast(pa.binary())
             columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != into}
-            columns[into] = pa.array(texts, pa.binary())
+            columns[into] = texts
             yield pa.RecordBatch.from_pydict({f.name: columns[f.name] for f in schema})
 
     return encoded.mapInArrow(decode, schema)

@@ -23,9 +23,13 @@ from carelens.llm.blocks import text_blocks
 from carelens.llm.ngrams import BUCKETS, ngram_counts, profiles
 
 SIZES = (1, 2, 3)
+EVIDENCE = 30.0
 
 
 def _bytes(text: str) -> np.ndarray:
+    """The text's bytes, with a word that repeats the one before it read as a mark."""
+    words = text.split(" ")
+    text = " ".join(["\x01" if a == b else b for a, b in zip(["", *words], words)])
     return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
 
 
@@ -38,14 +42,18 @@ class QualityModel:
 
     def margins(self, held: np.ndarray) -> np.ndarray:
         """Margins of rows of n-gram indicators."""
-        scaled = held * self.ratios
-        return scaled @ self.weights / np.maximum(np.linalg.norm(scaled, axis=-1), 1e-9)
+        return _normalised(held * self.ratios) @ self.weights
 
     def score(self, text: str) -> float:
         held = ngram_counts(_bytes(text), SIZES) > 0
         return float(1 / (1 + np.exp(-self.slope * self.margins(held) - self.offset)))
 
 
+def _normalised(scaled: np.ndarray) -> np.ndarray:
+    """Rows of about unit length; those with little evidence stay shorter."""
+    return scaled / np.sqrt((scaled ** 2).sum(axis=-1, keepdims=True) + EVIDENCE)
+
+
 def fit_hinge(rows: np.ndarray, signs: np.ndarray, cost: np.ndarray,
               rounds: int = 20) -> np.ndarray:
     """Weights of a linear hinge-loss model by dual coordinate descent."""
@@ -100,8 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return total / total.sum()
 
     ratios = np.log(of_class(held[good]) / of_class(held[~good])).astype(np.float32)
-    scaled = held * ratios
-    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
+    scaled = _normalised(held * ratios)
     signs = np.where(good, 1.0, -1.0)
     cost = np.where(good, 0.5 / good.mean(), 0.5 / (~good).mean())
     kept_out = np.arange(len(good)) % 4 == 0
