@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import (byte_bpe, exact_dedup, language_id, license_scan, piece_counts,
-                          quality_classifier, quality_rules)
+from carelens.llm import (byte_bpe, exact_dedup, jaccard_join, language_id, license_scan,
+                          piece_counts, quality_classifier, quality_rules)
 from carelens.session import new_run_dir
 from carelens.sources.tables import read_table
 
@@ -104,3 +104,9 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = piece_counts.count_tokens(
         read_table(spark, tables_dir, DOCUMENTS), tokenizer_file("piece_bpe_32k.model"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to at least 90 %."""
+    return jaccard_join.similar_groups(
+        read_table(spark, tables_dir, DOCUMENTS), words=3, percent=90)
