@@ -193,12 +193,13 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], names: list[str],
 
 def fit_rules(docs: DataFrame, counts: Column) -> RuleModel:
     """Estimate the rules' accuracies from the votes on every row of ``docs``."""
-    votes = rule_votes(counts)
-    patterns = docs.select(F.struct(*[v.alias(n) for n, v in votes.items()]).alias("votes"))
-    rows = patterns.groupBy("votes").count().collect()  # at most 3 ** len(votes) rows
-    return estimate([(tuple(r["votes"]), r["count"]) for r in rows], list(votes))
+    names = list(rule_votes(counts))
+    votes = _let(counts, lambda c: F.struct(*[v.alias(n) for n, v in rule_votes(c).items()]))
+    rows = docs.select(votes.alias("votes")).groupBy("votes").count().collect()
+    # That is at most 3 ** len(names) rows.
+    return estimate([(tuple(r["votes"]), r["count"]) for r in rows], names)
 
 
 def judge(counts: Column, model: RuleModel) -> Column:
     """True for documents that pass the base rules and are more likely good than not."""
-    return ~fails_base(counts) & (model.posterior(rule_votes(counts)) >= 0.5)
+    return _let(counts, lambda c: ~fails_base(c) & (model.posterior(rule_votes(c)) >= 0.5))

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import (byte_bpe, exact_dedup, jaccard_join, language_id, license_scan,
-                          piece_counts, quality_classifier, quality_rules)
+                          line_templates, mixture, piece_counts, quality_classifier,
+                          quality_rules, source_mixing)
 from carelens.session import new_run_dir
 from carelens.sources.tables import read_table
 
@@ -110,3 +111,29 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to at least 90 %."""
     return jaccard_join.similar_groups(
         read_table(spark, tables_dir, DOCUMENTS), words=3, percent=90)
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur in other documents."""
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs, count_into="n_dropped")
+
+
+def chance_in_mixture(docs: DataFrame) -> Column:
+    """The probability of each document in the training mixture."""
+    columns = {"source": F.col("source"), "lang": F.col("lang"),
+               "topic": source_mixing.topic_of(F.col("text"), mixture.TOPICS)}
+    return source_mixing.draw_probability(
+        docs, columns, mixture.TARGETS, source_mixing.token_estimate(F.col("text")),
+        mixture.SHARE)
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document is in the training mixture, with its probability and size."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    chance = chance_in_mixture(docs)
+    return docs.select(
+        "doc_id", "source", "lang",
+        source_mixing.topic_of(F.col("text"), mixture.TOPICS).alias("topic"),
+        source_mixing.token_estimate(F.col("text")).alias("n_tokens"),
+        chance.alias("probability"), source_mixing.is_drawn(docs, chance).alias("drawn"))
