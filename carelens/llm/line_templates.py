@@ -2,8 +2,8 @@
 
 Each line goes down a tree of fixed depth, by its number of words and then by its leading
 words.  The lines of one leaf are compared field by field: a field whose value occurs in
-one text only is variable and drops out, so lines that differ in a name or a date become
-one template.  A template keeps at least three quarters of its fields, otherwise a line
+one text only is variable and reads as the usual value, so lines that differ in a name or
+a date become one template.  A template keeps at least three quarters of its fields, otherwise a line
 stands for itself.  Words that hold a digit are variable from the start.
 
 A template that occurs in two or more different texts recurs.  Its lines stay in the text
@@ -86,14 +86,21 @@ def _templates(lines: DataFrame) -> DataFrame:
     leaves = (lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high"))
               .where("low < high").select("leaf"))
     fields = lines.join(leaves, "leaf").select(
-        "leaf", "line", "least", "most", F.posexplode("fields").alias("field", "value"))
-    constant = (fields.groupBy("leaf", "field", "value")
-                .agg((F.min("least") < F.max("most")).alias("constant")))
-    kept = F.sort_array(F.collect_list(F.when(F.col("constant"), F.struct("field", "value"))))
-    return (fields.join(constant, ["leaf", "field", "value"]).groupBy("leaf", "line")
-            .agg(kept.alias("kept"), F.count("*").alias("n"))
-            .where(F.size("kept") * 4 >= F.col("n") * 3)
-            .select("leaf", "line", F.xxhash64("kept").alias("template")))
+        "leaf", "line", "least", "most", "times", F.posexplode("fields").alias("field", "value"))
+    values = fields.groupBy("leaf", "field", "value").agg(
+        (F.min("least") < F.max("most")).alias("constant"), F.sum("times").alias("times"))
+    usual = values.groupBy("leaf", "field").agg(
+        F.max(F.struct("times", "value"))["value"].alias("usual"))
+    # A variable field reads as the value that is most common there.
+    known = values.join(usual, ["leaf", "field"]).select(
+        "leaf", "field", "value", "constant",
+        F.when(F.col("constant"), F.col("value")).otherwise(F.col("usual")).alias("general"))
+    return (fields.select("leaf", "line", "field", "value")
+            .join(known, ["leaf", "field", "value"]).groupBy("leaf", "line")
+            .agg(F.sort_array(F.collect_list(F.struct("field", "general"))).alias("fields"),
+                 F.sum(F.col("constant").cast("int")).alias("n_constant"))
+            .where(F.col("n_constant") * 4 >= F.size("fields") * 3)
+            .select("leaf", "line", F.xxhash64("fields").alias("template")))
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,7 +115,8 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One row per distinct line, however many documents hold it.
     lines = parsed.groupBy("leaf", "line").agg(
         F.first("fields").alias("fields"), F.min(F.struct("id", "text_key")).alias("first"),
-        F.min("text_key").alias("least"), F.max("text_key").alias("most"))
+        F.min("text_key").alias("least"), F.max("text_key").alias("most"),
+        F.count("*").alias("times"))
     named = lines.join(_templates(lines), ["leaf", "line"], "left").select(
         "leaf", "line", "first", "least", "most",
         F.coalesce("template", "line").alias("template"))
