@@ -40,23 +40,24 @@ def _hashed_vectors(codes: pa.Array, dim: int) -> pa.Array:
 
     Works on the Arrow buffers directly: the flat codes become (row, bucket) cells
     summed by one ``bincount``, and the result is handed back as a list array over
-    one flat float32 buffer, with no per-row Python objects.  A row without tokens
-    gets null rather than a zero vector, which would sit at distance 1 from every
-    unit vector and pass any distance limit above it.
+    one flat float32 buffer, with no per-row Python objects.  The last bucket is kept
+    for rows whose tokens leave nothing (``?``): their unit vector lies at squared
+    distance 2 from every vector of tokens.  Null codes give null.
     """
     n = len(codes)
     lengths = pc.fill_null(pc.list_value_length(codes), 0).to_numpy(zero_copy_only=False)
     unsigned = codes.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
     rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-    cells = rows * dim + (unsigned % np.uint64(dim)).astype(np.int64)
+    cells = rows * dim + (unsigned % np.uint64(dim - 1)).astype(np.int64)
     signs = np.where((unsigned >> np.uint64(40)) & np.uint64(1), 1.0, -1.0)
     out = np.bincount(cells, weights=signs, minlength=n * dim).astype(np.float64).reshape(n, dim)
     norms = np.linalg.norm(out, axis=1)
     present = norms > 0
     out[present] /= norms[present, None]
+    out[~present, dim - 1] = 1.0
     offsets = pa.array(np.arange(n + 1, dtype=np.int32) * dim)
     values = pa.array(out.astype(np.float32).reshape(-1))
-    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~present))
+    return pa.ListArray.from_arrays(offsets, values, mask=codes.is_null())
 
 
 class HashingEncoder(Encoder):
@@ -64,7 +65,7 @@ class HashingEncoder(Encoder):
 
     def __init__(self, dim: int = 256):
         self.dim = dim
-        self.name = f"hashed-bag-of-words-v1-{dim}"
+        self.name = f"hashed-bag-of-words-v2-{dim}"
 
     def embed(self, text: Column) -> Column:
         dim = self.dim

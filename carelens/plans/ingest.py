@@ -136,13 +136,18 @@ def _views_sql(store: Store) -> dict[str, str]:
     }
 
 
-def publish_views(spark: SparkSession, store: Store) -> DataFrame:
-    """Register the three KPI views over the store's tables; return their row counts."""
+def register_views(spark: SparkSession, store: Store) -> list[str]:
+    """Register the three KPI views over the store's tables; return their names."""
     use_utc(spark)
-    counts = []
-    for name, body in _views_sql(store).items():
+    views = _views_sql(store)
+    for name, body in views.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
-        counts.append((name, spark.table(name).count()))
+    return list(views)
+
+
+def publish_views(spark: SparkSession, store: Store) -> DataFrame:
+    """Register the three KPI views and return their row counts."""
+    counts = [(name, spark.table(name).count()) for name in register_views(spark, store)]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
@@ -152,10 +157,13 @@ def ingest_frames(spark: SparkSession, raw_visits: DataFrame, raw_customers: Dat
                   raw_events: DataFrame, store: Store) -> DataFrame:
     """Clean, stage, load the three tables and publish the views; one row per table.
 
-    A strict time that fails to parse fails its load, and the views are only
-    published after all three loads succeed.
+    A strict time that fails to parse fails the run before any table is replaced, so
+    the published tables and views keep their old rows.
     """
     use_utc(spark)
+    for typed in (type_visits(clean_visits(raw_visits)),
+                  type_customers(clean_customers(raw_customers))):
+        typed.write.format("noop").mode("overwrite").save()
     write_staging_csv(clean_visits(raw_visits), store.visits_staging)
     write_staging_csv(clean_customers(raw_customers), store.customers_staging)
     visits = load_visits_table(
@@ -163,7 +171,7 @@ def ingest_frames(spark: SparkSession, raw_visits: DataFrame, raw_customers: Dat
     customers = load_customers_table(
         spark, read_staging_csv(spark, store.customers_staging, CUSTOMER_COLUMNS), store)
     events = load_app_events_table(spark, raw_events, store)
-    publish_views(spark, store)
+    register_views(spark, store)
     rows = [("visits", visits.count()), ("customers", customers.count()),
             ("app_events", events.count())]
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
@@ -209,13 +217,14 @@ def clean_customers_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded visits table of a fresh store."""
     store = run_store(spark, "load_visits")
-    return load_visits_table(spark, stage_visits(spark, tables_dir, store), store)
+    return load_visits_table(spark, clean_visits(read_table(spark, tables_dir, VISITS)), store)
 
 
 def load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded customers table of a fresh store."""
     store = run_store(spark, "load_customers")
-    return load_customers_table(spark, stage_customers(spark, tables_dir, store), store)
+    return load_customers_table(
+        spark, clean_customers(read_table(spark, tables_dir, CUSTOMERS)), store)
 
 
 def load_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ from carelens.session import use_utc
 
 SEED = 42
 TRAIN_FRACTION = 0.95
-MAX_COPIES_PER_PIECE = 10_000
+# Copies of a row are numbered in two steps, so no array holds more than this many.
+COPIES_PER_STEP = 10_000
 ROWS_PER_BUCKET = 1_000_000
 
 
@@ -68,10 +69,12 @@ def prepare_training(spark: SparkSession, rows: DataFrame, store: Store, seed: i
     copies = rows.groupBy(id_col, text_col).agg(F.count(F.lit(1)).alias("_copies"))
     pieces = (copies
               .withColumn("_piece", F.explode(F.sequence(
-                  F.lit(0), F.ceil(F.col("_copies") / MAX_COPIES_PER_PIECE).cast("int") - 1)))
-              .withColumn("_w", F.least(F.lit(MAX_COPIES_PER_PIECE),
-                                        F.col("_copies") - F.col("_piece") * MAX_COPIES_PER_PIECE))
-              .drop("_copies"))
+                  F.lit(0), F.ceil(F.col("_copies") / COPIES_PER_STEP).cast("bigint") - 1)))
+              .withColumn("_first", F.col("_piece") * COPIES_PER_STEP)
+              # Every copy gets a hash of its own and so a place of its own in the order.
+              .withColumn("_piece", F.explode(F.sequence("_first", F.least(
+                  F.col("_first") + COPIES_PER_STEP, "_copies") - 1)))
+              .withColumn("_w", F.lit(1).cast("bigint")).drop("_copies", "_first"))
     if expected_rows is None:
         expected_rows = pieces.agg(F.sum("_w")).first()[0] or 0
     placed = seeded_positions(pieces, seed, [id_col, text_col, "_piece"],

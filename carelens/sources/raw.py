@@ -6,6 +6,8 @@ from raw folders as well as from Parquet tables.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,23 @@ from pyspark.sql import types as T
 
 def read_json_records(spark: SparkSession, path: str,
                       schema: T.StructType | None = None) -> DataFrame:
-    """Records of JSON files that each hold one array of objects (or JSON Lines).
+    """Records of JSON files that each hold an array of objects, one object, or JSON Lines.
 
     A missing path or an empty array gives no rows.  Without ``schema`` the fields
     are inferred; nested objects stay structs, to be flattened by schema later.
     """
-    reader = spark.read.option("multiLine", "true").option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
+    def read(paths: list[str], multi_line: bool) -> DataFrame:
+        reader = spark.read.option("multiLine", multi_line).option("mode", "PERMISSIVE")
+        return (reader.schema(schema) if schema is not None else reader).json(paths)
+
     try:
-        records = reader.json(path)
+        by_lines = _json_lines_files(spark, path)
+        whole = [file for file, lines in by_lines.items() if not lines]
+        records = read(whole or [path], True) if whole or not by_lines else None
+        if lines := [file for file, lines in by_lines.items() if lines]:
+            found = read(lines, False)
+            records = found if records is None else records.unionByName(
+                found, allowMissingColumns=True)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -33,6 +42,16 @@ def read_json_records(spark: SparkSession, path: str,
     return records
 
 
+def _json_lines_files(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Whether each file under ``path`` is JSON Lines: its first line is a whole object."""
+    lines = spark.read.text(path).where(F.trim("value") != "").select(
+        F.col("_metadata.file_path").alias("file"), F.trim("value").alias("line"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"))
+    is_object = F.col("line").startswith("{") & F.get_json_object("line", "$").isNotNull()
+    first = lines.groupBy("file").agg(F.min_by(is_object, "at").alias("by_lines"))
+    return {unquote(row["file"]): row["by_lines"] for row in first.collect()}
+
+
 def read_markdown_folder(spark: SparkSession, root: str, pattern: str = "*.md") -> DataFrame:
     """Every file under ``root`` (any depth) matching ``pattern``: ``path, texto``.
 
@@ -40,7 +59,7 @@ def read_markdown_folder(spark: SparkSession, root: str, pattern: str = "*.md")
     that are not UTF-8 become replacement characters, and files that cannot be read
     are skipped.  Spark's file sources do not list zero-length files, so an empty
     file has no row here (it would yield no chunks either); the ``kb_files`` table
-    form keeps such files.  Each file is read by one task, so the scan scales by
+    form keeps such files.  Names that start with ``_`` or ``.`` are not listed either.  Each file is read by one task, so the scan scales by
     file count.
     """
     prefix = root.rstrip("/")
@@ -49,7 +68,8 @@ def read_markdown_folder(spark: SparkSession, root: str, pattern: str = "*.md")
     texts = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).option("ignoreCorruptFiles", "true")
              .text(root, wholetext=True))
-    full = F.col("_metadata.file_path")
+    # Spark reports paths percent-encoded; a plus sign in them stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     start = F.instr(full, F.lit(prefix + "/")) + F.lit(len(prefix) + 1)
     return texts.select(full.substr(start, F.length(full)).alias("path"),
                         F.make_valid_utf8(F.col("value")).alias("texto"))

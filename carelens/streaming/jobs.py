@@ -29,20 +29,20 @@ from carelens.plans.layout import Store, run_store
 from carelens.plans.retrieval import answer_batch, build_kb_index
 from carelens.sources.tables import (
     API_REQUESTS, APP_EVENTS, DAY_COLUMN, KB_FILES, QUESTIONS, VISITS, read_table,
-    without_day,
+    table_path, without_day,
 )
 from carelens.session import use_utc
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over input table ``name`` (``<tables_dir>/<name>*.parquet``)."""
+    """A file stream over input table ``name``, stored as one file or as a folder of files."""
     schema = read_table(spark, tables_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # As a pattern, which matches this name alone: a plain path would have to be a folder.
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def _run(query: StreamingQuery) -> None:
