@@ -31,7 +31,7 @@ from carelens.session import new_run_dir
 
 MIN_WORDS = 4
 LEADING = 3
-FIELDS = 16
+FIELDS = 8
 DIGIT = re.compile(r"\d")
 VARIABLE = "<*>"
 
@@ -44,8 +44,8 @@ def _key(text: str) -> int:
 def parse_line(line: str, min_words: int) -> tuple[int, int, list[int]] | None:
     """Leaf, identity and field values of a line, or None for a short one.
 
-    Words after the leading ones are dealt over at most 16 fields; in lines of up to 19
-    words each field is one word.
+    Words after the leading ones are dealt over at most eight fields; in lines of up to
+    eleven words each field is one word.
     """
     words = line.split()
     if len(words) < min_words:
@@ -112,6 +112,13 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
         _text_key(F.col(text_col)).alias("text_key")), min_words).write.parquet(path)
     parsed = spark.read.parquet(path)
+    # Most lines are alone in their leaf; the rest of the work is on the others.
+    shared = (parsed.groupBy("leaf")
+              .agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+              .where("low < high").select("leaf"))
+    path = new_run_dir(spark, "shared-lines")
+    parsed.join(shared, "leaf", "left_semi").write.parquet(path)
+    parsed = spark.read.parquet(path)
     # One row per distinct line, however many documents hold it.
     lines = parsed.groupBy("leaf", "line").agg(
         F.first("fields").alias("fields"), F.min(F.struct("id", "text_key")).alias("first"),
