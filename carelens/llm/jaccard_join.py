@@ -156,12 +156,16 @@ def _keyed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches):
             tokens, sizes = shingle_sets(texts, words)
+            ends = np.cumsum(sizes)
+            sums = np.concatenate(([np.uint64(0)], np.cumsum(_mix(tokens + GOLDEN))))
+            whole = _mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
             keys, owners = segment_keys(tokens, sizes, percent)
+            # Of equal sets in a block one has keys, so copies cost next to nothing.
+            first = np.zeros(len(sizes), bool)
+            first[np.unique(whole, return_index=True)[1]] = True
+            keys, owners = keys[first[owners]], owners[first[owners]]
             order = np.argsort(owners, kind="stable")
             offsets = np.concatenate(([0], np.cumsum(np.bincount(owners, minlength=len(sizes)))))
-            sums = np.concatenate(([np.uint64(0)], np.cumsum(_mix(tokens + GOLDEN))))
-            ends = np.cumsum(sizes)
-            whole = _mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(sizes, pa.int64()),
                  pa.array(whole.view(np.int64), pa.int64(), mask=sizes == 0),
@@ -175,12 +179,14 @@ def _keyed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _candidate_groups(sets: DataFrame, same: DataFrame) -> DataFrame:
     """(id, component) of the representatives that share a segment with another one."""
-    alone = sets.join(same.select(F.col("rep").alias("id"), "set_key"), ["id", "set_key"])
-    postings = alone.dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
-    hubs = (postings.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("far"))
+    # Both uses below read one shuffle of the postings, which is by far the largest.
+    postings = (sets.select("set_key", F.explode("keys").alias("key"))
+                .where("key is not null and set_key is not null").repartition("key"))
+    hubs = (postings.groupBy("key").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("far"))
             .where("hub < far").select("key", "hub"))
-    links = postings.join(hubs, "key").where("id <> hub").select("id", "hub")
-    return connected_components(links).withColumnRenamed("node", "id")
+    links = postings.join(hubs, "key").where("set_key <> hub").select("set_key", "hub")
+    groups = connected_components(links).withColumnRenamed("node", "set_key")
+    return same.join(groups, "set_key").select(F.col("rep").alias("id"), "component")
 
 
 def _links_in_groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
