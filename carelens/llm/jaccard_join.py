@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from carelens.llm.blocks import text_blocks
 from carelens.llm.components import connected_components
+from carelens.llm.joins import broadcast_if_small, stored
 from carelens.llm.signature_tree import SignatureTree
-from carelens.session import new_run_dir
 
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 # Limits of one signature tree; larger groups are joined block by block.
@@ -111,12 +111,13 @@ def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Keys such that any two linked sets have one in common, and the set of each key."""
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys such that any two linked sets have one in common, with the set and the size
+    class of each key."""
     bounds, segments, spare = _size_classes(percent)
     own = np.searchsorted(bounds, sizes)
     partner = np.searchsorted(bounds, sizes * 100 // percent)
-    keys, owners = [], []
+    keys, owners, classes = [], [], []
     owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = _mix(tokens ^ GOLDEN)
     for step in range(int((partner - own).max(initial=0)) + 1):
@@ -139,6 +140,7 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
         number = (at[first] - base[whose]).astype(np.uint64)
         keys.append(_mix(total + _mix(number * GOLDEN + size_class[whose].astype(np.uint64))))
         owners.append(whose)
+        classes.append(size_class[whose])
         # Sets with more empty segments than spare ones also meet by their first tokens.
         empty = n - np.bincount(whose, minlength=len(sizes))
         for k in np.flatnonzero(empty > spare[size_class] * (n > 0)):
@@ -146,47 +148,100 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
             prefix = sizes[k] - -(-sizes[k] * percent // 100) + 1
             keys.append(_mix(tokens[start:start + prefix] + GOLDEN))
             owners.append(np.full(prefix, k))
+            classes.append(np.full(prefix, size_class[k]))
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(classes)
 
 
-def _keyed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n_shingles, set_key, keys) for every row."""
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One key for each set, equal for equal sets."""
+    ends = np.cumsum(sizes)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(_mix(tokens + GOLDEN))))
+    return _mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _nodes(set_keys: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """A set within a size class.  Candidates are grouped by class, so that a chain of sets
+    that merely share a passage does not run through texts of all sizes."""
+    return _mix(set_keys.view(np.uint64) + (classes + 1).astype(np.uint64) * GOLDEN).view(np.int64)
+
+
+def _shingle_counts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, n_shingles, set_key, nodes) for every row; empty sets have no key."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = _size_classes(percent)[0]
         for part, texts in text_blocks(batches):
             tokens, sizes = shingle_sets(texts, words)
-            ends = np.cumsum(sizes)
-            sums = np.concatenate(([np.uint64(0)], np.cumsum(_mix(tokens + GOLDEN))))
-            whole = _mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
-            keys, owners = segment_keys(tokens, sizes, percent)
+            whole = _set_keys(tokens, sizes)
+            own = np.searchsorted(bounds, sizes)
+            n = np.searchsorted(bounds, sizes * 100 // percent) - own + 1
+            ends = np.cumsum(n)
+            step = np.arange(n.sum()) - np.repeat(ends - n, n)
+            nodes = _nodes(np.repeat(whole, n), np.repeat(own, n) + step)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(sizes, pa.int64()),
+                 pa.array(whole, pa.int64(), mask=sizes == 0),
+                 pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(nodes))],
+                ["id", "n_shingles", "set_key", "nodes"])
+
+    return docs.mapInArrow(
+        counted, "id bigint, n_shingles bigint, set_key bigint, nodes array<bigint>")
+
+
+def _postings(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(key, node) for every segment of every set.
+
+    Postings outweigh all else that is derived from the texts, so they go straight into
+    their one shuffle.
+    """
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_blocks(batches):
+            tokens, sizes = shingle_sets(texts, words)
+            whole = _set_keys(tokens, sizes)
+            keys, owners, classes = segment_keys(tokens, sizes, percent)
             # Of equal sets in a block one has keys, so copies cost next to nothing.
             first = np.zeros(len(sizes), bool)
             first[np.unique(whole, return_index=True)[1]] = True
-            keys, owners = keys[first[owners]], owners[first[owners]]
-            order = np.argsort(owners, kind="stable")
-            offsets = np.concatenate(([0], np.cumsum(np.bincount(owners, minlength=len(sizes)))))
+            used = first[owners]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(sizes, pa.int64()),
-                 pa.array(whole.view(np.int64), pa.int64(), mask=sizes == 0),
-                 pa.ListArray.from_arrays(offsets.astype(np.int32),
-                                          pa.array(keys[order].view(np.int64)))],
-                ["id", "n_shingles", "set_key", "keys"])
+                [pa.array(keys[used].view(np.int64)),
+                 pa.array(_nodes(whole[owners[used]], classes[used]))], ["key", "node"])
 
-    return docs.mapInArrow(
-        keyed, "id bigint, n_shingles bigint, set_key bigint, keys array<bigint>")
+    return docs.select("text").mapInArrow(keyed, "key bigint, node bigint")
+
+
+def _links_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, hub) links between the first node of each key and the others.
+
+    The batches are one partition of postings in the order of their keys.
+    """
+    last_key = last_hub = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
+        new = np.append(True, key[1:] != key[:-1])
+        hub = node[np.flatnonzero(new)][np.cumsum(new) - 1]
+        if key[0] == last_key:
+            hub[key == last_key] = last_hub
+        last_key, last_hub = key[-1], hub[-1]
+        linked = node != hub
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(node[linked]), pa.array(hub[linked])], ["node", "hub"])
 
 
-def _candidate_groups(sets: DataFrame, same: DataFrame) -> DataFrame:
-    """(id, component) of the representatives that share a segment with another one."""
-    # Both uses below read one shuffle of the postings, which is by far the largest.
-    postings = (sets.select("set_key", F.explode("keys").alias("key"))
-                .where("key is not null and set_key is not null").repartition("key"))
-    hubs = (postings.groupBy("key").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("far"))
-            .where("hub < far").select("key", "hub"))
-    links = postings.join(hubs, "key").where("set_key <> hub").select("set_key", "hub")
-    groups = connected_components(links).withColumnRenamed("node", "set_key")
-    return same.join(groups, "set_key").select(F.col("rep").alias("id"), "component")
+def _candidate_groups(postings: DataFrame, same: DataFrame) -> DataFrame:
+    """(id, component, n_blocks) of the representatives that share a segment with another one.
+
+    ``n_blocks`` is the number of blocks that the sets of the component are joined in.
+    """
+    links = postings.repartition("key").sortWithinPartitions("key", "node").mapInArrow(
+        _links_by_key, "node bigint, hub bigint")
+    members = same.withColumn("node", F.explode("nodes")).join(connected_components(links), "node")
+    blocks = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_TOKENS)).cast("int").alias("n_blocks"))
+    return members.join(blocks, "component").select(F.col("rep").alias("id"), "component", "n_blocks")
 
 
 def _links_in_groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -196,19 +251,16 @@ def _links_in_groups(docs: DataFrame, members: DataFrame, words: int, percent: i
             tokens, sizes = shingle_sets(texts, words)
             ends = np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("component"), pa.array(sizes, pa.int64()),
+                [part.column("id"), part.column("component"), part.column("n_blocks"),
+                 pa.array(sizes, pa.int64()),
                  pa.array([tokens[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
-                ["id", "component", "size", "tokens"])
-
-    sets = docs.join(members, "id").select("id", "component", "text").mapInArrow(
-        tokens_of, "id bigint, component bigint, size bigint, tokens binary")
-    path = new_run_dir(docs.sparkSession, "candidate-sets")
-    sets.write.parquet(path)
-    sets = docs.sparkSession.read.parquet(path)
-    blocks = sets.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_TOKENS)).cast("int").alias("n_blocks"))
+                ["id", "component", "n_blocks", "size", "tokens"])
+
+    sets = docs.join(broadcast_if_small(members), "id").select(
+        "id", "component", "n_blocks", "text").mapInArrow(
+        tokens_of, "id bigint, component bigint, n_blocks int, size bigint, tokens binary")
     own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
-    dealt = (sets.join(blocks, "component").withColumn("block", own)
+    dealt = (sets.withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
              .withColumn("low", F.least("block", "other"))
              .withColumn("high", F.greatest("block", "other"))
@@ -238,13 +290,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     ``component_id`` is the smallest id that can be reached by links, the row's own
     included.  ``words`` is the shingle length, ``percent`` the least similarity.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    path = new_run_dir(spark, "shingle-segments")
-    _keyed_sets(rows, words, percent).write.parquet(path)
-    sets = spark.read.parquet(path)
-    same = sets.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("rep"))
-    members = _candidate_groups(sets, same)
+    sets = stored(_shingle_counts(rows, words, percent), "shingle-counts")
+    same = sets.where("set_key is not null").groupBy("set_key").agg(
+        F.min("id").alias("rep"), F.first("n_shingles").alias("size"),
+        F.first("nodes").alias("nodes"))
+    members = stored(_candidate_groups(_postings(rows, words, percent), same), "candidates")
     groups = connected_components(_links_in_groups(rows, members, words, percent))
     named = same.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id"))
