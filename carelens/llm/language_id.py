@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.blocks import text_blocks
-from carelens.llm.ngrams import BUCKETS, ngram_counts, profiles
+from carelens.llm.ngrams import BUCKETS, ngram_counts, profiles, rows_with
 
 UNDETERMINED = "und"
 SIZES = (1, 2, 3)
@@ -78,25 +78,34 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     The fit uses at most ``rows_per_language`` rows of each language, taken by a hash of
     the id; rows without a text or a language are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-              .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    order = Window.partitionBy("lang").orderBy("hash", "id")
+    labelled = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+                .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
+                        F.xxhash64(id_col).alias("hash")))
+    # One row per language, of which the model holds several centroids each.  The share of
+    # hashes let through leaves few rows to rank, however common a language is.
+    share = labelled.groupBy("lang").agg((2.0 * rows_per_language / F.count("*")).alias("share"))
+    chosen = (labelled.join(F.broadcast(share), "lang")
+              .where(F.pmod("hash", F.lit(1 << 30)) <= F.col("share") * (1 << 30))
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= rows_per_language).select("id", "lang"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     labels, counts = profiles(texts.join(F.broadcast(chosen), "id"), _letters, SIZES, "lang")
-    idf = np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    idf = np.log((1 + len(labels)) / (1 + rows_with(counts))).astype(np.float32) + 1
     empty = LanguageModel([], idf, np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.float32))
-    vectors = np.array([empty.vector(c) for c in counts]).reshape(-1, BUCKETS)
     names, centroids, least = [], [], []
     for name in sorted(set(labels)):
-        own = vectors[[label == name for label in labels]]
+        members = [row for label, row in zip(labels, counts) if label == name]
+        own = np.zeros((len(members), BUCKETS), np.float32)
+        for vector, (buckets, times) in zip(own, members):
+            vector[buckets] = times
+            vector[:] = empty.vector(vector)
         found, nearest = _cluster(own, clusters)
         for k, centroid in enumerate(found):
             names.append(name)
             centroids.append(centroid)
-            members = own[nearest == k] @ centroid
-            least.append(np.quantile(members, 0.01) * 0.8 if len(members) else 1.0)
+            similar = own[nearest == k] @ centroid
+            least.append(np.quantile(similar, 0.01) * 0.8 if len(similar) else 1.0)
     if not names:
         return empty
     return LanguageModel(names, idf, np.array(centroids, np.float32), np.array(least, np.float32))

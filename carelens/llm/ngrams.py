@@ -32,11 +32,11 @@ def ngram_counts(data: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, prepare, sizes: tuple[int, ...], label_col: str,
-             text_col: str = "text") -> tuple[list, np.ndarray]:
-    """Labels and n-gram counts of the rows of a bounded sample.
+             text_col: str = "text") -> tuple[list, list[tuple[np.ndarray, np.ndarray]]]:
+    """Labels of the rows of a bounded sample, and the buckets and counts of their n-grams.
 
     Tasks count; the driver gets at most one count per bucket and row, however long the
-    texts are.
+    texts are, and keeps only the buckets that a row uses.
     """
     rows = docs.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
 
@@ -53,7 +53,14 @@ def profiles(docs: DataFrame, prepare, sizes: tuple[int, ...], label_col: str,
     label_type = rows.schema["label"].dataType.simpleString()
     sample = rows.mapInArrow(
         count, f"label {label_type}, buckets binary, counts binary").collect()
-    dense = np.zeros((len(sample), BUCKETS), np.float32)
-    for k, row in enumerate(sample):
-        dense[k, np.frombuffer(row["buckets"], "<u2")] = np.frombuffer(row["counts"], "<u4")
-    return [row["label"] for row in sample], dense
+    return ([row["label"] for row in sample],
+            [(np.frombuffer(row["buckets"], "<u2"), np.frombuffer(row["counts"], "<u4"))
+             for row in sample])
+
+
+def rows_with(profiles_: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How many rows hold an n-gram of each bucket."""
+    held = np.zeros(BUCKETS, np.int64)
+    for buckets, _ in profiles_:
+        held[buckets] += 1
+    return held

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.blocks import text_blocks
-from carelens.llm.ngrams import BUCKETS, ngram_counts, profiles
+from carelens.llm.ngrams import BUCKETS, ngram_counts, profiles, rows_with
 
 SIZES = (1, 2, 3)
 EVIDENCE = 30.0
@@ -40,32 +40,33 @@ class QualityModel:
     slope: float
     offset: float
 
-    def margins(self, held: np.ndarray) -> np.ndarray:
-        """Margins of rows of n-gram indicators."""
-        return _normalised(held * self.ratios) @ self.weights
-
     def score(self, text: str) -> float:
-        held = ngram_counts(_bytes(text), SIZES) > 0
-        return float(1 / (1 + np.exp(-self.slope * self.margins(held) - self.offset)))
+        held = np.flatnonzero(ngram_counts(_bytes(text), SIZES))
+        margin = _normalised(self.ratios[held]) @ self.weights[held]
+        return float(1 / (1 + np.exp(-self.slope * margin - self.offset)))
 
 
 def _normalised(scaled: np.ndarray) -> np.ndarray:
-    """Rows of about unit length; those with little evidence stay shorter."""
-    return scaled / np.sqrt((scaled ** 2).sum(axis=-1, keepdims=True) + EVIDENCE)
+    """A row of about unit length; one with little evidence stays shorter."""
+    return scaled / np.sqrt((scaled ** 2).sum() + np.float32(EVIDENCE))
 
 
-def fit_hinge(rows: np.ndarray, signs: np.ndarray, cost: np.ndarray,
+def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, cost: np.ndarray,
               rounds: int = 20) -> np.ndarray:
-    """Weights of a linear hinge-loss model by dual coordinate descent."""
-    weights, duals = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows))
-    norms = np.maximum((rows ** 2).sum(axis=1), 1e-9)
+    """Weights of a linear hinge-loss model by dual coordinate descent.
+
+    A row is given by the buckets that it uses and its values there.
+    """
+    weights, duals = np.zeros(BUCKETS, np.float32), np.zeros(len(rows))
+    norms = [max(float(values @ values), 1e-9) for _, values in rows]
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for k in order.permutation(len(rows)):
-            slack = signs[k] * float(rows[k] @ weights) - 1
+            buckets, values = rows[k]
+            slack = signs[k] * float(values @ weights[buckets]) - 1
             dual = min(max(duals[k] - slack / norms[k], 0.0), cost[k])
             if dual != duals[k]:
-                weights += np.float32((dual - duals[k]) * signs[k]) * rows[k]
+                weights[buckets] += np.float32((dual - duals[k]) * signs[k]) * values
                 duals[k] = dual
     return weights
 
@@ -96,25 +97,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found, counts = profiles(texts.join(F.broadcast(chosen), "id"), _bytes, SIZES, "label")
-    held, good = (counts > 0).astype(np.float32), np.array(found, int) == 1
+    good = np.array(found, int) == 1
     if not good.any() or good.all():
         share = good.mean() if len(good) else 0.5
         share = min(max(share, 0.01), 0.99)
         zero = np.zeros(BUCKETS, np.float32)
         return QualityModel(zero, zero, 0.0, float(np.log(share / (1 - share))))
 
-    def of_class(rows: np.ndarray) -> np.ndarray:
-        total = rows.sum(axis=0) + 1
+    def of_class(of: np.ndarray) -> np.ndarray:
+        total = rows_with([counts[k] for k in np.flatnonzero(of)]) + 1
         return total / total.sum()
 
-    ratios = np.log(of_class(held[good]) / of_class(held[~good])).astype(np.float32)
-    scaled = _normalised(held * ratios)
+    ratios = np.log(of_class(good) / of_class(~good)).astype(np.float32)
+    rows = [(buckets, _normalised(ratios[buckets])) for buckets, _ in counts]
     signs = np.where(good, 1.0, -1.0)
     cost = np.where(good, 0.5 / good.mean(), 0.5 / (~good).mean())
     kept_out = np.arange(len(good)) % 4 == 0
-    trial = fit_hinge(scaled[~kept_out], signs[~kept_out], cost[~kept_out])
-    slope, offset = fit_logistic(scaled[kept_out] @ trial, good[kept_out])
-    return QualityModel(ratios, fit_hinge(scaled, signs, cost), slope, offset)
+    trial = fit_hinge([rows[k] for k in np.flatnonzero(~kept_out)], signs[~kept_out],
+                      cost[~kept_out])
+    margins = np.array([values @ trial[buckets] for buckets, values in rows[::4]])
+    slope, offset = fit_logistic(margins, good[kept_out])
+    return QualityModel(ratios, fit_hinge(rows, signs, cost), slope, offset)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
