@@ -30,6 +30,8 @@ from carelens.llm.joins import broadcast_if_small, stored
 from carelens.llm.signature_tree import SignatureTree
 
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+# Text shingled at a time; its arrays take some 50 times as much.
+TEXT_BYTES = 1_000_000
 # Limits of one signature tree; larger groups are joined block by block.
 BLOCK_SETS = 1024
 BLOCK_TOKENS = 500_000
@@ -171,7 +173,7 @@ def _shingle_counts(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, n_shingles, set_key, nodes) for every row; empty sets have no key."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = _size_classes(percent)[0]
-        for part, texts in text_blocks(batches):
+        for part, texts in text_blocks(batches, max_bytes=TEXT_BYTES):
             tokens, sizes = shingle_sets(texts, words)
             whole = _set_keys(tokens, sizes)
             own = np.searchsorted(bounds, sizes)
@@ -196,7 +198,7 @@ def _postings(docs: DataFrame, words: int, percent: int) -> DataFrame:
     their one shuffle.
     """
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches):
+        for _, texts in text_blocks(batches, max_bytes=TEXT_BYTES):
             tokens, sizes = shingle_sets(texts, words)
             whole = _set_keys(tokens, sizes)
             keys, owners, classes = segment_keys(tokens, sizes, percent)
@@ -247,7 +249,7 @@ def _candidate_groups(postings: DataFrame, same: DataFrame) -> DataFrame:
 def _links_in_groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b) links that connect the sets of each candidate group as all its links do."""
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_blocks(batches):
+        for part, texts in text_blocks(batches, max_bytes=TEXT_BYTES):
             tokens, sizes = shingle_sets(texts, words)
             ends = np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
