@@ -1,7 +1,7 @@
 """Cutting texts into overlapping, stripped, numbered chunks.
 
-The whole cut is one array expression per text (window starts, slices, strip,
-blank filter), exploded with its position, so chunking is map-only: no shuffle and
+The whole cut is one array expression per text (windows, strip, blank
+filter), exploded with its position, so chunking is map-only: no shuffle and
 no Python.  Lengths and positions count Unicode code points.
 """
 
@@ -27,9 +27,10 @@ def chunk_texts(text: Column, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERL
     """Kept chunks of ``text`` in order: windows of up to ``size`` code points
     starting at 0, stride, 2*stride, ... while inside the text, each stripped of
     leading and trailing white space, blank ones dropped."""
-    length = F.length(text)
-    starts = F.when(length > 0, F.sequence(F.lit(0), length - 1, F.lit(chunk_stride(size, overlap))))
-    windows = F.transform(starts, lambda s: strip_ws(text.substr(s + 1, F.lit(size))))
+    # Each match consumes one stride and looks ahead over its whole window, so the text is
+    # read once however long it is.
+    pattern = f"(?s)(?=(.{{1,{size}}})).{{1,{chunk_stride(size, overlap)}}}"
+    windows = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), strip_ws)
     return F.coalesce(F.filter(windows, lambda w: w != F.lit("")), F.array().cast("array<string>"))
 
 

@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 from carelens.sources.tables import DAY_COLUMN
 
 RETENTION_MONTHS = 24
-# Domain-separation prefix of the document mask; change it to re-key every mask.
-MASK_KEY = "carelens/identity-document/v1"
 
 
-def mask_document(col: Column, key: str = MASK_KEY) -> Column:
+def mask_document(col: Column, key: str) -> Column:
     """A one-way mask of an identity document: SHA-256 of the keyed text.
 
     Equal texts give equal masks in every run, so masked columns still join;
-    different texts give different masks.  Null stays null.
+    different texts give different masks.  Null stays null.  Documents are short, so only
+    a secret key keeps others from masking every possible one and comparing.
     """
     return F.when(col.isNotNull(), F.sha2(F.concat(F.lit(key + "\u0000"), col), 256))
 
 
-def mask_customers(customers: DataFrame, key: str = MASK_KEY) -> DataFrame:
+def mask_customers(customers: DataFrame, key: str) -> DataFrame:
     """Loaded customers with ``documento`` replaced by ``documento_mask``."""
     return customers.select(
         "id_cliente", mask_document(F.col("documento"), key).alias("documento_mask"),

@@ -5,15 +5,16 @@ checked byte budget, as for a batch of questions against a large index), the que
 matrix is broadcast and every task scores its own candidate rows where they are
 read, keeping the best ``k`` per query: the candidates are never shuffled or
 counted, and the shuffle carries ``queries x k`` rows per candidate partition.
-Otherwise both sides are cut into hash blocks of bounded size; each (query block,
-candidate block) pair meets in one task (a cogroup), where NumPy scores the block
-pair and keeps only the best ``k`` candidates per query, so the shuffle carries
+Otherwise both sides are cut into large hash blocks of bounded size; each (query block,
+candidate block) pair meets in one task (a cogroup), where NumPy scores it in small
+tiles and keeps only the best ``k`` candidates per query, so the shuffle carries
 ``queries x candidate blocks x k`` rows, never all pairs.  Either way a final window
 keeps the global top ``k`` per query.  Ties are broken by the candidate key columns.
 
-Approximate search replaces the all-versus-all scan with a few random-hyperplane
-orderings: rows are range-partitioned along each ordering into blocks of bounded
-size, each block is searched exactly, and the per-ordering results are merged.
+Approximate search orders the rows by several random-hyperplane codes and searches
+blocks of consecutive codes exactly.  The block size follows from the recall that a
+sample of queries would have; vectors without clusters, for which no block size below
+the whole table is enough, are searched exactly.
 """
 
 from __future__ import annotations
@@ -33,8 +34,12 @@ DEFAULT_BLOCK_ROWS = 2048
 BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
 MAX_DISTANCE = 1.8
 _PAIR_CHUNK = 16384
-# Approximate search: blocks per shuffle partition of the sorted orderings.
-BLOCKS_PER_PARTITION = 64
+# Score tiles along each side of a shuffled block pair.
+TILES_PER_BLOCK = 8
+# Approximate search: sampled queries, their least recall, and the block sizes tried.
+RECALL_SAMPLE = 256
+LEAST_RECALL = 0.95
+APPROX_BLOCK_ROWS = tuple(256 << i for i in range(9))
 
 
 def usable_vector(vec: Column) -> Column:
@@ -75,15 +80,39 @@ def block_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: n
     for s in range(0, len(qi), _PAIR_CHUNK):
         d = Q[qi[s:s + _PAIR_CHUNK]] - C[ci[s:s + _PAIR_CHUNK]]
         exact[s:s + _PAIR_CHUNK] = (d * d).sum(1)
-    ties = [t[ci] for t in reversed(c_tie)]
-    order = np.lexsort((*ties, exact, qi))
-    qi, ci, exact = qi[order], ci[order], exact[order]
-    starts = np.r_[0, np.flatnonzero(np.diff(qi)) + 1] if len(qi) else np.empty(0, np.int64)
-    group_start = np.repeat(starts, np.diff(np.r_[starts, len(qi)]))
-    keep = (np.arange(len(qi)) - group_start) < k
+    keep = _first_k(qi, exact, [t[ci] for t in c_tie], k)
     return qi[keep], ci[keep], exact[keep]
 
 
+def _first_k(qi: np.ndarray, distance: np.ndarray, ties: list[np.ndarray], k: int) -> np.ndarray:
+    """Positions of the best ``k`` hits per query, by distance then tie keys."""
+    order = np.lexsort((*reversed(ties), distance, qi))
+    ranked = qi[order]
+    starts = np.r_[0, np.flatnonzero(np.diff(ranked)) + 1]
+    group_start = np.repeat(starts, np.diff(np.r_[starts, len(ranked)]))
+    return order[np.arange(len(ranked)) - group_start < k]
+
+
+def tiled_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: np.ndarray,
+                k: int, c_self: np.ndarray | None = None, tile: int = DEFAULT_BLOCK_ROWS):
+    """:func:`block_top_k` for large blocks: a score matrix holds at most ``tile**2`` values."""
+    if len(Q) <= tile and len(C) <= tile:
+        return block_top_k(q_keys, Q, c_tie, C, k, c_self)
+    found = []
+    for s in range(0, len(Q), tile):
+        parts = []
+        for t in range(0, len(C), tile):
+            cut = slice(t, t + tile)
+            qi, ci, distance = block_top_k(
+                q_keys[s:s + tile], Q[s:s + tile], [x[cut] for x in c_tie], C[cut], k,
+                None if c_self is None else c_self[cut])
+            parts.append((qi + s, ci + t, distance))
+        qi, ci, distance = (np.concatenate(x) for x in zip(*parts))
+        keep = _first_k(qi, distance, [x[ci] for x in c_tie], k)
+        found.append((qi[keep], ci[keep], distance[keep]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _tie_codes(pdf: pd.DataFrame, cols: Sequence[str]) -> list[np.ndarray]:
     """Integer codes that sort like the candidate key values (per block)."""
     return [np.unique(pdf[c].to_numpy(), return_inverse=True)[1].reshape(-1) for c in cols]
@@ -200,8 +229,8 @@ def _block_pairs(q: DataFrame, c: DataFrame, n_queries: int, query_key: str,
                  ckeys: list[str], out_cols: list[str], schema: T.StructType, k: int,
                  block_rows: int, self_col: str | None) -> DataFrame:
     """Best ``k`` per query within every (query block, candidate block) pair."""
-    qb = _block_count(n_queries, block_rows)
-    cb = _block_count(c.count(), block_rows)
+    qb = _block_count(n_queries, block_rows * TILES_PER_BLOCK)
+    cb = _block_count(c.count(), block_rows * TILES_PER_BLOCK)
     q = q.select("*", F.size("_v").alias("_dim"),
                  F.pmod(F.xxhash64(query_key), F.lit(qb)).alias("_qb"),
                  F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"))
@@ -216,8 +245,8 @@ def _block_pairs(q: DataFrame, c: DataFrame, n_queries: int, query_key: str,
             return _empty(out_cols, pandas_types)
         q_keys = qdf[query_key].to_numpy()
         c_self = cdf[self_col].to_numpy() if self_col else None
-        qi, ci, dist = block_top_k(q_keys, _stack(qdf["_v"]), _tie_codes(cdf, ckeys),
-                                   _stack(cdf["_v"]), k, c_self)
+        qi, ci, dist = tiled_top_k(q_keys, _stack(qdf["_v"]), _tie_codes(cdf, ckeys),
+                                   _stack(cdf["_v"]), k, c_self, block_rows)
         out = {out_cols[0]: q_keys[qi]}
         for x in ckeys:
             out[x] = cdf[x].to_numpy()[ci]
@@ -234,21 +263,47 @@ def within_limit(hits: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFra
     return hits.where(F.col("distance") <= F.lit(max_distance))
 
 
+def _block_rows_for_recall(placed: DataFrame, base: DataFrame, key: str, k: int, seed: int,
+                           sizes: Sequence[int]) -> int | None:
+    """The smallest of ``sizes`` whose blocks hold enough of a sample's true neighbours.
+
+    The sample's neighbours come from an exact search.  A neighbour is found when it
+    shares a block with its query in any ordering; codes that are cut into pieces count
+    with the share of rows in one piece.  None when no size is enough.
+    """
+    sample = base.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(RECALL_SAMPLE)
+    truth = exact_knn(sample, base.withColumnRenamed(key, "neighbor"), key, ["neighbor"],
+                      "_v", "_v", k, exclude_self=True).select(F.col(key).alias("_q"), "neighbor")
+    where = placed.select(key, "_t", "_start", "_rows")
+    own = where.select(F.col(key).alias("_q"), "_t", F.col("_start").alias("_q_start"),
+                       F.col("_rows").alias("_q_rows"))
+    pairs = (where.withColumnRenamed(key, "neighbor").join(F.broadcast(truth), "neighbor")
+             .join(own.join(F.broadcast(sample.select(F.col(key).alias("_q"))), "_q"),
+                   ["_q", "_t"]))
+    met = [F.max(F.when(F.floor(F.col("_start") / b) == F.floor(F.col("_q_start") / b),
+                        F.least(F.lit(1.0), b / F.greatest("_rows", "_q_rows")))
+                 .otherwise(0.0)).alias(str(b)) for b in sizes]
+    recall = (pairs.groupBy("_q", "neighbor").agg(*met)
+              .agg(*[F.avg(str(b)).alias(str(b)) for b in sizes]).first())
+    return next((b for b in sizes if (recall[str(b)] or 0.0) >= LEAST_RECALL), None)
+
+
 def approx_knn(vectors: DataFrame, key: str, vector: str = "embedding", k: int = DEFAULT_K,
-               orderings: int = 12, bits: int = 16, block_rows: int = 256,
+               orderings: int = 12, bits: int = 16, block_rows: int | None = None,
                seed: int = 17) -> DataFrame:
     """Approximate top ``k`` other rows per row, with exact distances.
 
-    Each of ``orderings`` random-hyperplane sign patterns orders the rows; rows are
-    range-partitioned and sorted along that order, cut into consecutive blocks of
-    ``block_rows`` rows and each block is searched exactly.  A query sees about
-    ``orderings * block_rows`` candidates instead of all rows.  Returns ``key, rank, neighbor, distance``.
+    Each of ``orderings`` random-hyperplane sign patterns gives every row a code.  Rows
+    with neighbouring codes form blocks of about ``block_rows`` rows, and each block is
+    searched exactly.  A code with more rows than that is cut into pieces by key hash.
+    Without ``block_rows`` the size is the smallest that reaches ``LEAST_RECALL`` on a
+    sample of ``RECALL_SAMPLE`` queries; when blocks would cost as much as the whole
+    table, or none is large enough, the search is exact.  Returns
+    ``key, rank, neighbor, distance``.
     """
     base = (vectors.where(usable_vector(F.col(vector)))
             .select(F.col(key), F.col(vector).alias("_v")))
-    n = base.count()
     key_type = vectors.schema[key].dataType
-
     weights = np.left_shift(1, np.arange(bits - 1, -1, -1)).astype(np.int64)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -264,38 +319,38 @@ def approx_knn(vectors: DataFrame, key: str, vector: str = "embedding", k: int =
                 out[idx, t] = ((M @ planes.T) >= 0).astype(np.int64) @ weights
         return pd.Series(list(out))
 
-    # Partitions hold many blocks; rows are sorted along each ordering inside them
-    # and cut into blocks of ``block_rows`` as they stream through the task.
-    slots = vectors.sparkSession.sparkContext.defaultParallelism
-    partitions = max(slots, math.ceil(n * orderings / (block_rows * BLOCKS_PER_PARTITION)))
-    order_cols = ["_t", "_dim", "_code", key]
-    staged = (base.select("*", F.size("_v").alias("_dim"))
-              .select("*", F.posexplode(sign_codes("_v")).alias("_t", "_code"))
-              .repartitionByRange(partitions, *order_cols)
-              .sortWithinPartitions(*order_cols))
+    coded = (base.select("*", F.size("_v").alias("_dim"))
+             .select("*", F.posexplode(sign_codes("_v")).alias("_t", "_code")))
+    # One row per code in use, at most orderings * 2**bits for each vector length.
+    before = (Window.partitionBy("_dim", "_t").orderBy("_code")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    codes = (coded.groupBy("_dim", "_t", "_code").agg(F.count(F.lit(1)).alias("_rows"))
+             .withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
+    placed = coded.join(codes, ["_dim", "_t", "_code"])
+
+    if block_rows is None:
+        n = base.count()
+        sizes = [b for b in APPROX_BLOCK_ROWS if b * orderings < n]
+        block_rows = (_block_rows_for_recall(placed, base, key, k, seed, sizes)
+                      if sizes else None)
+        if block_rows is None:
+            return exact_knn(base, base.withColumnRenamed(key, "neighbor"), key, ["neighbor"],
+                             "_v", "_v", k, exclude_self=True)
+
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        keys, M = block[key].to_numpy(), _stack(block["_v"])
+        qi, ci, dist = tiled_top_k(keys, M, _tie_codes(block, [key]), M, k, keys)
+        return pd.DataFrame({key: keys[qi], "neighbor": keys[ci], "distance": dist})
 
     out_schema = T.StructType([T.StructField(key, key_type),
                                T.StructField("neighbor", key_type),
                                T.StructField("distance", T.DoubleType())])
-
-    def score(block: pd.DataFrame):
-        for _, grp in block.groupby(["_t", "_dim"], sort=False):
-            keys = grp[key].to_numpy()
-            M = _stack(grp["_v"])
-            qi, ci, dist = block_top_k(keys, M, _tie_codes(grp, [key]), M, k, keys)
-            yield pd.DataFrame({key: keys[qi], "neighbor": keys[ci], "distance": dist})
-
-    def search(batches):
-        pending = None
-        for pdf in batches:
-            pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
-            while len(pending) >= block_rows:
-                yield from score(pending.iloc[:block_rows])
-                pending = pending.iloc[block_rows:].reset_index(drop=True)
-        if pending is not None and len(pending):
-            yield from score(pending)
-
-    found = staged.mapInPandas(search, out_schema).dropDuplicates([key, "neighbor"])
+    pieces = F.ceil(F.col("_rows") / block_rows)
+    found = (placed.select(key, "_v", "_dim", "_t",
+                           F.floor(F.col("_start") / block_rows).alias("_block"),
+                           F.pmod(F.xxhash64(key), pieces).alias("_piece"))
+             .groupBy("_dim", "_t", "_block", "_piece").applyInPandas(search, out_schema)
+             .dropDuplicates([key, "neighbor"]))
     order = Window.partitionBy(key).orderBy("distance", "neighbor")
     return (found.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)

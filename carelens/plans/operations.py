@@ -12,9 +12,9 @@ from carelens.plans.ingest import (
 )
 from carelens.plans.layout import Store, run_store
 from carelens.sources.tables import (
-    API_REQUESTS, APP_EVENTS, DAY_COLUMN, read_table, without_day,
+    API_REQUESTS, APP_EVENTS, read_table, without_day, write_day_partitioned,
 )
-from carelens.session import use_utc
+from carelens.session import mask_key, use_utc
 
 # Reporting date and range used by the registered retention and bounded-read jobs.
 RETENTION_AS_OF = _dt.date(2026, 6, 30)
@@ -40,31 +40,35 @@ def latency_gauge_by_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def mask_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loaded customers with the identity document replaced by a one-way mask."""
-    return governance.mask_customers(typed_customers(spark, tables_dir))
+    """Loaded customers with the identity document replaced by a one-way mask.
+
+    The secret key of the mask comes from the session (``carelens.mask.key``).
+    """
+    return governance.mask_customers(typed_customers(spark, tables_dir), mask_key(spark))
 
 
-def purge_expired(spark: SparkSession, table_path: str, as_of: _dt.date,
-                  cluster_cols: list[str], months: int = governance.RETENTION_MONTHS) -> DataFrame:
+def purge_expired(spark: SparkSession, table_path: str, as_of: _dt.date, time_col: str,
+                  cluster_cols: list[str], tie_cols: list[str],
+                  months: int = governance.RETENTION_MONTHS) -> DataFrame:
     """Rewrite a day-partitioned table without its day partitions older than the cutoff.
 
     Only partitions inside the retention window are read (the day filter prunes
     the rest).  The kept rows are checkpointed to the shared checkpoint folder and
     then replace the table, so expired partitions disappear with the overwrite.
-    Rows without a day stay.
+    Rows without a day stay.  The table keeps its schema when every row has expired.
     """
     kept = governance.within_retention(spark.read.parquet(table_path), as_of, months=months)
     kept = kept.checkpoint(eager=True)
-    (kept.repartitionByRange(DAY_COLUMN, *cluster_cols)
-     .sortWithinPartitions(DAY_COLUMN, *cluster_cols)
-     .write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(table_path))
+    write_day_partitioned(without_day(kept), table_path, time_col, cluster_cols, tie_cols)
     return without_day(spark.read.parquet(table_path))
 
 
 def apply_retention(spark: SparkSession, store: Store, as_of: _dt.date) -> DataFrame:
     """Purge expired days from the store's visits and app events; returns the kept visits."""
-    purge_expired(spark, store.app_events, as_of, ["event_name", "id_cliente"])
-    return purge_expired(spark, store.visits, as_of, ["id_cliente", "estado"])
+    purge_expired(spark, store.app_events, as_of, "fecha_evento",
+                  ["event_name", "id_cliente"], ["event_id"])
+    return purge_expired(spark, store.visits, as_of, "fecha_atencion",
+                         ["id_cliente", "estado"], ["id_atencion"])
 
 
 def read_visits_between(spark: SparkSession, store: Store, start: _dt.date | None,

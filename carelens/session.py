@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 STORE_DIR_CONF = "carelens.store.dir"
+MASK_KEY_CONF = "carelens.mask.key"
+# Mask key of local sessions that set none; it is public, so it protects nothing.
+LOCAL_MASK_KEY = "carelens/identity-document/v1"
 
 
 def recommended_conf() -> dict[str, str]:
@@ -77,7 +80,11 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     return f"{store_root(spark)}/runs/{job_name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Fail early when lineage cannot be cut on shared storage."""
-    if not checkpoint_dir(spark):
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to shared storage")
+def mask_key(spark: SparkSession) -> str:
+    """The secret key of identity masks; only a local session may do without one."""
+    key = spark.conf.get(MASK_KEY_CONF, None)
+    if key:
+        return key
+    if spark.sparkContext.master.startswith("local"):
+        return LOCAL_MASK_KEY
+    raise RuntimeError(f"set {MASK_KEY_CONF} to a secret key before masking documents")

@@ -106,3 +106,15 @@ def test_approximate_search_recall(spark):
     assert max(hits, by_distance) / (5 * len(want)) >= 0.8
     for q, found in got.items():
         assert len(found) <= 5 and all(c != q for _, c in found)
+
+
+def test_approximate_search_measures_its_recall(spark):
+    """Vectors around a few centres, enough of them that blocks are smaller than the table."""
+    rng = random.Random(5)
+    centres = _vectors(40, 16, seed=6)
+    rows = [(i, [x + rng.gauss(0, 0.05) for x in rng.choice(centres)]) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, embedding array<double>")
+    exact = exact_knn(df, df.withColumnRenamed("id", "neighbor"), "id", ["neighbor"],
+                      exclude_self=True).select("id", "neighbor")
+    found = approx_knn(df, "id").select("id", "neighbor")
+    assert found.join(exact, ["id", "neighbor"]).count() >= 0.9 * exact.count()
