@@ -113,6 +113,18 @@ SELECT fecha_proceso, count(DISTINCT id_cliente) AS clientes_activos,
 FROM w GROUP BY fecha_proceso ORDER BY fecha_proceso
 """
 
+RECURRENCE_BY_SEGMENT_SQL = f"""
+WITH v AS (SELECT id_cliente, fecha_proceso FROM ({LOADED_VISITS_SQL})),
+recurrent AS (
+  SELECT DISTINCT a.id_cliente, a.fecha_proceso FROM v a
+  WHERE (SELECT count(*) FROM v b WHERE b.id_cliente = a.id_cliente
+         AND b.fecha_proceso BETWEEN a.fecha_proceso - INTERVAL 30 DAY AND a.fecha_proceso) >= 2)
+SELECT fecha_proceso, segmento, ciudad,
+       count(DISTINCT r.id_cliente) AS clientes_recurrentes_30d
+FROM recurrent r JOIN ({LOADED_CUSTOMERS_SQL}) c ON c.id_cliente = r.id_cliente
+GROUP BY ALL
+"""
+
 SEGMENT_VALUE_SQL = f"""
 WITH v AS ({LOADED_VISITS_SQL}), c AS ({LOADED_CUSTOMERS_SQL})
 SELECT c.segmento, c.ciudad, sum(v.valor_facturado) AS total_facturado,
@@ -251,6 +263,16 @@ FROM w WHERE texto <> ''
 KB_CHUNKS_SQL = _chunks_sql(
     f"SELECT path, archivo, texto AS t FROM ({MARKDOWN_FILES_SQL})", "path, archivo")
 
+INDEX_FRESHNESS_SQL = f"""
+WITH old AS ({KB_CHUNKS_SQL.replace("kb_files", "kb_files_before")}), new AS ({KB_CHUNKS_SQL}),
+paths AS (SELECT path FROM old UNION SELECT path FROM kb_files WHERE path LIKE '%.md')
+SELECT path, (SELECT count(*) FROM old WHERE old.path = p.path) AS stored_chunks,
+       (SELECT count(*) FROM new WHERE new.path = p.path) AS current_chunks,
+       NOT EXISTS (SELECT 1 FROM old FULL JOIN new USING (path, fragmento)
+                   WHERE path = p.path AND old.texto IS DISTINCT FROM new.texto) AS is_fresh
+FROM paths p
+"""
+
 CORPUS_CHUNKS_SQL = _chunks_sql(
     "SELECT doc_id, regexp_replace(text, '\\r\\n?', chr(10), 'g') AS t FROM documents",
     "doc_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,25 @@ def refresh_kb_index(spark: SparkSession, kb_files: DataFrame, store: Store,
     return stores.read_vector_store(spark, store.kb_vectors, encoder)
 
 
+def index_freshness(stored: DataFrame, kb_files: DataFrame) -> DataFrame:
+    """Per path, whether its stored chunks are those of its current text.
+
+    Covers every path with a stored chunk and every current Markdown file; ``path`` is
+    unique in ``kb_files``.  Returns ``path, stored_chunks, current_chunks, is_fresh``.
+    """
+    current = markdown_files(kb_files)
+    old = stored.select("path", "fragmento", F.col("texto").alias("_old"))
+    new = kb_chunks(current).select("path", "fragmento", F.col("texto").alias("_new"))
+    chunks = (old.join(new, ["path", "fragmento"], "full_outer").groupBy("path")
+              .agg(F.count("_old").alias("_stored"), F.count("_new").alias("_current"),
+                   F.every(F.col("_old").eqNullSafe(F.col("_new"))).alias("_equal")))
+    # A blank file has no chunk on either side and is fresh.
+    return (current.select("path").join(chunks, "path", "full_outer")
+            .select("path", F.coalesce("_stored", F.lit(0)).alias("stored_chunks"),
+                    F.coalesce("_current", F.lit(0)).alias("current_chunks"),
+                    F.coalesce("_equal", F.lit(True)).alias("is_fresh")))
+
+
 def build_corpus_index(spark: SparkSession, documents: DataFrame, store: Store,
                        encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Chunk and embed every corpus document into the corpus vector store."""
@@ -156,7 +176,7 @@ def answer_batch(spark: SparkSession, questions: DataFrame, store: Store,
     saved = spark.read.parquet(answers_path)
     ans.audit_records(saved).write.mode("overwrite").json(
         store.path("audit", "ask", f"run={tag}"))
-    stores.write_graphs(spark, ans.graph_documents(saved), store.graphs)
+    stores.write_graphs(ans.graph_documents(saved), store.graphs, tag)
     return saved.select("question_id", "respuesta", "citas")
 
 
@@ -166,6 +186,26 @@ def answered_with_questions(spark: SparkSession, store: Store) -> DataFrame:
         "question_id", "pregunta", "asked_at", "respuesta", "citas")
 
 
+def hit_rate(judged: DataFrame, index: DataFrame, encoder: Encoder,
+             k: int = DEFAULT_K) -> DataFrame:
+    """Share of judged questions with a relevant path among their ``k`` cited chunks.
+
+    Counts questions of valid length that name at least one relevant path in
+    ``rutas_relevantes``.  Returns one row: ``encoder, items, hits, hit_rate``.
+    """
+    counted = ans.validate_questions(judged).where(
+        F.col("is_valid") & F.exists("rutas_relevantes", lambda p: p.isNotNull()))
+    keyed = keyed_texts(counted, "pregunta")
+    texts = keyed.select(TEXT_KEY, F.col("pregunta").alias("text")).dropDuplicates([TEXT_KEY])
+    cited = (text_hits(texts, index, encoder, ("path", "fragmento"), k)
+             .groupBy(TEXT_KEY).agg(F.collect_set("path").alias("_cited")))
+    return (keyed.join(cited, TEXT_KEY, "left")
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.count_if(F.arrays_overlap("_cited", "rutas_relevantes")).alias("hits"))
+            .select(F.lit(encoder.name).alias("encoder"), "items", "hits",
+                    F.try_divide(F.col("hits").cast("double"), "items").alias("hit_rate")))
+
+
 # -- registered jobs over a folder of input tables -----------------------------------
 
 def read_markdown_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,3 +368,21 @@ def approx_knn_embeddings(spark: SparkSession, tables_dir: str, k: int = DEFAULT
     found = approx_knn(vectors, "vec_id", "embedding", k=k)
     return found.select(F.col("vec_id").alias("query_id"), "rank",
                         F.col("neighbor").alias("neighbor_id"), "distance")
+
+
+def kb_index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the earlier knowledge base, then compare that store with the current files."""
+    store = run_store(spark, "kb_index_freshness")
+    stored = build_kb_index(spark, read_table(spark, tables_dir, "kb_files_before"), store)
+    return index_freshness(stored, read_table(spark, tables_dir, KB_FILES))
+
+
+def retrieval_hit_rate_at_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
+                            encoders: tuple[Encoder, ...] = (DEFAULT_ENCODER,)) -> DataFrame:
+    """Hit rate of each encoder over the judged questions, one row per encoder."""
+    judged = read_table(spark, tables_dir, "judged_questions")
+    kb_files = read_table(spark, tables_dir, KB_FILES)
+    rates = [hit_rate(judged, build_kb_index(spark, kb_files,
+                                             run_store(spark, "retrieval_hit_rate"), encoder),
+                      encoder, k) for encoder in encoders]
+    return reduce(DataFrame.unionByName, rates)

@@ -86,24 +86,19 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
 
 # -- graph store -------------------------------------------------------------------------
 
-def write_graphs(spark: SparkSession, graphs: DataFrame, path: str) -> None:
-    """Store one graph per question, replacing the stored graphs of the same questions.
+def write_graphs(graphs: DataFrame, path: str, tag: str) -> None:
+    """Store a run's graphs, one per question, in a folder of its own named by ``tag``.
 
-    Graphs of other questions stay.  The merged table is checkpointed to the shared
-    checkpoint folder before it replaces the old one, so the write never reads the
-    files it is replacing.
+    Other runs' files stay untouched; repeating a tag replaces that run's graphs.
     """
-    if exists(spark, path):
-        kept = spark.read.parquet(path).join(graphs.select("question_id"), "question_id",
-                                             "left_anti")
-        merged = kept.unionByName(graphs).checkpoint(eager=True)
-    else:
-        merged = graphs
-    merged.write.mode("overwrite").parquet(path)
+    (graphs.withColumn("stored_at", F.current_timestamp())
+     .write.mode("overwrite").parquet(f"{path}/run={tag}"))
 
 
 def read_graphs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The newest stored graph of every question: ``question_id, graph``."""
+    return (spark.read.parquet(path).groupBy("question_id")
+            .agg(F.max_by("graph", "stored_at").alias("graph")))
 
 
 def graph_for(spark: SparkSession, path: str, question_ids: DataFrame) -> DataFrame:
