@@ -9,7 +9,8 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("visits", "customers", "app_events", "kb_files", "kb_files_before", "questions", "api_requests",
+TABLES = ("visits", "customers", "app_events", "kb_files", "kb_files_before",
+          "questions", "api_requests",
           "documents", "benchmark", "embeddings")
 
 
