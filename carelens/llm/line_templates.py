@@ -1,15 +1,15 @@
 """Lines that recur across documents, found with a tree of line templates.
 
 Each line goes down a tree of fixed depth, by its number of words and then by its leading
-words.  The lines of one leaf are compared field by field: a field whose value occurs in
-one text only is variable and reads as the usual value, so lines that differ in a name or
-a date become one template.  A template keeps at least three quarters of its fields, otherwise a line
-stands for itself.  Words that hold a digit are variable from the start.
-
-A template that occurs in two or more different texts recurs.  Its lines stay in the text
-of the smallest id and go from all others.  Copies of a whole text count as one text, so
-they are left as they are.  Lines of fewer than ``min_words`` words always stay.  Null
-and empty texts have no lines to drop.
+words.  The lines of one leaf are compared word by word: two lines are of one template if
+at least three quarters of the words after the leading ones agree, so lines that differ in
+a name or a date recur.  How often a name or a date occurs elsewhere does not matter, so
+further documents never make a line unique.  Words that hold a digit always agree.
+
+A line stays in the text of the smallest id and goes from all others that hold it; it goes
+from that text too if one of a smaller id has another line of its template.  Copies of a
+whole text count as one text, so they are left as they are.  Lines of fewer than
+``min_words`` words always stay.  Null and empty texts have no lines to drop.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
-from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -27,11 +26,10 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from carelens.llm.blocks import text_blocks
-from carelens.session import new_run_dir
+from carelens.llm.joins import broadcast_if_small, stored
 
 MIN_WORDS = 4
 LEADING = 3
-FIELDS = 8
 DIGIT = re.compile(r"\d")
 VARIABLE = "<*>"
 
@@ -41,21 +39,15 @@ def _key(text: str) -> int:
                           "little", signed=True)
 
 
-def parse_line(line: str, min_words: int) -> tuple[int, int, list[int]] | None:
-    """Leaf, identity and field values of a line, or None for a short one.
-
-    Words after the leading ones are dealt over at most eight fields; in lines of up to
-    eleven words each field is one word.
-    """
+def parse_line(line: str, min_words: int) -> tuple[int, int, str] | None:
+    """Leaf, identity and the words after the leading ones, or None for a short line."""
     words = line.split()
     if len(words) < min_words:
         return None
     if DIGIT.search(line):
         words = [VARIABLE if DIGIT.search(word) else word for word in words]
-    rest = words[LEADING:]
-    fields = [crc32(" ".join(rest[k::FIELDS]).encode("utf-8", "replace")) - (1 << 31)
-              for k in range(min(FIELDS, len(rest)))]
-    return _key(" ".join((str(len(words)), *words[:LEADING]))), _key(" ".join(words)), fields
+    return (_key(" ".join((str(len(words)), *words[:LEADING]))), _key(" ".join(words)),
+            " ".join(words[LEADING:]))
 
 
 def _text_key(text: Column) -> Column:
@@ -68,74 +60,86 @@ def _parsed_lines(docs: DataFrame, min_words: int) -> DataFrame:
             rows = [(row, at, *found) for row, text in enumerate(texts)
                     for at, line in enumerate(text.split("\n"))
                     if (found := parse_line(line, min_words))]
-            row, at, leaf, line, fields = zip(*rows) if rows else ([], [], [], [], [])
+            row, at, leaf, line, rest = zip(*rows) if rows else ([], [], [], [], [])
             own = part.take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [own.column("id"), own.column("text_key"), pa.array(at, pa.int32()),
                  pa.array(leaf, pa.int64()), pa.array(line, pa.int64()),
-                 pa.array(fields, pa.list_(pa.int32()))],
-                ["id", "text_key", "at", "leaf", "line", "fields"])
+                 pa.array(rest, pa.string())],
+                ["id", "text_key", "at", "leaf", "line", "rest"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(parse, f"id {id_type}, text_key bigint, at int, leaf bigint, "
-                                  "line bigint, fields array<int>")
-
-
-def _templates(lines: DataFrame) -> DataFrame:
-    """(leaf, line, template) for the lines of leaves that hold several of them."""
-    leaves = (lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high"))
-              .where("low < high").select("leaf"))
-    fields = lines.join(leaves, "leaf").select(
-        "leaf", "line", "least", "most", "times", F.posexplode("fields").alias("field", "value"))
-    values = fields.groupBy("leaf", "field", "value").agg(
-        (F.min("least") < F.max("most")).alias("constant"), F.sum("times").alias("times"))
-    usual = values.groupBy("leaf", "field").agg(
-        F.max(F.struct("times", "value"))["value"].alias("usual"))
-    # A variable field reads as the value that is most common there.
-    known = values.join(usual, ["leaf", "field"]).select(
-        "leaf", "field", "value", "constant",
-        F.when(F.col("constant"), F.col("value")).otherwise(F.col("usual")).alias("general"))
-    return (fields.select("leaf", "line", "field", "value")
-            .join(known, ["leaf", "field", "value"]).groupBy("leaf", "line")
-            .agg(F.sort_array(F.collect_list(F.struct("field", "general"))).alias("fields"),
-                 F.sum(F.col("constant").cast("int")).alias("n_constant"))
-            .where(F.col("n_constant") * 4 >= F.size("fields") * 3)
-            .select("leaf", "line", F.xxhash64("fields").alias("template")))
+                                  "line bigint, rest string")
+
+
+def _segments(lines: DataFrame) -> DataFrame:
+    """(segment, line, first): keys such that two lines of one template share one.
+
+    Words are cut into one segment more than the number of words that may differ.
+    """
+    size, n = F.size("words"), F.floor(F.size("words") / 4) + 1
+
+    def key(k: Column) -> Column:
+        start = F.floor(k * size / n)
+        length = F.floor((k + 1) * size / n) - start
+        return F.xxhash64("leaf", k, F.slice("words", (start + 1).cast("int"), length.cast("int")))
+
+    return lines.select("line", "first", F.explode(
+        F.transform(F.sequence(F.lit(0), (n - 1).cast("int")), key)).alias("segment"))
+
+
+def _of_one_template(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct ``line`` of those (line, other) that are of one template."""
+    words = lines.select("line", "words")
+    differ = F.filter(F.zip_with("words", "other_words", lambda a, b: a != b), lambda x: x)
+    return (pairs.distinct().join(words, "line")
+            .join(words.toDF("other", "other_words"), "other")
+            .where(F.size(differ) * 4 <= F.size("words")).select("line").distinct())
+
+
+def _lines_seen_before(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with another of its template in a text of a smaller id."""
+    segments = stored(_segments(lines), "line-segments")
+    heads = (segments.groupBy("segment")
+             .agg(F.min(F.struct("first", "line")).alias("head"), F.count("*").alias("n"))
+             .where("n > 1").select("segment", "head"))
+    # Nearly all lines of a frequent template agree with the first one of a segment, so
+    # few are left to be compared with every earlier line.
+    held = stored(segments.join(heads, "segment").where("head.first < first")
+                  .select("segment", "line", "first", F.col("head.line").alias("other")),
+                  "later-lines")
+    seen = stored(_of_one_template(held.select("line", "other"), lines), "seen-lines")
+    left = held.join(seen, "line", "left_anti").select("segment", "line", "first", "other")
+    earlier = segments.toDF("earlier", "earlier_first", "segment")
+    pairs = (left.join(earlier, "segment")
+             .where("earlier_first < first and earlier <> other")
+             .select("line", F.col("earlier").alias("other")))
+    return seen.union(_of_one_template(pairs, lines))
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_words: int = MIN_WORDS) -> DataFrame:
     """(text_key, places): for each distinct text that loses lines, their numbers from 0."""
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "parsed-lines")
-    _parsed_lines(docs.select(
+    parsed = stored(_parsed_lines(docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        _text_key(F.col(text_col)).alias("text_key")), min_words).write.parquet(path)
-    parsed = spark.read.parquet(path)
+        _text_key(F.col(text_col)).alias("text_key")), min_words), "parsed-lines")
     # Most lines are alone in their leaf; the rest of the work is on the others.
-    shared = (parsed.groupBy("leaf")
-              .agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-              .where("low < high").select("leaf"))
-    path = new_run_dir(spark, "shared-lines")
-    parsed.join(shared, "leaf", "left_semi").write.parquet(path)
-    parsed = spark.read.parquet(path)
+    leaves = stored(parsed.groupBy("leaf")
+                    .agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+                    .where("low < high").select("leaf"), "shared-leaves")
+    parsed = stored(parsed.join(broadcast_if_small(leaves), "leaf", "left_semi"), "shared-lines")
     # One row per distinct line, however many documents hold it.
-    lines = parsed.groupBy("leaf", "line").agg(
-        F.first("fields").alias("fields"), F.min(F.struct("id", "text_key")).alias("first"),
-        F.min("text_key").alias("least"), F.max("text_key").alias("most"),
-        F.count("*").alias("times"))
-    named = lines.join(_templates(lines), ["leaf", "line"], "left").select(
-        "leaf", "line", "first", "least", "most",
-        F.coalesce("template", "line").alias("template"))
-    recurring = (named.groupBy("leaf", "template")
-                 .agg(F.min("first").alias("first"), F.min("least").alias("low"),
-                      F.max("most").alias("high"))
-                 .where("low < high").select("leaf", "template", "first"))
-    dropped = named.select("leaf", "line", "template").join(recurring, ["leaf", "template"])
-    return (parsed.select("text_key", "at", "leaf", "line")
-            .join(dropped.select("leaf", "line", F.col("first.text_key").alias("stays")),
-                  ["leaf", "line"])
-            .where("text_key <> stays").groupBy("text_key")
+    lines = stored(parsed.groupBy("leaf", "line").agg(
+        F.first("rest").alias("rest"), F.min(F.struct("id", "text_key")).alias("first"))
+        .select("leaf", "line", "first",
+                F.transform(F.split("rest", " "), lambda word: F.hash(word)).alias("words")),
+        "distinct-lines")
+    seen = _lines_seen_before(lines).withColumn("seen", F.lit(True))
+    stays = lines.join(seen, "line", "left").select(
+        "line", F.when(F.col("seen").isNull(), F.col("first.text_key")).alias("stays"))
+    return (parsed.select("text_key", "at", "line").join(stays, "line")
+            .where("stays is null or text_key <> stays").groupBy("text_key")
             .agg(F.collect_set("at").alias("places")))
 
 

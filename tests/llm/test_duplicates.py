@@ -1,5 +1,6 @@
 """Exact copies, near copies and recurring lines against brute force."""
 
+import random
 import re
 from itertools import combinations
 
@@ -93,6 +94,34 @@ def test_recurring_lines_go_from_all_but_the_first_text(spark):
     assert all((r["places"], r["text_key"]) == ("x", 7) for r in found.values())
 
 
+def dropped_lines(spark, lines):
+    docs = spark.createDataFrame(
+        [(k, f"{line}\nown{k}") for k, line in enumerate(lines)], "doc_id bigint, text string")
+    return {r["doc_id"] for r in line_templates.drop_recurring_lines(
+        docs, count_into="n_dropped").collect() if r["n_dropped"]}
+
+
+def test_long_lines_recur_with_a_quarter_of_their_words_changed(spark):
+    words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(63)]
+
+    def changed(n, by):
+        return " ".join(f"{w}{by}" if 3 <= k < 3 + n else w for k, w in enumerate(words))
+
+    lines = [" ".join(words), changed(3, "x"), changed(15, "y"), changed(16, "z")]
+    assert dropped_lines(spark, lines) == {1, 2}
+
+
+def test_recurring_lines_equal_brute_force(spark):
+    # Lines of one leaf that agree with some earlier ones, often not with the first.
+    rng = random.Random(5)
+    lines = [" ".join(["one", "two", "three", *(rng.choice("abc") for _ in range(9))])
+             for _ in range(150)]
+    expected = {k for k, line in enumerate(lines) if any(
+        sum(a != b for a, b in zip(line.split(), other.split())) <= 2 for other in lines[:k])}
+    assert 0 < len(expected) < 149
+    assert dropped_lines(spark, lines) == expected
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert line_templates.drop_recurring_lines(docs).exceptAll(docs).count() == 0
