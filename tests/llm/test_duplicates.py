@@ -111,6 +111,13 @@ def test_long_lines_recur_with_a_quarter_of_their_words_changed(spark):
     assert dropped_lines(spark, lines) == {1, 2}
 
 
+def test_more_documents_never_reduce_what_is_dropped(spark):
+    lines = [f"This page was written by {name} for the {topic} desk of our paper" for name, topic in
+             [("Anna", "sports"), ("Bob", "news"), ("Anna", "news"), ("Bob", "sports")]]
+    for n in range(1, 5):
+        assert dropped_lines(spark, lines[:n]) == set(range(1, n))
+
+
 def test_recurring_lines_equal_brute_force(spark):
     # Lines of one leaf that agree with some earlier ones, often not with the first.
     rng = random.Random(5)
