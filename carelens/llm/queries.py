@@ -123,9 +123,11 @@ def chance_in_mixture(docs: DataFrame) -> Column:
     """The probability of each document in the training mixture."""
     columns = {"source": F.col("source"), "lang": F.col("lang"),
                "topic": source_mixing.topic_of(F.col("text"), mixture.TOPICS)}
+    tokens = source_mixing.token_estimate(F.col("text"))
+    sources = source_mixing.limited_targets(
+        docs, columns["source"], tokens, mixture.SOURCE_LIMIT, mixture.SHARE)
     return source_mixing.draw_probability(
-        docs, columns, mixture.TARGETS, source_mixing.token_estimate(F.col("text")),
-        mixture.SHARE)
+        docs, columns, {"source": sources} | mixture.TARGETS, tokens, mixture.SHARE)
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

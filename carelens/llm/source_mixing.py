@@ -1,7 +1,8 @@
 """Sampling documents so that their tokens meet target shares.
 
 Targets give the share of tokens for values of several columns, such as source, language
-and topic; values without a target share what is left.  Iterative proportional fitting
+and topic; values without a target share what is left, so targets that add up to 1 leave
+them out.  Iterative proportional fitting
 scales the tokens of every combination of values until all targets hold together, never
 above what is there.  A document is then drawn with the probability of its combination,
 by a hash of the row, so a rerun draws the same documents.
@@ -19,6 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.joins import stored
+
 OTHER = "*"
 Targets = dict[str, dict[str, float]]
 
@@ -60,6 +63,28 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], share: float,
     return wanted
 
 
+def limited_targets(docs: DataFrame, column: Column, tokens: Column, limit: float,
+                    share: float) -> dict[str, float]:
+    """Targets for the values of ``column`` that hold more than ``limit`` of all tokens.
+
+    Each is taken down to ``limit``, or less far where the other values hold too little to
+    fill a sample of ``share`` of all tokens.  Nulls get no target.
+    """
+    held = stored(docs.groupBy(column.alias("value")).agg(F.sum(tokens).alias("tokens")),
+                  "held-tokens")
+    total = held.agg(F.sum("tokens")).first()[0] or 0
+    over = held.where(F.col("value").isNotNull() & (F.col("tokens") > limit * total))
+    parts = sorted((row["tokens"] / total, row["value"])
+                   for row in over.collect())  # fewer than 1 / limit rows
+    others = 1 - sum(part for part, _ in parts)
+    left = max(limit * len(parts), 1 - others / share)
+    targets = {}
+    for k, (part, value) in enumerate(parts):
+        targets[value] = min(part / share, left / (len(parts) - k))
+        left -= targets[value]
+    return targets
+
+
 def draw_probability(docs: DataFrame, columns: dict[str, Column], targets: Targets,
                      tokens: Column, share: float) -> Column:
     """The probability with which each row of ``docs`` is to be drawn.

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm import language_id, license_scan, quality_classifier, quality_rules, source_mixing
+from carelens.llm import (language_id, license_scan, quality_classifier, quality_rules, queries,
+                          source_mixing)
 from tests.llm.odd_rows import TEXTS, no_documents, odd_documents
 
 
@@ -122,3 +123,23 @@ def test_drawn_tokens_follow_the_targets(spark):
     none = source_mixing.draw_probability(nothing, {"lang": F.col("lang")}, {"lang": {"en": 1.0}},
                                           F.lit(1), 0.5)
     assert nothing.where(source_mixing.is_drawn(nothing, none)).count() == 0
+
+
+def test_mixture_holds_every_language_and_limits_any_hot_source(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id doc_id", "if(id % 3 = 0, 'blog', concat('site', id % 37)) source",
+        "get(array('en', 'en', 'en', 'de', 'fr', 'es', 'it', null), cast(hash(id) & 7 as int)) lang",
+        "'some words of plain text' text")
+    drawn = docs.where(source_mixing.is_drawn(docs, queries.chance_in_mixture(docs)))
+    n = drawn.count()
+    assert n == pytest.approx(10_000, rel=0.15)
+    assert drawn.where("source = 'blog'").count() == pytest.approx(n * 0.1, rel=0.15)
+    assert drawn.where("lang = 'it'").count() > 50 and drawn.where("lang is null").count() > 50
+
+
+def test_limited_sources_still_fill_the_sample(spark):
+    docs = spark.range(1000).selectExpr("case when id < 600 then 'a' when id < 960 then 'b' "
+                                        "when id < 980 then 'c' end source")
+    found = source_mixing.limited_targets(docs, F.col("source"), F.lit(1), 0.1, 0.5)
+    assert found == pytest.approx({"a": 0.46, "b": 0.46})
+    assert source_mixing.limited_targets(docs.where("false"), F.col("source"), F.lit(1), 0.1, 0.5) == {}
