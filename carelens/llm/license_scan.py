@@ -3,7 +3,8 @@
 A template is a notice in markup: plain words must occur as they stand, ``[words]`` may be
 left out and ``{n-m}`` stands for n to m words of any kind, such as a holder's name.  Each
 template compiles into an automaton over words; a notice is found where a run of words
-takes the automaton to its end, so its mandatory wording matches exactly.
+takes the automaton to its end, so its mandatory wording matches exactly.  A notice is
+either the whole wording of a license or a short one that names it.
 
 Words are runs of digits, letters a-z and characters beyond ASCII, after A-Z are
 lower-cased.  Null and empty texts have no words and no notices.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.blocks import text_blocks
+from carelens.llm.license_wording import NAMED, WHOLE
 
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 MARKUP = re.compile(r"\[|\]|\{\d+-\d+\}|[^\s\[\]{}]+")
@@ -29,11 +31,13 @@ END = -1
 
 @dataclass(frozen=True)
 class Template:
-    """A labelled notice.  Phrases are short notices whose every place is counted."""
+    """A labelled notice.  Phrases are short notices whose every place is counted; a whole
+    one holds all that its license must say."""
 
     label: str
     markup: str
     phrase: bool = False
+    whole: bool = False
 
 
 # Labels and notices of common public licenses.
@@ -41,17 +45,8 @@ TEMPLATES = (
     Template("mit", "under the mit license", phrase=True),
     Template("apache-2", "apache license version 2", phrase=True),
     Template("cc-by-nc", "cc by nc", phrase=True),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
-    Template("apache-2", "apache license [version] 2 0"),
-    Template("cc-by-nc", "creative commons attribution noncommercial [{1-2}] [international] license"),
-    Template("cc-by", "creative commons attribution [{1-2}] [international] license"),
-    Template("gpl-2", "gnu general public license [as published by the free software foundation] "
-                      "[either] version 2"),
-    Template("gpl-3", "gnu general public license [as published by the free software foundation] "
-                      "[either] version 3"),
-    Template("bsd", "redistribution and use in source and binary forms with or without "
-                    "modification are permitted"),
-    Template("all-rights-reserved", "copyright [c] {1-8} all rights reserved"),
+    *(Template(label, markup, whole=True) for label, markup in WHOLE),
+    *(Template(label, markup) for label, markup in NAMED),
 )
 
 
@@ -142,7 +137,7 @@ def _scanner(templates: tuple[Template, ...]) -> Scanner:
 
 
 NOTICE_SCHEMA = ("n_words bigint, notices array<struct<label: string, phrase: boolean, "
-                 "first_word: bigint, n_words: bigint, coverage: double>>")
+                 "whole: boolean, first_word: bigint, n_words: bigint, coverage: double>>")
 
 
 def find_notices(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
@@ -153,14 +148,14 @@ def find_notices(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _scanner(templates)
         notice = pa.list_(pa.struct([
-            ("label", pa.string()), ("phrase", pa.bool_()), ("first_word", pa.int64()),
-            ("n_words", pa.int64()), ("coverage", pa.float64())]))
+            ("label", pa.string()), ("phrase", pa.bool_()), ("whole", pa.bool_()),
+            ("first_word", pa.int64()), ("n_words", pa.int64()), ("coverage", pa.float64())]))
         for part, texts in text_blocks(batches):
             scanned = [scanner.scan(text) for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([n for n, _ in scanned], pa.int64()),
-                 pa.array([[{"label": t.label, "phrase": t.phrase, "first_word": at,
-                             "n_words": n, "coverage": share} for t, at, n, share in found]
+                 pa.array([[{"label": t.label, "phrase": t.phrase, "whole": t.whole,
+                             "first_word": at, "n_words": n, "coverage": share} for t, at, n, share in found]
                            for _, found in scanned], notice)], ["id", "n_words", "notices"])
 
     id_type = rows.schema["id"].dataType.simpleString()

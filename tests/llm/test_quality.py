@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm import (language_id, license_scan, quality_classifier, quality_rules, queries,
-                          source_mixing)
+from carelens.llm import (language_id, license_scan, license_wording, quality_classifier,
+                          quality_rules, queries, source_mixing)
 from tests.llm.odd_rows import TEXTS, no_documents, odd_documents
 
 
@@ -92,6 +92,36 @@ def test_license_notices(spark):
     assert license_scan.find_notices(odd_documents(spark)).count() == len(TEXTS) + 2
 
 
+def found_labels(text):
+    found = license_scan.Scanner(license_scan.TEMPLATES).scan(text)[1]
+    return {(t.label, t.whole) for t, *_ in found}
+
+
+def test_a_license_is_found_by_its_whole_wording_only():
+    for label, markup in license_wording.WHOLE:
+        text = re.sub(r"\{\d+-\d+\}", "Jane Doe", markup.replace("[", "").replace("]", ""))
+        assert (label, True) in found_labels(text)
+        words = text.split()
+        words[-3] = "altered"
+        assert (label, True) not in found_labels(" ".join(words))
+    assert not found_labels("Permission is hereby granted, free of charge, to any person "
+                            "obtaining a copy, to read it on Sundays")
+
+
+def test_names_of_license_variants():
+    for text, label in {
+            "Creative Commons Attribution 4.0 International License": "cc-by",
+            "Creative Commons Attribution-NonCommercial License": "cc-by-nc",
+            "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License":
+                "cc-by-nc-sa",
+            "Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+            "Attribution-NonCommercial-NoDerivs 3.0 Unported License": "cc-by-nc-nd",
+            "GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+            "GNU Affero General Public License version 3": "agpl-3",
+            "Mozilla Public License, v. 2.0": "mpl-2"}.items():
+        assert {found for found, _ in found_labels(text)} == {label}, text
+
+
 def test_optional_and_replaceable_words():
     automaton = license_scan.Automaton(license_scan.Template("x", "by [the] {1-2} inc"))
     match = lambda text: automaton.match([w.encode() for w in text.split()], 0)
