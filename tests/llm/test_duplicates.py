@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from carelens.llm import exact_dedup, jaccard_join, line_templates
 from carelens.llm.components import connected_components
 from tests.llm.odd_rows import TEXTS, no_documents, odd_documents
@@ -133,3 +134,14 @@ def test_lines_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert line_templates.drop_recurring_lines(docs).exceptAll(docs).count() == 0
     assert line_templates.drop_recurring_lines(no_documents(spark)).collect() == []
+
+
+def test_one_row_of_similar_ones_is_kept_whatever_their_ids(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(5, one), (5, one), (None, one + " end"), (3, two), (4, two + " end"), (4, three),
+            (None, "x y z"), (None, "x y z"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(5, one), (3, two), (4, three), (None, "x y z"), (9, None)], key=str)
