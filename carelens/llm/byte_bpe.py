@@ -17,6 +17,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,11 @@ PRE_TOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+""
               r"""|\s+(?!\S)|\s+""")
 # White space, a space, then white space or the end of the text.
 WIDE_SPACE = re.compile(r"\s (?!\S)")
+# No pre-token spans the place before white space that follows other text.
+SPACED_WORD = regex.compile(r"\s*\S+|\s+")
 PIECE_CHARS = 100_000
-MAX_REMEMBERED = 500_000
+# Words are forgotten, long ones included, once together they pass this many characters.
+REMEMBERED_CHARS = 4_000_000
 WORD = 64
 
 
@@ -189,7 +193,7 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if len(self.known) > MAX_REMEMBERED:
+        if self.known.chars > REMEMBERED_CHARS:
             self.known = _Numbered()
             self.known_ids, self.known_sizes = self.known_ids[:0], self.known_sizes[:0]
         found = [np.concatenate([np.fromiter(map(self.known.__getitem__, words), np.int32)
@@ -224,18 +228,20 @@ class _Numbered(dict):
     def __init__(self):
         super().__init__()
         self.new: list[str] = []
+        self.chars = 0
 
     def __missing__(self, text: str) -> int:
         self[text] = number = len(self)
         self.new.append(text)
+        self.chars += len(text)
         return number
 
 
 def _words(text: str) -> Iterator[list[str]]:
     """``text`` cut before spaces where no pre-token can span, some words at a time.
 
-    A cut before a space is safe unless white space stands on both of its sides; text
-    around such a place stays whole.
+    A cut before a space is safe unless white space stands on both of its sides.  Where that
+    occurs, such as in indented code, cuts are made before whole runs of white space.
     """
     start = 0
     while start < len(text):
@@ -245,7 +251,7 @@ def _words(text: str) -> Iterator[list[str]]:
         piece = text[start:end] if end > 0 else text[start:]
         start += len(piece)
         if WIDE_SPACE.search(piece):
-            yield [piece]
+            yield SPACED_WORD.findall(piece)
         else:
             first, *others = piece.split(" ")
             yield [first, *map(" ".__add__, others)]
@@ -265,26 +271,54 @@ def load_bpe(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
+def _as_lists(found: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(id, ids) for every row of ``docs``: the token ids of its text; other columns are
-    not read.  ``ranks_path`` must name the same file on every executor."""
+    not read.  ``ranks_path`` must name the same file on every executor.  Repeated rows are
+    encoded each, an empty table gives no rows."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks_path)
         for part, texts in text_blocks(batches):
-            found = bpe.encode(texts)
-            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(
-                offsets, np.concatenate(found) if found else np.zeros(0, np.int32))
-            yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), _as_lists(bpe.encode(texts))], ["id", "ids"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed(
         "id", id_col)
 
 
+def round_trip_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """(id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``.
+
+    The digests are those of the decimal token ids, joined by commas, and of the bytes that
+    the ids decode to.  Ids and decoded texts stay in the worker that makes them.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load_bpe(ranks_path)
+        for part, texts in text_blocks(batches):
+            found = bpe.encode(texts)
+            decimal = (",".join(map(str, ids.tolist())) for ids in found)
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column("id"), "n_tokens": np.array([len(ids) for ids in found], np.int64),
+                "ids_sha256": [sha256(text.encode()).hexdigest() for text in decimal],
+                "decoded_sha256": [sha256(bpe.decode(ids)[0]).hexdigest() for ids in found]})
+
+    return rows.mapInArrow(
+        digest, f"id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    ).withColumnRenamed("id", id_col)
+
+
 def decode_ids(encoded: DataFrame, ranks_path: str, ids_col: str = "ids",
                into: str = "decoded") -> DataFrame:
     """``encoded`` with a binary column ``into``: the bytes its token ids stand for."""

@@ -11,13 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import (byte_bpe, exact_dedup, jaccard_join, language_id, license_scan,
-                          line_templates, mixture, piece_counts, quality_classifier,
-                          quality_rules, source_mixing)
+from carelens.llm import (byte_bpe, exact_dedup, hard_negatives, jaccard_join, language_id,
+                          license_scan, line_templates, max_score, mixture, phrase_mining,
+                          piece_counts, quality_classifier, quality_rules, source_mixing)
+from carelens.llm.vector_shards import is_finite, whole_weights
 from carelens.session import new_run_dir
 from carelens.sources.tables import read_table
 
 DOCUMENTS = "documents"
+EMBEDDINGS = "embeddings"
 TOKEN_LIMIT = 4096
 
 
@@ -80,13 +82,8 @@ def scan_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, DOCUMENTS), ranks)
-    decoded = byte_bpe.decode_ids(encoded, ranks)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.round_trip_digests(read_table(spark, tables_dir, DOCUMENTS),
+                                       tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,3 +136,30 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         source_mixing.topic_of(F.col("text"), mixture.TOPICS).alias("topic"),
         source_mixing.token_estimate(F.col("text")).alias("n_tokens"),
         chance.alias("probability"), source_mixing.is_drawn(docs, chance).alias("drawn"))
+
+
+def mine_document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrase_mining.mine_phrases(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def search_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the greatest inner product."""
+    vectors = (read_table(spark, tables_dir, EMBEDDINGS).where(is_finite("embedding"))
+               .select(F.col("vec_id").alias("id"),
+                       whole_weights("embedding", 64).alias("weights")))
+    found = max_score.search_top_k(vectors, vectors.where(F.col("id") % 20 == 0), 20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def mine_training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for the positives of every hundredth vector.
+
+    Every seventh vector moves to the next label, as labels would otherwise tell nothing that
+    the vectors do not.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = (read_table(spark, tables_dir, EMBEDDINGS).where(is_finite("embedding"))
+               .select(F.col("vec_id").alias("id"), label.cast("long").alias("label"),
+                       whole_weights("embedding", 256).alias("weights")))
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where(F.col("id") % 100 == 0))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 
 import sentencepiece
 import tiktoken
@@ -60,3 +61,25 @@ def test_counts_of_odd_rows(spark):
     assert len(rows) == len(TEXTS) + 2
     assert all(want.get(r["doc_id"], (0, 0)) == (r["n_bytes"], r["n_tokens"]) for r in rows)
     assert piece_counts.count_tokens(no_documents(spark), PIECES).collect() == []
+
+
+def test_indented_text_is_cut_into_words():
+    ranks = byte_bpe.read_ranks(RANKS)
+    bpe = byte_bpe.ByteBpe(ranks)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PRE_TOKENS, mergeable_ranks=ranks,
+                                special_tokens={})
+    code = "def f(x):\n    if x:\n\n\n        return 'a   b'  \x1c !\x1c! \t\t x\x85  y   \u3000 z\n  " * 99
+    assert bpe.encode([code])[0].tolist() == library.encode_ordinary(code)
+    assert bpe.known.chars < len(code) / 20
+
+
+def test_digests_are_those_of_ids_and_decoded_text(spark):
+    ranks = byte_bpe.read_ranks(RANKS)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PRE_TOKENS, mergeable_ranks=ranks,
+                                special_tokens={})
+    for row in byte_bpe.round_trip_digests(odd_documents(spark), RANKS).collect():
+        text = "" if row["doc_id"] is None else TEXTS[row["doc_id"]] or ""
+        ids = library.encode_ordinary(text)
+        assert row["n_tokens"] == len(ids)
+        assert row["ids_sha256"] == sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row["decoded_sha256"] == sha256(text.encode()).hexdigest()
