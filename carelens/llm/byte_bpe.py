@@ -100,6 +100,10 @@ class ByteBpe:
         for part in (self.pair_keys // self.size, self.pair_keys % self.size):
             self.leads_lower[part[part > self.pair_ranks]] = True
         self.split = regex.compile(pattern).findall
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all words met so far."""
         self.known = _Numbered()
         self.known_ids = np.zeros(0, np.int32)
         self.known_sizes = np.zeros(0, np.int64)
@@ -194,8 +198,7 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         if self.known.chars > REMEMBERED_CHARS:
-            self.known = _Numbered()
-            self.known_ids, self.known_sizes = self.known_ids[:0], self.known_sizes[:0]
+            self.forget()
         found = [np.concatenate([np.fromiter(map(self.known.__getitem__, words), np.int32)
                                  for words in _words(text)]) for text in texts]
         if self.known.new:
@@ -288,6 +291,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
         for part, texts in text_blocks(batches):
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), _as_lists(bpe.encode(texts))], ["id", "ids"])
+        bpe.forget()  # the worker process may wait long for its next task
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed(
@@ -313,6 +317,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                 "id": part.column("id"), "n_tokens": np.array([len(ids) for ids in found], np.int64),
                 "ids_sha256": [sha256(text.encode()).hexdigest() for text in decimal],
                 "decoded_sha256": [sha256(bpe.decode(ids)[0]).hexdigest() for ids in found]})
+        bpe.forget()
 
     return rows.mapInArrow(
         digest, f"id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"

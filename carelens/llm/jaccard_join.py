@@ -304,3 +304,26 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     return sets.join(named, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"))
+
+
+def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80,
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row, that with the smallest id, of each group of similar texts.
+
+    Rows are told apart by number, as ids may be null or repeated: a null id comes last, and
+    of equal ids one row stays.  Texts without a word all stay.
+    """
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"),
+                                  F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")),
+                      "numbered-documents")
+    texts = numbered.select("row", F.col("doc")[text_col].alias("text"))
+    groups = stored(similar_groups(texts, words, percent, id_col="row")
+                    .select("row", "component_id"), "similar-rows")
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1")
+    members = groups.join(shared, "component_id").join(
+        numbered.select("row", F.col("doc")[id_col].alias("id")), "row")
+    stays = members.groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias("stays"))
+    copies = stored(members.join(stays, "component_id").where("row <> stays").select("row"),
+                    "near-copies")
+    return numbered.join(broadcast_if_small(copies), "row", "left_anti").select("doc.*")

@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.joins import stored
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -203,3 +205,15 @@ def fit_rules(docs: DataFrame, counts: Column) -> RuleModel:
 def judge(counts: Column, model: RuleModel) -> Column:
     """True for documents that pass the base rules and are more likely good than not."""
     return _let(counts, lambda c: ~fails_base(c) & (model.posterior(rule_votes(c)) >= 0.5))
+
+
+def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that the rules reject.
+
+    The counts of every text are stored with its row, so that fitting and judging the rules
+    do not each go over the texts.
+    """
+    counted = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                                 text_counts(F.col(text_col)).alias("counts")), "quality-counts")
+    counts = F.col("counts")
+    return counted.where(judge(counts, fit_rules(counted, counts))).select("doc.*")
