@@ -1,8 +1,8 @@
-"""Joins of whole documents with short tables, without moving the documents."""
+"""Stored intermediate tables, and joins of whole documents with short ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.session import new_run_dir
@@ -18,6 +18,34 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Stored tables that only one computation needs; their files go when it ends.
+
+    A table must not be read after that, so results are stored or collected before.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for name in list(self.paths):
+            self.drop(name)
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        self.paths[name] = new_run_dir(self.spark, name)
+        rows.write.parquet(self.paths[name])
+        return self.spark.read.parquet(self.paths[name])
+
+    def drop(self, name: str) -> None:
+        """Replace a table by one without columns or rows worth keeping."""
+        nothing = self.spark.range(0).coalesce(1)
+        nothing.write.mode("overwrite").parquet(self.paths.pop(name))
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``rows`` (a stored table) marked for broadcast when it has at most ``max_rows``.
 

@@ -26,7 +26,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from carelens.llm.blocks import text_blocks
-from carelens.llm.joins import broadcast_if_small, stored
+from carelens.llm.joins import Scratch, broadcast_if_small, stored
 
 MIN_WORDS = 4
 LEADING = 3
@@ -98,18 +98,18 @@ def _of_one_template(pairs: DataFrame, lines: DataFrame) -> DataFrame:
             .where(F.size(differ) * 4 <= F.size("words")).select("line").distinct())
 
 
-def _lines_seen_before(lines: DataFrame) -> DataFrame:
+def _lines_seen_before(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``line`` with another of its template in a text of a smaller id."""
-    segments = stored(_segments(lines), "line-segments")
+    segments = scratch.store(_segments(lines), "line-segments")
     heads = (segments.groupBy("segment")
              .agg(F.min(F.struct("first", "line")).alias("head"), F.count("*").alias("n"))
              .where("n > 1").select("segment", "head"))
     # Nearly all lines of a frequent template agree with the first one of a segment, so
     # few are left to be compared with every earlier line.
-    held = stored(segments.join(heads, "segment").where("head.first < first")
-                  .select("segment", "line", "first", F.col("head.line").alias("other")),
-                  "later-lines")
-    seen = stored(_of_one_template(held.select("line", "other"), lines), "seen-lines")
+    held = scratch.store(segments.join(heads, "segment").where("head.first < first")
+                         .select("segment", "line", "first", F.col("head.line").alias("other")),
+                         "later-lines")
+    seen = scratch.store(_of_one_template(held.select("line", "other"), lines), "seen-lines")
     left = held.join(seen, "line", "left_anti").select("segment", "line", "first", "other")
     earlier = segments.toDF("earlier", "earlier_first", "segment")
     pairs = (left.join(earlier, "segment")
@@ -121,26 +121,29 @@ def _lines_seen_before(lines: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_words: int = MIN_WORDS) -> DataFrame:
     """(text_key, places): for each distinct text that loses lines, their numbers from 0."""
-    parsed = stored(_parsed_lines(docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        _text_key(F.col(text_col)).alias("text_key")), min_words), "parsed-lines")
-    # Most lines are alone in their leaf; the rest of the work is on the others.
-    leaves = stored(parsed.groupBy("leaf")
-                    .agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-                    .where("low < high").select("leaf"), "shared-leaves")
-    parsed = stored(parsed.join(broadcast_if_small(leaves), "leaf", "left_semi"), "shared-lines")
-    # One row per distinct line, however many documents hold it.
-    lines = stored(parsed.groupBy("leaf", "line").agg(
-        F.first("rest").alias("rest"), F.min(F.struct("id", "text_key")).alias("first"))
-        .select("leaf", "line", "first",
-                F.transform(F.split("rest", " "), lambda word: F.hash(word)).alias("words")),
-        "distinct-lines")
-    seen = _lines_seen_before(lines).withColumn("seen", F.lit(True))
-    stays = lines.join(seen, "line", "left").select(
-        "line", F.when(F.col("seen").isNull(), F.col("first.text_key")).alias("stays"))
-    return (parsed.select("text_key", "at", "line").join(stays, "line")
-            .where("stays is null or text_key <> stays").groupBy("text_key")
-            .agg(F.collect_set("at").alias("places")))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       _text_key(F.col(text_col)).alias("text_key"))
+    with Scratch(docs.sparkSession) as scratch:
+        parsed = scratch.store(_parsed_lines(rows, min_words), "parsed-lines")
+        # Most lines are alone in their leaf; the rest of the work is on the others.
+        leaves = scratch.store(parsed.groupBy("leaf")
+                               .agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+                               .where("low < high").select("leaf"), "shared-leaves")
+        parsed = scratch.store(parsed.join(broadcast_if_small(leaves), "leaf", "left_semi"),
+                               "shared-lines")
+        scratch.drop("parsed-lines")
+        # One row per distinct line, however many documents hold it.
+        lines = scratch.store(parsed.groupBy("leaf", "line").agg(
+            F.first("rest").alias("rest"), F.min(F.struct("id", "text_key")).alias("first"))
+            .select("leaf", "line", "first",
+                    F.transform(F.split("rest", " "), lambda word: F.hash(word)).alias("words")),
+            "distinct-lines")
+        seen = _lines_seen_before(lines, scratch).withColumn("seen", F.lit(True))
+        stays = lines.join(seen, "line", "left").select(
+            "line", F.when(F.col("seen").isNull(), F.col("first.text_key")).alias("stays"))
+        return stored(parsed.select("text_key", "at", "line").join(stays, "line")
+                      .where("stays is null or text_key <> stays").groupBy("text_key")
+                      .agg(F.collect_set("at").alias("places")), "recurring-lines")
 
 
 @pandas_udf(StringType())
