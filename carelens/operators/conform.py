@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,19 +44,22 @@ APP_EVENTS_SCHEMA = T.StructType([
 ])
 
 
-def type_visits(cleaned: DataFrame) -> DataFrame:
-    """Typed visits from cleaned visit text (processing time already cut to its date).
+def type_visits(cleaned: DataFrame, whole_processing_time: bool = False) -> DataFrame:
+    """Typed visits from cleaned visit text.
 
-    Visit times parse strictly and fail the job when they do not parse; amounts parse
+    The processing time is that of its date, or with ``whole_processing_time`` the exact time
+    of a text that was not cut.  Visit times parse strictly and fail the job when they do not parse; amounts parse
     leniently to null.  Ids, status, code, channel and payload stay exact text.
     """
+    processed = (strict_timestamp(F.col("fecha_proceso"), "fecha_proceso")
+                 if whole_processing_time
+                 else F.to_timestamp(F.substring(F.col("fecha_proceso"), 1, 10), "yyyy-MM-dd"))
     return cleaned.select(
         F.col("id_atencion"),
         F.col("id_cliente"),
         F.col("documento_cliente"),
         strict_timestamp(F.col("fecha_atencion"), "fecha_atencion").alias("fecha_atencion"),
-        F.to_timestamp(F.substring(F.col("fecha_proceso"), 1, 10), "yyyy-MM-dd")
-        .alias("fecha_proceso"),
+        processed.alias("fecha_proceso"),
         parse_number(F.col("valor_facturado")).alias("valor_facturado"),
         F.col("estado"),
         F.col("codigo_cups"),
@@ -136,10 +139,14 @@ def flatten_struct_columns(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(walk(df.schema, []))
 
 
-def normalize_payload(col_name: str, df: DataFrame):
-    """A JSON payload column as text: objects and lists as JSON text, null as ``{}``."""
-    dtype = df.schema[col_name].dataType
-    col = F.col(col_name)
+def payload_text(df: DataFrame, name: str) -> Column:
+    """A payload column of any type as JSON text that the visits table can hold.
+
+    Objects and lists become JSON text with every member, level and number kept; null
+    becomes ``{}``; text stays exactly as it is, valid JSON or not.  A variant column may
+    mix nested values with text.
+    """
+    dtype = df.schema[name].dataType
     if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
-        return F.coalesce(F.to_json(col), F.lit("{}"))
-    return F.coalesce(col.cast("string"), F.lit("{}"))
+        return F.coalesce(F.to_json(F.col(name)), F.lit("{}"))
+    return F.coalesce(F.col(name).cast("string"), F.lit("{}"))

@@ -29,6 +29,8 @@ def _number(col: str) -> str:
 
 _STRIP = r"'\A[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+|[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+\z'"
 
+COMPLETED_VISIT = f"regexp_replace(estado, {_STRIP}, '', 'g') = 'COMPLETADO'"
+
 _VISIT_COLS = ["id_atencion", "id_cliente", "documento_cliente", "fecha_atencion",
                "fecha_proceso", "valor_facturado", "estado", "codigo_cups", "canal_ingreso",
                "json_detalle"]
@@ -331,3 +333,95 @@ SELECT k.query_id, k.rank, k.neighbor_id, k.distance, e.label AS neighbor_label
 FROM ({KNN_EXACT_SQL}) k JOIN embeddings e ON e.vec_id = k.neighbor_id
 WHERE k.distance <= 1.8
 """
+
+# Latest state of each visit; within one processing time the greatest row wins.
+LATEST_VISITS_SQL = f"""
+SELECT DISTINCT ON (id_atencion) * FROM (
+  SELECT id_atencion, id_cliente, documento_cliente,
+         strptime(fecha_atencion, '%Y-%m-%d %H:%M:%S') AS fecha_atencion,
+         strptime(fecha_proceso, '%Y-%m-%d %H:%M:%S') AS fecha_proceso,
+         {_number('valor_facturado')} AS valor_facturado,
+         estado, codigo_cups, canal_ingreso, json_detalle
+  FROM ({CLEAN_VISITS_TEXT}))
+ORDER BY id_atencion, fecha_proceso DESC, id_cliente DESC, documento_cliente DESC,
+         fecha_atencion DESC, valor_facturado DESC NULLS LAST, estado DESC, codigo_cups DESC,
+         canal_ingreso DESC, json_detalle DESC
+"""
+
+_PLAIN_ID = r"regexp_replace(regexp_replace({0}, '\.0\z', ''), '\A0+', '')"
+_DIGITS = "regexp_replace({0}, '[^0-9]', '', 'g')"
+
+
+def _matches(form: str, column: str) -> str:
+    return (f"SELECT {form.format(column)} AS form, min(id_cliente) AS id, "
+            f"count(DISTINCT id_cliente) AS n FROM ({LOADED_CUSTOMERS_SQL}) GROUP BY 1")
+
+
+REPAIRED_IDS_SQL = f"""
+SELECT v.id_atencion, v.id_cliente,
+       CASE WHEN a.id IS NOT NULL THEN a.id
+            WHEN b.id IS NOT NULL THEN CASE WHEN b.n = 1 THEN b.id END
+            WHEN c.n = 1 THEN c.id END AS id_maestro,
+       CASE WHEN a.id IS NOT NULL THEN 'id' WHEN b.id IS NOT NULL THEN 'id_normalizado'
+            WHEN c.id IS NOT NULL THEN 'documento' END AS regla
+FROM ({LOADED_VISITS_SQL}) v
+LEFT JOIN ({_matches('{0}', 'id_cliente')}) a ON a.form = v.id_cliente
+LEFT JOIN ({_matches(_PLAIN_ID, 'id_cliente')}) b
+  ON b.form = {_PLAIN_ID.format('v.id_cliente')} AND b.form <> ''
+LEFT JOIN ({_matches(_DIGITS, 'documento')}) c
+  ON c.form = {_DIGITS.format('v.documento_cliente')} AND c.form <> ''
+"""
+
+_REAL_TIME = (r"(regexp_matches({0}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')"
+              " AND TRY_CAST({0} AS TIMESTAMP) IS NOT NULL)")
+
+
+def _losses(table: str, columns: list[str], typed: dict[str, str]) -> str:
+    missing = " + ".join(f"CAST(NOT {_present(c)} AS INT)" for c in columns)
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS filas, "
+        f"count(*) FILTER (NOT {_present(c)}) AS faltantes, "
+        f"count(*) FILTER (NOT {_present(c)} AND {missing} = 1) AS unica_causa, "
+        f"count(*) FILTER ({missing} = 0 AND NOT coalesce({typed.get(c, 'true')}, false)) "
+        f"AS ilegibles FROM {table}" for c in columns)
+
+
+INGESTION_LOSS_SQL = _losses("visits", _VISIT_COLS, {
+    "fecha_atencion": _REAL_TIME.format("fecha_atencion"),
+    "fecha_proceso": _REAL_TIME.format("fecha_proceso"),
+    "valor_facturado": f"({_number('valor_facturado')}) IS NOT NULL",
+}) + " UNION ALL " + _losses("customers", _CUSTOMER_COLS, {
+    "fecha_registro": _REAL_TIME.format("fecha_registro"),
+    "score_crediticio": f"({_number('score_crediticio')}) = floor({_number('score_crediticio')})",
+})
+
+ACTIVITY_PROFILE_SQL = f"""
+SELECT c.id_cliente, c.segmento, c.ciudad, coalesce(v.n, 0) AS atenciones, v.total_facturado,
+       v.ultima_atencion, coalesce(e.n, 0) AS eventos_app, e.ultimo_evento
+FROM (SELECT DISTINCT ON (id_cliente) id_cliente, segmento, ciudad FROM ({LOADED_CUSTOMERS_SQL})
+      ORDER BY id_cliente, fecha_registro DESC, segmento DESC, ciudad DESC) c
+LEFT JOIN (SELECT id_cliente, count(*) AS n, max(fecha_atencion) AS ultima_atencion,
+                  sum(valor_facturado) FILTER ({COMPLETED_VISIT}) AS total_facturado
+           FROM ({LATEST_VISITS_SQL}) GROUP BY id_cliente) v ON v.id_cliente = c.id_cliente
+LEFT JOIN (SELECT id_cliente, count(DISTINCT event_id) AS n, max(fecha_evento) AS ultimo_evento
+           FROM ({LOADED_APP_EVENTS_SQL}) GROUP BY id_cliente) e ON e.id_cliente = c.id_cliente
+"""
+
+APP_SESSIONS_SQL = f"""
+WITH single AS (
+  SELECT DISTINCT id_cliente, event_id, event_name, fecha_evento FROM ({LOADED_APP_EVENTS_SQL})
+  WHERE id_cliente <> '' AND fecha_evento IS NOT NULL),
+paused AS (
+  SELECT *, coalesce(fecha_evento - lag(fecha_evento) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM single WINDOW w AS (PARTITION BY id_cliente ORDER BY fecha_evento, event_id)),
+numbered AS (
+  SELECT *, sum(CAST(starts AS INT)) OVER (
+    PARTITION BY id_cliente ORDER BY fecha_evento, event_id) AS session FROM paused),
+ended AS (
+  SELECT *, row_number() OVER (PARTITION BY id_cliente, session
+                               ORDER BY fecha_evento DESC, event_name DESC NULLS LAST) AS back
+  FROM numbered)
+SELECT id_cliente, min(fecha_evento) AS inicio, max(fecha_evento) AS fin, count(*) AS eventos,
+       max(event_name) FILTER (back = 1) AS ultimo_evento
+FROM ended GROUP BY id_cliente, session
+"""

@@ -17,7 +17,7 @@ from carelens.plans.layout import Store, run_store
 from carelens.sources.raw import read_json_records
 from carelens.sources.staging import read_raw_csv, read_staging_csv, write_staging_csv
 from carelens.sources.tables import (
-    APP_EVENTS, CUSTOMERS, VISITS, read_table, without_day, write_clustered,
+    APP_EVENTS, CUSTOMERS, VISITS, WHOLE_LOAD, read_table, without_day, write_clustered,
     write_day_partitioned,
 )
 from carelens.session import use_utc
@@ -85,7 +85,7 @@ def load_app_events_table(spark: SparkSession, raw_events: DataFrame, store: Sto
     """Replace the app events table: partitioned by event day, clustered by name, customer."""
     use_utc(spark)
     write_day_partitioned(map_app_events(raw_events), store.app_events, "fecha_evento",
-                          ["event_name", "id_cliente"], ["event_id"])
+                          ["event_name", "id_cliente"], ["event_id"], batch=WHOLE_LOAD)
     return without_day(spark.read.parquet(store.app_events))
 
 

@@ -31,6 +31,15 @@ class Store:
     def app_events(self) -> str:
         return self.path("tables", "app_events")
 
+    # Tables that each export updates.
+    @property
+    def current_visits(self) -> str:
+        return self.path("tables", "current_visits")
+
+    @property
+    def daily_revenue(self) -> str:
+        return self.path("tables", "daily_revenue")
+
     # Cleaned staging files.
     @property
     def visits_staging(self) -> str:

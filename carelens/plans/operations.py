@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.operators import governance, latency
+from carelens.operators.cleaning import clean_visits
 from carelens.plans.ingest import (
-    load_app_events_table, load_visits_table, stage_visits, typed_customers,
+    load_app_events_table, load_visits_table, typed_customers,
 )
 from carelens.plans.layout import Store, run_store
 from carelens.sources.tables import (
-    API_REQUESTS, APP_EVENTS, read_table, without_day, write_day_partitioned,
+    API_REQUESTS, APP_EVENTS, BATCH_COLUMN, DAY_COLUMN, VISITS, clear_partitions, read_table,
+    without_day,
 )
 from carelens.session import mask_key, use_utc
 
@@ -47,28 +50,24 @@ def mask_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return governance.mask_customers(typed_customers(spark, tables_dir), mask_key(spark))
 
 
-def purge_expired(spark: SparkSession, table_path: str, as_of: _dt.date, time_col: str,
-                  cluster_cols: list[str], tie_cols: list[str],
+def purge_expired(spark: SparkSession, table_path: str, as_of: _dt.date,
                   months: int = governance.RETENTION_MONTHS) -> DataFrame:
-    """Rewrite a day-partitioned table without its day partitions older than the cutoff.
+    """Clear the day partitions of a table that are older than the cutoff.
 
-    Only partitions inside the retention window are read (the day filter prunes
-    the rest).  The kept rows are checkpointed to the shared checkpoint folder and
-    then replace the table, so expired partitions disappear with the overwrite.
-    Rows without a day stay.  The table keeps its schema when every row has expired.
+    Only the expired partitions are written to; all others keep their files.  Rows without
+    a day stay.
     """
-    kept = governance.within_retention(spark.read.parquet(table_path), as_of, months=months)
-    kept = kept.checkpoint(eager=True)
-    write_day_partitioned(without_day(kept), table_path, time_col, cluster_cols, tie_cols)
+    table = spark.read.parquet(table_path)
+    folders = [c for c in (DAY_COLUMN, BATCH_COLUMN) if c in table.columns]
+    expired = table.where(F.col(DAY_COLUMN) < governance.retention_cutoff(as_of, months))
+    clear_partitions(expired.select(*folders), table_path)
     return without_day(spark.read.parquet(table_path))
 
 
 def apply_retention(spark: SparkSession, store: Store, as_of: _dt.date) -> DataFrame:
     """Purge expired days from the store's visits and app events; returns the kept visits."""
-    purge_expired(spark, store.app_events, as_of, "fecha_evento",
-                  ["event_name", "id_cliente"], ["event_id"])
-    return purge_expired(spark, store.visits, as_of, "fecha_atencion",
-                         ["id_cliente", "estado"], ["id_atencion"])
+    purge_expired(spark, store.app_events, as_of)
+    return purge_expired(spark, store.visits, as_of)
 
 
 def read_visits_between(spark: SparkSession, store: Store, start: _dt.date | None,
@@ -82,7 +81,7 @@ def retention_purge(spark: SparkSession, tables_dir: str,
                     as_of: _dt.date = RETENTION_AS_OF) -> DataFrame:
     """Load visits and app events into a fresh store, then apply two-year retention."""
     store = run_store(spark, "retention_purge")
-    load_visits_table(spark, stage_visits(spark, tables_dir, store), store)
+    load_visits_table(spark, clean_visits(read_table(spark, tables_dir, VISITS)), store)
     load_app_events_table(spark, read_table(spark, tables_dir, APP_EVENTS), store)
     return apply_retention(spark, store, as_of)
 
@@ -91,6 +90,6 @@ def date_bounded_visits(spark: SparkSession, tables_dir: str,
                         start: _dt.date = BOUNDED_START, end: _dt.date = BOUNDED_END) -> DataFrame:
     """Load visits into a fresh store and read one date range from it."""
     store = run_store(spark, "date_bounded_visits")
-    load_visits_table(spark, stage_visits(spark, tables_dir, store), store)
+    load_visits_table(spark, clean_visits(read_table(spark, tables_dir, VISITS)), store)
     return read_visits_between(spark, store, start, end)
 

@@ -4,7 +4,8 @@ Sources are file streams over the input tables, read in arrival (file) order wit
 an optional cap on files per micro-batch.  Every sink is exactly once across a stop
 and restart from the checkpoint:
 
-* the event load uses the file sink, whose commit log lists only finished batches;
+* the event load writes each batch to partitions named by the batch, below those of the
+  day, in the same table that the batch load fills;
 * the KPI streams keep their aggregation state in the checkpoint and overwrite a
   result table with the complete, current KPI after each batch;
 * question answering writes each batch's answers, rejects and audit records in
@@ -17,6 +18,8 @@ row per endpoint, one row per customer and day), not the raw rows.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +31,7 @@ from carelens.operators.encoders import DEFAULT_ENCODER, Encoder
 from carelens.plans.layout import Store, run_store
 from carelens.plans.retrieval import answer_batch, build_kb_index
 from carelens.sources.tables import (
-    API_REQUESTS, APP_EVENTS, DAY_COLUMN, KB_FILES, QUESTIONS, VISITS, read_table,
+    API_REQUESTS, APP_EVENTS, KB_FILES, QUESTIONS, VISITS, append_day_batch, read_table,
     table_path, without_day,
 )
 from carelens.session import use_utc
@@ -61,12 +64,21 @@ def _overwrite_each_batch(path: str):
 
 def start_event_load(events: DataFrame, store: Store, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Append mapped events to the day-partitioned events table (file sink)."""
-    mapped = map_app_events(events).withColumn(DAY_COLUMN, F.to_date("fecha_evento"))
-    writer = (mapped.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy(DAY_COLUMN))
+    """Add mapped events to the events table that the batch load also writes.
+
+    Each micro-batch has partitions of its own, named for the stream's checkpoint and the
+    batch, so a batch repeated after a stop replaces itself.
+    """
+    stream = sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_day_batch(batch, store.app_events, "fecha_evento", ["event_name", "id_cliente"],
+                         f"{stream}-{batch_id:09d}")
+
+    writer = (map_app_events(events).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(store.app_events)
+    return writer.start()
 
 
 def start_platform_latency(events: DataFrame, result_path: str, checkpoint: str,
