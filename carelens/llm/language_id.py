@@ -7,12 +7,12 @@ similar centroid; it is rejected as unlike anything learned when it lies further
 that centroid than almost all of the centroid's own texts.
 
 Texts that are null or hold no letter are ``und``, as is every text of a model that has
-learned nothing.
+learned nothing.  Of equally similar centroids the first one counts, in alphabetical order of
+the languages.  Repeated rows are judged alike, and texts of any length are read whole.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.blocks import text_blocks
-from carelens.llm.ngrams import BUCKETS, ngram_counts, profiles, rows_with
+from carelens.llm.ngrams import BUCKETS, ngram_counts, one_text_per_id, profiles, rows_with
 
 UNDETERMINED = "und"
 SIZES = (1, 2, 3)
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII other than letters says little about the language and reads as a space.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -48,7 +47,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, cosine similarity, accepted)."""
-        if not self.languages or text is None or not LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         similar = self.centroids @ self.vector(ngram_counts(_letters(text), SIZES))
         best = int(np.argmax(similar))
@@ -72,25 +71,33 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", rows_per_language: int = 400,
-                  clusters: int = 4) -> LanguageModel:
+                  clusters: int = 4, max_languages: int = 500,
+                  max_rows: int = 40_000) -> LanguageModel:
     """Learn from the labelled rows of ``docs``.
 
-    The fit uses at most ``rows_per_language`` rows of each language, taken by a hash of
-    the id; rows without a text or a language are left out.
+    The fit uses at most ``rows_per_language`` rows of each of the ``max_languages`` most
+    frequent languages, and fewer of each where they would pass ``max_rows`` together.  Rows
+    are taken by a hash of the id, and one of those that share an id; rows without an id, a
+    text or a language are left out.
     """
     order = Window.partitionBy("lang").orderBy("hash", "id")
     labelled = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
                 .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
-                        F.xxhash64(id_col).alias("hash")))
-    # One row per language, of which the model holds several centroids each.  The share of
-    # hashes let through leaves few rows to rank, however common a language is.
-    share = labelled.groupBy("lang").agg((2.0 * rows_per_language / F.count("*")).alias("share"))
+                        F.xxhash64(id_col).alias("hash")).where("id is not null"))
+    sizes = (labelled.groupBy("lang").agg(F.approx_count_distinct("id").alias("n"))
+             .orderBy(F.desc("n"), "lang").limit(max_languages).collect())
+    rows_per_language = min(rows_per_language, max_rows // max(1, len(sizes)))
+    # The share of hashes let through leaves few rows to rank, however common a language is.
+    share = docs.sparkSession.createDataFrame(
+        [(row["lang"], 2.0 * rows_per_language / max(1, row["n"])) for row in sizes],
+        "lang string, share double")
     chosen = (labelled.join(F.broadcast(share), "lang")
               .where(F.pmod("hash", F.lit(1 << 30)) <= F.col("share") * (1 << 30))
+              .select("id", "lang", "hash").distinct()
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= rows_per_language).select("id", "lang"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    labels, counts = profiles(texts.join(F.broadcast(chosen), "id"), _letters, SIZES, "lang")
+    labels, counts = profiles(one_text_per_id(texts, chosen, "lang"), _letters, SIZES, "lang")
     idf = np.log((1 + len(labels)) / (1 + rows_with(counts))).astype(np.float32) + 1
     empty = LanguageModel([], idf, np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.float32))
     names, centroids, least = [], [], []

@@ -31,6 +31,16 @@ def ngram_counts(data: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
     return counts
 
 
+def one_text_per_id(texts: DataFrame, chosen: DataFrame, label_col: str) -> DataFrame:
+    """(id, label, text) for each id of a bounded sample ``chosen`` (id, label).
+
+    Ids may be repeated on both sides; one label and one text of each is used.
+    """
+    single = chosen.groupBy("id").agg(F.min(label_col).alias(label_col))
+    return (texts.join(F.broadcast(single), "id").groupBy("id")
+            .agg(F.min(label_col).alias(label_col), F.min("text").alias("text")))
+
+
 def profiles(docs: DataFrame, prepare, sizes: tuple[int, ...], label_col: str,
              text_col: str = "text") -> tuple[list, list[tuple[np.ndarray, np.ndarray]]]:
     """Labels of the rows of a bounded sample, and the buckets and counts of their n-grams.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.blocks import text_blocks
-from carelens.llm.ngrams import BUCKETS, ngram_counts, profiles, rows_with
+from carelens.llm.ngrams import BUCKETS, ngram_counts, one_text_per_id, profiles, rows_with
 
 SIZES = (1, 2, 3)
 EVIDENCE = 30.0
@@ -90,13 +90,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 max_rows: int = 3000) -> QualityModel:
     """Learn from documents with a label of 0 or 1.
 
-    The fit uses at most ``max_rows`` labelled rows, taken by a hash of the id.
+    The fit uses at most ``max_rows`` labelled rows, taken by a hash of the id, and one label
+    and text of each id.
     """
     chosen = (labels.where(F.col(label_col).isin(0, 1))
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found, counts = profiles(texts.join(F.broadcast(chosen), "id"), _bytes, SIZES, "label")
+    found, counts = profiles(one_text_per_id(texts, chosen, "label"), _bytes, SIZES, "label")
     good = np.array(found, int) == 1
     if not good.any() or good.all():
         share = good.mean() if len(good) else 0.5

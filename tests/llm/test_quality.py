@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm import (language_id, license_scan, license_wording, quality_classifier,
+from carelens.llm import (language_id, license_scan, license_wording, ngrams, quality_classifier,
                           quality_rules, queries, source_mixing)
 from tests.llm.odd_rows import TEXTS, no_documents, odd_documents
 
@@ -173,3 +173,15 @@ def test_limited_sources_still_fill_the_sample(spark):
     found = source_mixing.limited_targets(docs, F.col("source"), F.lit(1), 0.1, 0.5)
     assert found == pytest.approx({"a": 0.46, "b": 0.46})
     assert source_mixing.limited_targets(docs.where("false"), F.col("source"), F.lit(1), 0.1, 0.5) == {}
+
+
+def test_a_repeated_id_gives_one_row_of_the_sample(spark):
+    same = spark.createDataFrame([(7, f"some text {k}", "en", 1) for k in range(300)],
+                                 "doc_id bigint, text string, lang string, quality int")
+    chosen = same.select(F.col("doc_id").alias("id"), "lang")
+    texts = same.select(F.col("doc_id").alias("id"), "text")
+    assert ngrams.one_text_per_id(texts, chosen, "lang").count() == 1
+    model = language_id.fit_languages(same)
+    assert model.languages == ["en"]
+    assert [model.predict(text)[0] for text in ("² ½ Ⅷ ①", "ª", None, "some")] == [
+        "und", "en", "und", "en"]
