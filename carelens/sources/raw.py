@@ -6,6 +6,8 @@ from raw folders as well as from Parquet tables.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -13,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Characters that a path given to a reader takes for a pattern.
+PATTERN_MARKS = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_json_records(spark: SparkSession, path: str,
                       schema: T.StructType | None = None) -> DataFrame:
@@ -23,21 +28,26 @@ def read_json_records(spark: SparkSession, path: str,
     """
     def read(paths: list[str], multi_line: bool) -> DataFrame:
         reader = spark.read.option("multiLine", multi_line).option("mode", "PERMISSIVE")
-        return (reader.schema(schema) if schema is not None else reader).json(paths)
+        reader = reader.schema(schema) if schema is not None else reader
+        names = [PATTERN_MARKS.sub(r"\\\g<0>", name) for name in paths]
+        if multi_line and names != paths:
+            # The schema of such files can only be inferred from their texts.
+            texts = spark.read.text(names, wholetext=True)
+            return reader.json(texts.rdd.map(lambda row: row["value"]))
+        return reader.json(names)
 
     try:
         by_lines = _json_lines_files(spark, path)
-        whole = [file for file, lines in by_lines.items() if not lines]
-        records = read(whole or [path], True) if whole or not by_lines else None
-        if lines := [file for file, lines in by_lines.items() if lines]:
-            found = read(lines, False)
-            records = found if records is None else records.unionByName(
-                found, allowMissingColumns=True)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema or T.StructType([]))
-    if "_corrupt_record" in records.columns and len(records.columns) == 1:
+        by_lines = {}
+    groups: dict[tuple[bool, bool], list[str]] = {}
+    for file, lines in by_lines.items():
+        groups.setdefault((lines, bool(PATTERN_MARKS.search(file))), []).append(file)
+    found = [read(files, not lines) for (lines, _), files in sorted(groups.items())]
+    records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found) if found else None
+    if records is None or records.columns == ["_corrupt_record"]:
         return spark.createDataFrame([], schema or T.StructType([]))
     return records
 

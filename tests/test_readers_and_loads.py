@@ -19,7 +19,7 @@ def test_json_arrays_and_json_lines_load_whole(spark, tmp_path):
     rows = [{"a": k, "b": "x"} for k in range(6)]
     (tmp_path / "array one.json").write_text(json.dumps(rows[:2], indent=1))
     (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, rows[2:5])))
-    (tmp_path / "single.json").write_text(json.dumps(rows[5], indent=1))
+    (tmp_path / "export [1] {a}*?.json").write_text(json.dumps(rows[5], indent=1))
     found = read_json_records(spark, str(tmp_path)).collect()
     assert sorted(r["a"] for r in found) == list(range(6))
 
