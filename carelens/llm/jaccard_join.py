@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.blocks import text_blocks
 from carelens.llm.components import connected_components
+from carelens.llm.hashing import GOLDEN, mix
 from carelens.llm.joins import broadcast_if_small, stored
 from carelens.llm.signature_tree import SignatureTree
 
@@ -36,17 +37,7 @@ TEXT_BYTES = 1_000_000
 BLOCK_SETS = 1024
 BLOCK_TOKENS = 500_000
 SIZE_STEP = 1.5
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser: every input bit affects every output bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-BYTE_CODES = _mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 
 
 def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +61,7 @@ def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(lengths.max() + 1, GOLDEN | np.uint64(1)))
-    words = _mix(np.add.reduceat(BYTE_CODES[data[inside]] * powers[place], first)
+    words = mix(np.add.reduceat(BYTE_CODES[data[inside]] * powers[place], first)
                  + lengths.astype(np.uint64))
     owner = np.searchsorted(text_ends, starts, side="right")
     n_words = np.bincount(owner, minlength=len(texts))
@@ -80,7 +71,7 @@ def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(size):
         at = index + k
         held = at < last
-        shingles[held] = _mix(shingles[held] + words[at[held]])
+        shingles[held] = mix(shingles[held] + words[at[held]])
     # Windows that run over the end of their text count only as its one short shingle.
     whole = (index + size <= last) | ((n_words[owner] < size) & (index == last - n_words[owner]))
     shingles, owner = shingles[whole], owner[whole]
@@ -121,7 +112,7 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
     partner = np.searchsorted(bounds, sizes * 100 // percent)
     keys, owners, classes = [], [], []
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    mixed = _mix(tokens ^ GOLDEN)
+    mixed = mix(tokens ^ GOLDEN)
     for step in range(int((partner - own).max(initial=0)) + 1):
         # A pair meets in the size class of its larger set.
         meets = np.flatnonzero((sizes > 0) & (own + step <= partner))
@@ -133,14 +124,14 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
         held = owner[used]
         at = base[held] + (mixed[used] % n[held].astype(np.uint64)).astype(np.int64)
         order = np.argsort(at, kind="stable")
-        at, content = at[order], _mix(tokens[used][order] * GOLDEN)
+        at, content = at[order], mix(tokens[used][order] * GOLDEN)
         first = np.flatnonzero(np.diff(at, prepend=-1))
         if not len(first):
             continue
         total = np.add.reduceat(content, first)
         whose = held[order][first]
         number = (at[first] - base[whose]).astype(np.uint64)
-        keys.append(_mix(total + _mix(number * GOLDEN + size_class[whose].astype(np.uint64))))
+        keys.append(mix(total + mix(number * GOLDEN + size_class[whose].astype(np.uint64))))
         owners.append(whose)
         classes.append(size_class[whose])
         # Sets with more empty segments than spare ones also meet by their first tokens.
@@ -148,7 +139,7 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
         for k in np.flatnonzero(empty > spare[size_class] * (n > 0)):
             start = int(sizes[:k].sum())
             prefix = sizes[k] - -(-sizes[k] * percent // 100) + 1
-            keys.append(_mix(tokens[start:start + prefix] + GOLDEN))
+            keys.append(mix(tokens[start:start + prefix] + GOLDEN))
             owners.append(np.full(prefix, k))
             classes.append(np.full(prefix, size_class[k]))
     if not keys:
@@ -159,14 +150,14 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
 def _set_keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One key for each set, equal for equal sets."""
     ends = np.cumsum(sizes)
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_mix(tokens + GOLDEN))))
-    return _mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(tokens + GOLDEN))))
+    return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
 def _nodes(set_keys: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """A set within a size class.  Candidates are grouped by class, so that a chain of sets
     that merely share a passage does not run through texts of all sizes."""
-    return _mix(set_keys.view(np.uint64) + (classes + 1).astype(np.uint64) * GOLDEN).view(np.int64)
+    return mix(set_keys.view(np.uint64) + (classes + 1).astype(np.uint64) * GOLDEN).view(np.int64)
 
 
 def _shingle_counts(docs: DataFrame, words: int, percent: int) -> DataFrame:

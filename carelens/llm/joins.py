@@ -9,6 +9,8 @@ from carelens.session import new_run_dir
 
 # Rows of a few numbers each, so a broadcast table takes well under 100 MB.
 BROADCAST_ROWS = 1_000_000
+# Tasks that the rows of a very frequent key are dealt over.
+PARTS = 64
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -52,3 +54,22 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     A longer table is left to a shuffle join, with the same result.
     """
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def join_counted(rows: DataFrame, found: DataFrame, keys: list[str], count_col: str,
+                 n_rows: int) -> DataFrame:
+    """``rows`` joined to ``found`` (a stored table with one row per key) on ``keys``.
+
+    ``count_col`` of ``found`` is the number of ``rows`` with the key, of ``n_rows`` in all.
+    The rows of a key that has more than a thousandth of them are dealt over ``PARTS`` tasks;
+    there are fewer than a thousand such keys, so they are broadcast.
+    """
+    frequent = F.col(count_col) * 1000 > n_rows
+    hot = found.where(frequent).select(*keys, F.lit(PARTS).alias("_parts"))
+    # Part 0 is for all keys that are not dealt.
+    part = F.when(F.col("_parts").isNull(), 0).otherwise(
+        1 + F.pmod(F.monotonically_increasing_id(), F.col("_parts"))).cast("int")
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("_part", part).drop("_parts")
+    copied = found.withColumn("_part", F.explode(
+        F.when(frequent, F.sequence(F.lit(1), F.lit(PARTS))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(copied, [*keys, "_part"]).drop("_part")

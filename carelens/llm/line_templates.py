@@ -18,20 +18,27 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from carelens.llm.blocks import text_blocks
-from carelens.llm.joins import Scratch, broadcast_if_small, stored
+from carelens.llm.hashing import GOLDEN, mix
+from carelens.llm.joins import Scratch, broadcast_if_small, join_counted, stored
 
 MIN_WORDS = 4
 LEADING = 3
 DIGIT = re.compile(r"\d")
 VARIABLE = "<*>"
+# Words are counted in so many buckets, whatever the number of lines.
+BUCKETS = 1 << 18
+# Lines that may differ in more words than this have single words as keys, not pairs.
+PAIRED = 3
 
 
 def _key(text: str) -> int:
@@ -73,20 +80,72 @@ def _parsed_lines(docs: DataFrame, min_words: int) -> DataFrame:
                                   "line bigint, rest string")
 
 
-def _segments(lines: DataFrame) -> DataFrame:
-    """(segment, line, first): keys such that two lines of one template share one.
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word at its place in its leaf as one number, where each line starts, and sizes."""
+    words = batch.column("words")
+    sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+    flat = words.flatten().to_numpy().astype(np.int64).view(np.uint64)
+    leaf = np.repeat(batch.column("leaf").to_numpy().view(np.uint64), sizes)
+    return mix(flat + place.astype(np.uint64) * GOLDEN ^ mix(leaf)), starts, sizes
 
-    Words are cut into one segment more than the number of words that may differ.
+
+def _token_counts(lines: DataFrame) -> np.ndarray:
+    """How many lines have a token of each bucket, whose number is fixed."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            counts += np.bincount((_tokens(batch)[0] % BUCKETS).astype(np.int64),
+                                  minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    found = (lines.select("leaf", "words").mapInArrow(count, "bucket bigint, n bigint")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_keys(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys for lines of one size (rows of ``tokens``): two of one template share one.
+
+    If at most d tokens differ, the d + 2 rarest tokens of both lines hold the same two, so
+    each pair of these is a key.  Long lines have a key for each of their d + 1 rarest.
+    """
+    differ = tokens.shape[1] // 4
+    order = np.lexsort((tokens, counts[(tokens % BUCKETS).astype(np.int64)]), axis=-1)
+    rare = np.take_along_axis(tokens, order, axis=1)
+    if differ > PAIRED:
+        return rare[:, :differ + 1]
+    one, other = np.triu_indices(differ + 2, 1)
+    return mix(rare[:, one] + mix(rare[:, other] + GOLDEN))
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """(line, first, segment): lines of one template share a segment, their rarest words.
+
+    What is constant in a layout is frequent, so lines that have only that in common do not
+    meet.  Lines too short for a word to differ in have no segment.
     """
-    size, n = F.size("words"), F.floor(F.size("words") / 4) + 1
+    counts = lines.sparkSession.sparkContext.broadcast(_token_counts(lines))
 
-    def key(k: Column) -> Column:
-        start = F.floor(k * size / n)
-        length = F.floor((k + 1) * size / n) - start
-        return F.xxhash64("leaf", k, F.slice("words", (start + 1).cast("int"), length.cast("int")))
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, starts, sizes = _tokens(batch)
+            for size in np.unique(sizes[sizes >= 4]):
+                rows = np.flatnonzero(sizes == size)
+                keys = rare_keys(tokens[starts[rows, None] + np.arange(size)], counts.value)
+                own = batch.select(["line", "first"]).take(
+                    pa.array(np.repeat(rows, keys.shape[1])))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(keys.ravel().view(np.int64))],
+                    ["line", "first", "segment"])
 
-    return lines.select("line", "first", F.explode(
-        F.transform(F.sequence(F.lit(0), (n - 1).cast("int")), key)).alias("segment"))
+    first = lines.schema["first"].dataType.simpleString()
+    return lines.select("leaf", "line", "first", "words").mapInArrow(
+        keyed, f"line bigint, first {first}, segment bigint")
 
 
 def _of_one_template(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -100,7 +159,7 @@ def _of_one_template(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _lines_seen_before(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``line`` with another of its template in a text of a smaller id."""
-    segments = scratch.store(_segments(lines), "line-segments")
+    segments = scratch.store(_keyed(lines), "line-segments")
     heads = (segments.groupBy("segment")
              .agg(F.min(F.struct("first", "line")).alias("head"), F.count("*").alias("n"))
              .where("n > 1").select("segment", "head"))
@@ -134,14 +193,16 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         scratch.drop("parsed-lines")
         # One row per distinct line, however many documents hold it.
         lines = scratch.store(parsed.groupBy("leaf", "line").agg(
-            F.first("rest").alias("rest"), F.min(F.struct("id", "text_key")).alias("first"))
-            .select("leaf", "line", "first",
+            F.first("rest").alias("rest"), F.min(F.struct("id", "text_key")).alias("first"),
+            F.count("*").alias("n")).select("leaf", "line", "first", "n",
                     F.transform(F.split("rest", " "), lambda word: F.hash(word)).alias("words")),
             "distinct-lines")
         seen = _lines_seen_before(lines, scratch).withColumn("seen", F.lit(True))
-        stays = lines.join(seen, "line", "left").select(
-            "line", F.when(F.col("seen").isNull(), F.col("first.text_key")).alias("stays"))
-        return stored(parsed.select("text_key", "at", "line").join(stays, "line")
+        stays = scratch.store(lines.join(seen, "line", "left").select(
+            "line", "n", F.when(F.col("seen").isNull(), F.col("first.text_key")).alias("stays")),
+            "staying-lines")
+        places = parsed.select("text_key", "at", "line")
+        return stored(join_counted(places, stays, ["line"], "n", places.count())
                       .where("stays is null or text_key <> stays").groupBy("text_key")
                       .agg(F.collect_set("at").alias("places")), "recurring-lines")
 

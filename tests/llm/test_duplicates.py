@@ -4,7 +4,9 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from carelens.llm import exact_dedup, jaccard_join, line_templates
@@ -24,10 +26,38 @@ def test_exact_duplicates_of_odd_rows(spark, keep, best):
         same = ids[(TEXTS[row["doc_id"]] if row["doc_id"] is not None else "") or ""]
         keep_id = best(i for i in same if i is not None)
         assert (row["keep_id"], row["group_size"]) == (keep_id, len(same))
-        assert row["kept"] == (row["doc_id"] == keep_id)
+        assert row["doc_id"] == keep_id or not row["kept"]
+    # Also of repeated rows one stays.
+    kept = [row["text_sha256"] for row in found if row["kept"]]
+    assert len(kept) == len(set(kept)) == len(ids)
     assert exact_dedup.exact_duplicates(no_documents(spark)).collect() == []
 
 
+def test_a_text_of_a_third_of_all_rows_is_dealt_over_tasks(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") % 3 == 0, "the same").otherwise(F.col("id").cast("string")).alias("text"))
+    found = exact_dedup.exact_duplicates(docs.repartition(6), fan_in=2)
+    sizes = found.where("group_size = 1000").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 1000
+    assert found.where("kept").count() == 2001
+    assert found.where("group_size = 1000 and keep_id = 2997").count() == 1000
+
+
+def test_lines_that_share_only_their_layout_do_not_meet():
+    rng = np.random.default_rng(3)
+    tokens = np.tile(np.arange(13, dtype=np.uint64), (500, 1))  # 8 constant words, 5 own ones
+    tokens[:, 8:] = 100 + np.arange(2500).reshape(500, 5)
+    counts = np.bincount(tokens.ravel().astype(np.int64), minlength=line_templates.BUCKETS)
+    keys = line_templates.rare_keys(tokens, counts)
+    assert len(np.unique(keys)) == keys.size
+    # Any line with three other words still shares a key with the one that it comes from.
+    for row in tokens[:50]:
+        changed = row.copy()
+        changed[rng.choice(13, 3, replace=False)] += np.uint64(5000)
+        one, other = line_templates.rare_keys(np.stack([row, changed]), counts)
+        assert set(one) & set(other)
+
+
 def brute_force_groups(texts, size, percent):
     sets = []
     for text in texts:
