@@ -6,7 +6,9 @@ the union; groups are the connected components of all links.  No link is missed:
 1. Texts with the same set are represented by one of them.
 2. Each set is dealt into segments by token hash, one segment more than the number of
    tokens in which a linked pair of that size can differ.  So a linked pair agrees in a
-   whole segment, and only sets with an equal segment need to meet.
+   whole segment, and only sets with an equal segment need to meet.  Tokens of passages
+   that very many texts share are left out of the segments, so texts that have only such
+   passages in common do not meet; sets with little else meet by their rarest tokens.
 3. Sets that meet form candidate groups, which signature trees join exactly.  A large
    group is cut into blocks, and each pair of blocks is joined by a task of its own.
 
@@ -37,6 +39,9 @@ TEXT_BYTES = 1_000_000
 BLOCK_SETS = 1024
 BLOCK_TOKENS = 500_000
 SIZE_STEP = 1.5
+# Tokens that stand in a larger share of the texts are common; they are told apart by bucket.
+COMMON_SHARE = 1 / 1000
+BUCKETS = 1 << 22
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 
 
@@ -103,16 +108,17 @@ def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return bounds, (differ + 1 + spare).astype(np.int64), spare.astype(np.int64)
 
 
-def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
+def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int, common: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys such that any two linked sets have one in common, with the set and the size
-    class of each key."""
+    class of each key.  ``common`` tells which tokens are too frequent for segments."""
     bounds, segments, spare = _size_classes(percent)
     own = np.searchsorted(bounds, sizes)
     partner = np.searchsorted(bounds, sizes * 100 // percent)
     keys, owners, classes = [], [], []
     owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = mix(tokens ^ GOLDEN)
+    starts = np.cumsum(sizes) - sizes
     for step in range(int((partner - own).max(initial=0)) + 1):
         # A pair meets in the size class of its larger set.
         meets = np.flatnonzero((sizes > 0) & (own + step <= partner))
@@ -120,26 +126,26 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int
         n = np.zeros(len(sizes), np.int64)
         n[meets] = segments[size_class[meets]]
         base = np.cumsum(n) - n
-        used = n[owner] > 0
+        used = (n[owner] > 0) & ~common
         held = owner[used]
         at = base[held] + (mixed[used] % n[held].astype(np.uint64)).astype(np.int64)
         order = np.argsort(at, kind="stable")
         at, content = at[order], mix(tokens[used][order] * GOLDEN)
         first = np.flatnonzero(np.diff(at, prepend=-1))
-        if not len(first):
-            continue
         total = np.add.reduceat(content, first)
         whose = held[order][first]
         number = (at[first] - base[whose]).astype(np.uint64)
         keys.append(mix(total + mix(number * GOLDEN + size_class[whose].astype(np.uint64))))
         owners.append(whose)
         classes.append(size_class[whose])
-        # Sets with more empty segments than spare ones also meet by their first tokens.
+        # Sets with more empty segments than spare ones also meet by their first tokens, in
+        # an order that has the common ones last.
         empty = n - np.bincount(whose, minlength=len(sizes))
         for k in np.flatnonzero(empty > spare[size_class] * (n > 0)):
-            start = int(sizes[:k].sum())
+            own_tokens = tokens[starts[k]:starts[k] + sizes[k]]
+            late = common[starts[k]:starts[k] + sizes[k]]
             prefix = sizes[k] - -(-sizes[k] * percent // 100) + 1
-            keys.append(mix(tokens[start:start + prefix] + GOLDEN))
+            keys.append(mix(np.append(own_tokens[~late], own_tokens[late])[:prefix] + GOLDEN))
             owners.append(np.full(prefix, k))
             classes.append(np.full(prefix, size_class[k]))
     if not keys:
@@ -182,17 +188,44 @@ def _shingle_counts(docs: DataFrame, words: int, percent: int) -> DataFrame:
         counted, "id bigint, n_shingles bigint, set_key bigint, nodes array<bigint>")
 
 
-def _postings(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def common_tokens(docs: DataFrame, words: int, n_texts: int) -> np.ndarray:
+    """For each bucket of tokens whether more than ``COMMON_SHARE`` of the texts have one.
+
+    Tasks report what is frequent among their own texts, so few counts are shuffled.  What
+    is common only decides which sets meet, never which ones link.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, n = np.zeros(BUCKETS, np.int64), 0
+        for _, texts in text_blocks(batches, max_bytes=TEXT_BYTES):
+            np.add.at(counts, (shingle_sets(texts, words)[0] % BUCKETS).astype(np.int64), 1)
+            n += len(texts)
+        used = np.flatnonzero(counts >= max(2, n * COMMON_SHARE / 2))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    found = (docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
+             .groupBy("bucket").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > max(2, n_texts * COMMON_SHARE)).select("bucket").toArrow())
+    common = np.zeros(BUCKETS, bool)
+    common[found["bucket"].to_numpy()] = True
+    return common
+
+
+def _postings(docs: DataFrame, words: int, percent: int, n_texts: int) -> DataFrame:
     """(key, node) for every segment of every set.
 
     Postings outweigh all else that is derived from the texts, so they go straight into
     their one shuffle.
     """
+    packed = docs.sparkSession.sparkContext.broadcast(
+        np.packbits(common_tokens(docs, words, n_texts)))
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_common = np.unpackbits(packed.value).astype(bool)
         for _, texts in text_blocks(batches, max_bytes=TEXT_BYTES):
             tokens, sizes = shingle_sets(texts, words)
             whole = _set_keys(tokens, sizes)
-            keys, owners, classes = segment_keys(tokens, sizes, percent)
+            keys, owners, classes = segment_keys(
+                tokens, sizes, percent, is_common[(tokens % BUCKETS).astype(np.int64)])
             # Of equal sets in a block one has keys, so copies cost next to nothing.
             first = np.zeros(len(sizes), bool)
             first[np.unique(whole, return_index=True)[1]] = True
@@ -288,7 +321,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     same = sets.where("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("rep"), F.first("n_shingles").alias("size"),
         F.first("nodes").alias("nodes"))
-    members = stored(_candidate_groups(_postings(rows, words, percent), same), "candidates")
+    members = stored(_candidate_groups(
+        _postings(rows, words, percent, sets.count()), same), "candidates")
     groups = connected_components(_links_in_groups(rows, members, words, percent))
     named = same.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id"))
