@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +11,18 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 4_000_000
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    A worker process outlives its task and otherwise keeps all that it ever used, beside an
+    executor that may need it for steps without Python.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of glibc only
+    if trim:
+        trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the batches with their texts, null read as empty.
@@ -26,3 +39,5 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 yield part, [x or "" for x in part.column(column).to_pylist()]
                 start, held = row, 0
             held += length
+    batch = part = None
+    return_memory()

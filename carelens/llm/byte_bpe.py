@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.blocks import text_blocks
+from carelens.llm.blocks import return_memory, text_blocks
 
 # How the public rank files cut a text into pre-tokens.
 PRE_TOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -291,7 +291,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
         for part, texts in text_blocks(batches):
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), _as_lists(bpe.encode(texts))], ["id", "ids"])
-        bpe.forget()  # the worker process may wait long for its next task
+        bpe.forget()
+        return_memory()
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed(
@@ -318,6 +319,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                 "ids_sha256": [sha256(text.encode()).hexdigest() for text in decimal],
                 "decoded_sha256": [sha256(bpe.decode(ids)[0]).hexdigest() for ids in found]})
         bpe.forget()
+        return_memory()
 
     return rows.mapInArrow(
         digest, f"id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
