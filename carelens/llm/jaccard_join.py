@@ -9,8 +9,9 @@ the union; groups are the connected components of all links.  No link is missed:
    whole segment, and only sets with an equal segment need to meet.  Tokens of passages
    that very many texts share are left out of the segments, so texts that have only such
    passages in common do not meet; sets with little else meet by their rarest tokens.
-3. Sets that meet form candidate groups, which signature trees join exactly.  A large
-   group is cut into blocks, and each pair of blocks is joined by a task of its own.
+3. Sets that meet are compared by short bitmaps, which rule out nearly all that don't link.
+4. What is left forms candidate groups, which signature trees join exactly.  A large group
+   is cut into blocks, and each pair of blocks is joined by a task of its own.
 
 Texts without a word have an empty set and link with nothing.  Ids are integers that name
 a row; rows that share an id and a text are copies.  Other columns are not read.
@@ -18,7 +19,7 @@ a row; rows that share an id and a text are copies.  Other columns are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -30,6 +31,7 @@ from carelens.llm.blocks import text_blocks
 from carelens.llm.components import connected_components
 from carelens.llm.hashing import GOLDEN, mix
 from carelens.llm.joins import broadcast_if_small, stored
+from carelens.llm.set_sketches import may_link, sketches
 from carelens.llm.signature_tree import SignatureTree
 
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -38,6 +40,8 @@ TEXT_BYTES = 1_000_000
 # Limits of one signature tree; larger groups are joined block by block.
 BLOCK_SETS = 1024
 BLOCK_TOKENS = 500_000
+# Bitmaps are so much shorter than tokens that their blocks hold more sets.
+SKETCHES = 4
 SIZE_STEP = 1.5
 # Tokens that stand in a larger share of the texts are common; they are told apart by bucket.
 COMMON_SHARE = 1 / 1000
@@ -167,7 +171,7 @@ def _nodes(set_keys: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 
 def _shingle_counts(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n_shingles, set_key, nodes) for every row; empty sets have no key."""
+    """(id, n_shingles, set_key, nodes, sketch) for every row; empty sets have no key."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = _size_classes(percent)[0]
         for part, texts in text_blocks(batches, max_bytes=TEXT_BYTES):
@@ -178,14 +182,18 @@ def _shingle_counts(docs: DataFrame, words: int, percent: int) -> DataFrame:
             ends = np.cumsum(n)
             step = np.arange(n.sum()) - np.repeat(ends - n, n)
             nodes = _nodes(np.repeat(whole, n), np.repeat(own, n) + step)
+            bits, width = sketches(tokens, sizes)
+            starts = np.cumsum(np.append(0, width * 8)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(sizes, pa.int64()),
                  pa.array(whole, pa.int64(), mask=sizes == 0),
-                 pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(nodes))],
-                ["id", "n_shingles", "set_key", "nodes"])
+                 pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(nodes)),
+                 pa.Array.from_buffers(pa.binary(), len(sizes),
+                                       [None, pa.py_buffer(starts), pa.py_buffer(bits)])],
+                ["id", "n_shingles", "set_key", "nodes", "sketch"])
 
-    return docs.mapInArrow(
-        counted, "id bigint, n_shingles bigint, set_key bigint, nodes array<bigint>")
+    return docs.mapInArrow(counted, "id bigint, n_shingles bigint, set_key bigint, "
+                                    "nodes array<bigint>, sketch binary")
 
 
 def common_tokens(docs: DataFrame, words: int, n_texts: int) -> np.ndarray:
@@ -257,17 +265,58 @@ def _links_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(node[linked]), pa.array(hub[linked])], ["node", "hub"])
 
 
-def _candidate_groups(postings: DataFrame, same: DataFrame) -> DataFrame:
-    """(id, component, n_blocks) of the representatives that share a segment with another one.
+def _with_blocks(members: DataFrame, times: int = 1) -> DataFrame:
+    """``members`` with ``n_blocks``, the number of blocks that their component is cut into."""
+    blocks = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / (BLOCK_SETS * times), F.sum("size") / (BLOCK_TOKENS * times)))
+        .cast("int").alias("n_blocks"))
+    return members.join(blocks, "component")
+
+
+def _join_blocks(members: DataFrame, column: str,
+                 connect: Callable[[list[bytes], np.ndarray, int | None], np.ndarray]
+                 ) -> DataFrame:
+    """(a, b) links that ``connect`` finds between the sets of each component.
 
-    ``n_blocks`` is the number of blocks that the sets of the component are joined in.
+    It gets ``column`` and the sizes of the sets of one or two blocks, and where the second
+    one starts.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
+    dealt = (members.withColumn("block", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+             .withColumn("low", F.least("block", "other"))
+             .withColumn("high", F.greatest("block", "other"))
+             .select("component", "low", "high", "block", "id", "size", column))
+
+    def links(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("block", "ascending"), ("size", "ascending"), ("id", "ascending")])
+        ids = group["id"].to_numpy()
+        block, low, high = (group[c].to_numpy() for c in ("block", "low", "high"))
+        split = None if low[0] == high[0] else int(np.searchsorted(block, high[0]))
+        if len(ids) < 2 or split in (0, len(ids)):
+            first = ids
+        else:
+            first = ids[connect(group[column].to_pylist(), group["size"].to_numpy(), split)]
+        linked = ids != first
+        return pa.table({"a": ids[linked], "b": first[linked]})
+
+    return dealt.groupBy("component", "low", "high").applyInArrow(links, "a bigint, b bigint")
+
+
+def _candidate_groups(postings: DataFrame, same: DataFrame, percent: int) -> DataFrame:
+    """(id, component, n_blocks) of the representatives that may link with another one.
+
+    Sets that share a segment meet with their sketches only, however many there are.
     """
     links = postings.repartition("key").sortWithinPartitions("key", "node").mapInArrow(
         _links_by_key, "node bigint, hub bigint")
-    members = same.withColumn("node", F.explode("nodes")).join(connected_components(links), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_TOKENS)).cast("int").alias("n_blocks"))
-    return members.join(blocks, "component").select(F.col("rep").alias("id"), "component", "n_blocks")
+    met = same.withColumn("node", F.explode("nodes")).join(connected_components(links), "node")
+    possible = _join_blocks(
+        _with_blocks(met.select(F.col("rep").alias("id"), "component", "size", "sketch"), SKETCHES),
+        "sketch", lambda found, sizes, split: may_link(found, sizes, percent, split))
+    members = connected_components(possible).withColumnRenamed("node", "id").join(
+        same.select(F.col("rep").alias("id"), "size"), "id")
+    return _with_blocks(members).select("id", "component", "n_blocks")
 
 
 def _links_in_groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -282,31 +331,14 @@ def _links_in_groups(docs: DataFrame, members: DataFrame, words: int, percent: i
                  pa.array([tokens[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
                 ["id", "component", "n_blocks", "size", "tokens"])
 
+    def connect(found: list[bytes], sizes: np.ndarray, split: int | None) -> np.ndarray:
+        tokens = [np.frombuffer(t, np.uint64) for t in found]
+        return SignatureTree(tokens, sizes, percent).connect(split)
+
     sets = docs.join(broadcast_if_small(members), "id").select(
         "id", "component", "n_blocks", "text").mapInArrow(
         tokens_of, "id bigint, component bigint, n_blocks int, size bigint, tokens binary")
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
-    dealt = (sets.withColumn("block", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .withColumn("low", F.least("block", "other"))
-             .withColumn("high", F.greatest("block", "other"))
-             .select("component", "low", "high", "block", "id", "size", "tokens"))
-
-    def connect(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("block", "ascending"), ("size", "ascending"), ("id", "ascending")])
-        ids = group["id"].to_numpy()
-        block, low, high = (group[c].to_numpy() for c in ("block", "low", "high"))
-        split = None if low[0] == high[0] else int(np.searchsorted(block, high[0]))
-        if len(ids) < 2 or split in (0, len(ids)):
-            first = ids
-        else:
-            tokens = [np.frombuffer(t, np.uint64) for t in group["tokens"].to_pylist()]
-            tree = SignatureTree(tokens, group["size"].to_numpy(), percent)
-            first = ids[tree.connect(split)]
-        linked = ids != first
-        return pa.table({"a": ids[linked], "b": first[linked]})
-
-    return dealt.groupBy("component", "low", "high").applyInArrow(connect, "a bigint, b bigint")
+    return _join_blocks(sets, "tokens", connect)
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -320,13 +352,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     sets = stored(_shingle_counts(rows, words, percent), "shingle-counts")
     same = sets.where("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("rep"), F.first("n_shingles").alias("size"),
-        F.first("nodes").alias("nodes"))
+        F.first("nodes").alias("nodes"), F.first("sketch").alias("sketch"))
     members = stored(_candidate_groups(
-        _postings(rows, words, percent, sets.count()), same), "candidates")
+        _postings(rows, words, percent, sets.count()), same, percent), "candidates")
     groups = connected_components(_links_in_groups(rows, members, words, percent))
     named = same.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id"))
-    return sets.join(named, "set_key", "left").select(
+    return sets.drop("sketch", "nodes").join(named, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"))
 

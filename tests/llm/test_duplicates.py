@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from carelens.llm import exact_dedup, jaccard_join, line_templates
 from carelens.llm.components import connected_components
+from carelens.llm.set_sketches import may_link, sketches
 from tests.llm.odd_rows import TEXTS, no_documents, odd_documents
 
 
@@ -175,3 +176,24 @@ def test_one_row_of_similar_ones_is_kept_whatever_their_ids(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(5, one), (3, two), (4, three), (None, "x y z"), (9, None)], key=str)
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_rule_out_no_link(percent):
+    rng = np.random.default_rng(percent)
+    base = rng.integers(0, 1 << 63, 400, np.uint64)
+    sets = []
+    for _ in range(60):
+        kept = base[rng.random(400) < rng.choice([0.5, 0.9, 0.97])]
+        sets.append(np.unique(np.append(kept, rng.integers(0, 1 << 63, 9, np.uint64))))
+    sets.sort(key=len)
+    sizes = np.array([len(s) for s in sets])
+    bits, words = sketches(np.concatenate(sets), sizes)
+    found = [part.tobytes() for part in np.split(bits, np.cumsum(words)[:-1])]
+    group = may_link(found, sizes, percent)
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            overlap = len(np.intersect1d(one, other))
+            if 100 * overlap >= percent * (len(one) + len(other) - overlap):
+                assert group[i] == group[j]
+    assert len(set(group)) > 1
