@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +62,22 @@ def repair_customer_ids(visits: DataFrame, customers: DataFrame) -> DataFrame:
                             F.struct("id_cliente", "documento_cliente").alias("_written"))
     return join_evenly(written, matches, "_written").select(
         "id_atencion", "id_cliente", "id_maestro", "regla")
+
+
+def written_for(rows: DataFrame, customers: DataFrame, ids: DataFrame, rules=ALL_RULES) -> DataFrame:
+    """(written, id_cliente): how ``rows`` write each of the ``ids``, alone or among others.
+
+    ``written`` is a struct of the columns that the rules use.  As in :func:`match_customers`,
+    only the first rule that finds any customer decides.
+    """
+    used = list(dict.fromkeys(column for _, column, _, _ in rules))
+    decided = match_customers(rows, customers, rules).where("regla is not null").checkpoint()
+    wanted = customers.join(ids.select("id_cliente").distinct(), "id_cliente", "left_semi")
+    found = []
+    for name, own, theirs, form in rules:
+        forms = wanted.select(form(F.col(theirs)).alias("_form"), "id_cliente").where(
+            "_form <> ''").distinct()
+        found.append(decided.where(F.col("regla") == name)
+                     .select(F.struct(*used).alias("written"), form(F.col(own)).alias("_form"))
+                     .join(forms, "_form").select("written", "id_cliente"))
+    return reduce(DataFrame.unionByName, found)
