@@ -6,7 +6,7 @@ matrix is broadcast and every task scores its own candidate rows where they are
 read, keeping the best ``k`` per query: the candidates are never shuffled or
 counted, and the shuffle carries ``queries x k`` rows per candidate partition.
 Otherwise both sides are cut into large hash blocks of bounded size; each (query block,
-candidate block) pair meets in one task (a cogroup), where NumPy scores it in small
+candidate block) pair meets in one task (a cogroup), where NumPy screens it in small
 tiles and keeps only the best ``k`` candidates per query, so the shuffle carries
 ``queries x candidate blocks x k`` rows, never all pairs.  Either way a final window
 keeps the global top ``k`` per query.  Ties are broken by the candidate key columns.
@@ -31,11 +31,13 @@ from pyspark.sql import types as T
 DEFAULT_K = 5
 DEFAULT_BLOCK_ROWS = 2048
 # Largest query matrix (float64 bytes) that is broadcast instead of block-shuffled.
-BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
+# Every task keeps the best hits of all these queries, so it is small.
+BROADCAST_QUERY_BYTES = 8 * 1024 * 1024
 MAX_DISTANCE = 1.8
 _PAIR_CHUNK = 16384
-# Score tiles along each side of a shuffled block pair.
-TILES_PER_BLOCK = 8
+# Score tiles along each side of a shuffled block pair, and the vector elements it may hold.
+TILES_PER_BLOCK = 16
+BLOCK_VALUES = 1 << 21
 # Approximate search: sampled queries, their least recall, and the block sizes tried.
 RECALL_SAMPLE = 256
 LEAST_RECALL = 0.95
@@ -52,36 +54,7 @@ def _empty(columns: Sequence[str], dtypes: dict[str, object]) -> pd.DataFrame:
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in vectors.to_numpy()])
-
-
-def block_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: np.ndarray,
-                k: int, c_self: np.ndarray | None = None):
-    """Best ``k`` candidates per query of one block pair.
-
-    Returns (query index, candidate index, exact squared distance) arrays, at most
-    ``k`` per query, ordered by distance then by the candidate tie keys.  Distances
-    are first screened with the dot-product form, then recomputed exactly as sums of
-    squared differences for the survivors, so screening error cannot change ranks.
-    """
-    nq, nc = len(Q), len(C)
-    if nq == 0 or nc == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    qn = (Q * Q).sum(1)
-    cn = (C * C).sum(1)
-    approx = qn[:, None] + cn[None, :] - 2.0 * (Q @ C.T)
-    if c_self is not None:
-        approx[q_keys[:, None] == c_self[None, :]] = np.inf
-    kk = min(k, nc)
-    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-    slack = 1e-9 * (1.0 + qn.max() + cn.max())
-    qi, ci = np.nonzero((approx <= (kth + slack)[:, None]) & np.isfinite(approx))
-    exact = np.empty(len(qi))
-    for s in range(0, len(qi), _PAIR_CHUNK):
-        d = Q[qi[s:s + _PAIR_CHUNK]] - C[ci[s:s + _PAIR_CHUNK]]
-        exact[s:s + _PAIR_CHUNK] = (d * d).sum(1)
-    keep = _first_k(qi, exact, [t[ci] for t in c_tie], k)
-    return qi[keep], ci[keep], exact[keep]
+    return np.stack(vectors.to_numpy())
 
 
 def _first_k(qi: np.ndarray, distance: np.ndarray, ties: list[np.ndarray], k: int) -> np.ndarray:
@@ -93,23 +66,83 @@ def _first_k(qi: np.ndarray, distance: np.ndarray, ties: list[np.ndarray], k: in
     return order[np.arange(len(ranked)) - group_start < k]
 
 
+def _own_pairs(q_keys: np.ndarray, c_self: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every (query, candidate) pair of one key, ordered by query; null keys have none."""
+    codes = pd.factorize(np.concatenate((q_keys, c_self)))[0]
+    own, others = codes[:len(q_keys)], codes[len(q_keys):]
+    order = np.argsort(others, kind="stable")
+    low, high = (np.searchsorted(others[order], own, side) for side in ("left", "right"))
+    n = np.where(own < 0, 0, high - low)
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(np.arange(len(own)), n), order[np.repeat(low, n) + place]
+
+
+def _squared_distances(Q: np.ndarray, C: np.ndarray, qi: np.ndarray,
+                       ci: np.ndarray) -> np.ndarray:
+    exact = np.empty(len(qi))
+    for s in range(0, len(qi), _PAIR_CHUNK):
+        d = np.subtract(Q[qi[s:s + _PAIR_CHUNK]], C[ci[s:s + _PAIR_CHUNK]], dtype=np.float64)
+        exact[s:s + _PAIR_CHUNK] = (d * d).sum(1)
+    return exact
+
+
+def _with_column(rows: np.ndarray, column: np.ndarray, usable: np.ndarray,
+                 dtype: np.dtype) -> np.ndarray:
+    """``rows`` with one more column; those that are not usable are zero up to it."""
+    out = np.zeros((len(rows), rows.shape[1] + 1), dtype)
+    np.copyto(out[:, :-1], rows, casting="same_kind", where=usable[:, None])
+    out[:, -1] = column
+    return out
+
+
 def tiled_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: np.ndarray,
                 k: int, c_self: np.ndarray | None = None, tile: int = DEFAULT_BLOCK_ROWS):
-    """:func:`block_top_k` for large blocks: a score matrix holds at most ``tile**2`` values."""
-    if len(Q) <= tile and len(C) <= tile:
-        return block_top_k(q_keys, Q, c_tie, C, k, c_self)
-    found = []
+    """Best ``k`` candidates per query of one block pair.
+
+    Returns (query index, candidate index, exact squared distance) arrays, at most
+    ``k`` per query, ordered by distance then by the candidate tie keys.  Tiles of at most
+    ``tile**2`` pairs are screened in single precision by half the squared distance less
+    that of the query to the origin.  What may be among the best so far, given the largest
+    rounding error, is measured exactly, so screening cannot change ranks.
+    """
+    qn, cn = (np.einsum("ij,ij->i", x, x, dtype=np.float64) for x in (Q, C))
+    q_ok, c_ok = np.isfinite(qn), np.isfinite(cn)
+    largest = cn[c_ok].max(initial=0.0)
+    single = max(largest, qn[q_ok].max(initial=0.0)) < 1e30
+    limits = np.finfo(np.float32 if single else np.float64)
+    left = _with_column(-Q, np.ones(len(Q)), q_ok, limits.dtype)
+    right = _with_column(C, np.where(c_ok, cn / 2, np.inf), c_ok, limits.dtype)
+    error = limits.tiny + (Q.shape[1] + 8) * limits.eps * (
+        np.sqrt(np.where(q_ok, qn, 0) * largest) + largest)
+    own_q, own_c = ((np.zeros(0, np.int64),) * 2 if c_self is None
+                    else _own_pairs(q_keys, c_self))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for s in range(0, len(Q), tile):
-        parts = []
+        n = min(tile, len(Q) - s)
+        slack, norms = error[s:s + n], qn[s:s + n]
+        bound = np.where(q_ok[s:s + n], np.inf, -np.inf)
+        mine = slice(*np.searchsorted(own_q, (s, s + n)))
+        best = found[0]
         for t in range(0, len(C), tile):
-            cut = slice(t, t + tile)
-            qi, ci, distance = block_top_k(
-                q_keys[s:s + tile], Q[s:s + tile], [x[cut] for x in c_tie], C[cut], k,
-                None if c_self is None else c_self[cut])
-            parts.append((qi + s, ci + t, distance))
-        qi, ci, distance = (np.concatenate(x) for x in zip(*parts))
-        keep = _first_k(qi, distance, [x[ci] for x in c_tie], k)
-        found.append((qi[keep], ci[keep], distance[keep]))
+            near = left[s:s + n] @ right[t:t + tile].T
+            here = (own_c[mine] >= t) & (own_c[mine] < t + tile)
+            near[own_q[mine][here] - s, own_c[mine][here] - t] = np.inf
+            if near.shape[1] >= k and np.isposinf(bound).any():
+                bound = np.minimum(bound, np.partition(near, k - 1, axis=1)[:, k - 1] + 2 * slack)
+            close = near <= np.minimum(bound, limits.max).astype(limits.dtype)[:, None]
+            qi, ci = np.divmod(np.flatnonzero(close), near.shape[1])
+            if not len(qi):
+                continue
+            qi, ci = qi + s, ci + t
+            qi, ci, distance = (np.concatenate(x) for x in zip(
+                best, (qi, ci, _squared_distances(Q, C, qi, ci))))
+            keep = _first_k(qi, distance, [x[ci] for x in c_tie], k)
+            best = qi[keep], ci[keep], distance[keep]
+            held = np.bincount(best[0] - s, minlength=n)
+            full = held == k
+            last = best[2][np.cumsum(held)[full] - 1]
+            bound[full] = np.minimum(bound[full], (last - norms[full]) / 2 + slack[full])
+        found.append(best)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -151,12 +184,12 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, query_key: str,
 
     size = q.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_v")).alias("cells")).first()
     n_queries, cells = size["n"], size["cells"] or 0
-    if cells * 8 <= broadcast_bytes:
+    if cells * 8 <= broadcast_bytes or not cells:
         block_hits = _broadcast_scan(q, c, query_key, ckeys, out_cols, schema, k,
                                      block_rows, self_col)
     else:
-        block_hits = _block_pairs(q, c, n_queries, query_key, ckeys, out_cols, schema, k,
-                                  block_rows, self_col)
+        block_hits = _block_pairs(q, c, n_queries, cells // n_queries, query_key, ckeys, out_cols,
+                                  schema, k, block_rows, self_col)
     order = Window.partitionBy(out_cols[0]).orderBy("distance", *ckeys)
     return (block_hits.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
@@ -175,9 +208,9 @@ def _broadcast_scan(q: DataFrame, c: DataFrame, query_key: str, ckeys: list[str]
     """Per candidate partition, the best ``k`` of its rows for every broadcast query.
 
     The caller has checked that the query matrix fits the broadcast budget.  Each
-    task scores its candidates in sub-blocks of ``block_rows`` against slices of
-    ``block_rows`` queries of the same dimension, so one score matrix holds at most
-    ``block_rows**2`` values, and keeps a running best ``k`` per query.
+    task scores ``block_rows`` of its candidates at a time against the queries of the same
+    dimension, so one score matrix holds at most ``block_rows**2`` values, and keeps a
+    running best ``k`` per query.
     """
     rows = q.select(query_key, "_v").toLocalIterator()
     by_dim: dict[int, tuple[list, list]] = {}
@@ -203,34 +236,37 @@ def _broadcast_scan(q: DataFrame, c: DataFrame, query_key: str, ckeys: list[str]
                 if int(d) not in queries_by_dim:
                     continue
                 q_keys, Q = queries_by_dim[int(d)]
-                part = pdf[dims == d].reset_index(drop=True)
-                for s in range(0, len(part), block_rows):
-                    cdf = part.iloc[s:s + block_rows].reset_index(drop=True)
-                    c_self = cdf[self_col].to_numpy() if self_col else None
-                    C, ties = _stack(cdf["_v"]), _tie_codes(cdf, ckeys)
-                    found = []
-                    for t in range(0, len(q_keys), block_rows):
-                        keys_t = q_keys[t:t + block_rows]
-                        qi, ci, dist = block_top_k(keys_t, Q[t:t + block_rows], ties, C, k,
-                                                   c_self)
-                        out = {out_cols[0]: keys_t[qi]}
-                        for x in ckeys:
-                            out[x] = cdf[x].to_numpy()[ci]
-                        out["distance"] = dist
-                        found.append(pd.DataFrame(out, columns=out_cols))
-                    best = best_of(pd.concat([best, *found], ignore_index=True))
+                whole = pdf[dims == d]
+                for s in range(0, len(whole), block_rows):
+                    part = whole.iloc[s:s + block_rows]
+                    c_self = part[self_col].to_numpy() if self_col else None
+                    qi, ci, dist = tiled_top_k(q_keys, Q, _tie_codes(part, ckeys),
+                                               _stack(part["_v"]), k, c_self, block_rows)
+                    out = {out_cols[0]: q_keys[qi]}
+                    for x in ckeys:
+                        out[x] = part[x].to_numpy()[ci]
+                    out["distance"] = dist
+                    best = best_of(pd.concat([best, pd.DataFrame(out, columns=out_cols)],
+                                             ignore_index=True))
         if len(best):
             yield best
 
     return c.mapInPandas(scan, schema)
 
 
-def _block_pairs(q: DataFrame, c: DataFrame, n_queries: int, query_key: str,
+def _block_pairs(q: DataFrame, c: DataFrame, n_queries: int, dim: int, query_key: str,
                  ckeys: list[str], out_cols: list[str], schema: T.StructType, k: int,
                  block_rows: int, self_col: str | None) -> DataFrame:
-    """Best ``k`` per query within every (query block, candidate block) pair."""
-    qb = _block_count(n_queries, block_rows * TILES_PER_BLOCK)
-    cb = _block_count(c.count(), block_rows * TILES_PER_BLOCK)
+    """Best ``k`` per query within every (query block, candidate block) pair.
+
+    Blocks are as large as memory allows, as each side is shuffled once for every block of
+    the other; smaller tables are cut further, so that all task slots have pairs.
+    """
+    slots = q.sparkSession.sparkContext.defaultParallelism
+    most = max(1, min(block_rows * TILES_PER_BLOCK, BLOCK_VALUES // max(1, dim)))
+    n_candidates = c.count()
+    qb, cb = (max(_block_count(n, most), min(_block_count(n, block_rows), math.isqrt(4 * slots)))
+              for n in (n_queries, n_candidates))
     q = q.select("*", F.size("_v").alias("_dim"),
                  F.pmod(F.xxhash64(query_key), F.lit(qb)).alias("_qb"),
                  F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"))

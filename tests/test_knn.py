@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
+from carelens.operators import knn
 from carelens.operators.knn import approx_knn, exact_knn, within_limit
 
 
@@ -118,3 +120,24 @@ def test_approximate_search_measures_its_recall(spark):
                       exclude_self=True).select("id", "neighbor")
     found = approx_knn(df, "id").select("id", "neighbor")
     assert found.join(exact, ["id", "neighbor"]).count() >= 0.9 * exact.count()
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1.0, 1e20])
+def test_only_near_pairs_are_measured_exactly(monkeypatch, scale):
+    rng = np.random.default_rng(4)
+    rows = rng.standard_normal((3000, 16)) * scale
+    rows[7, 3] = np.inf
+    rows[20:30] = rows[19]
+    keys, measured = np.arange(len(rows)), []
+    exact = knn._squared_distances
+    monkeypatch.setattr(knn, "_squared_distances",
+                        lambda Q, C, qi, ci: measured.append(len(qi)) or exact(Q, C, qi, ci))
+    query, found, _ = knn.tiled_top_k(keys, rows, [keys], rows, 5, keys, tile=500)
+    for q in range(0, len(rows), 7):
+        distance = ((rows - rows[q]) ** 2).sum(1) if q != 7 else np.full(len(rows), np.inf)
+        distance[[q, 7]] = np.inf
+        want = np.lexsort((keys, distance))[:5] if q != 7 else []
+        assert list(found[query == q]) == list(want)
+    if scale == 1.0:
+        # With six tiles of candidates, 5 in each would make 30 a query.
+        assert sum(measured) < 20 * len(rows)
