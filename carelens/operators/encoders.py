@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from carelens.functions.text import tokenize
 
 VECTOR_TYPE = T.ArrayType(T.FloatType())
+# Rows hashed at a time; their sums take several times the memory of the vectors.
+HASHED_ROWS = 1024
 
 
 class Encoder:
@@ -72,7 +74,8 @@ class HashingEncoder(Encoder):
 
         @F.arrow_udf(VECTOR_TYPE)
         def hashed(codes: pa.Array) -> pa.Array:
-            return _hashed_vectors(codes, dim)
+            return pa.concat_arrays([_hashed_vectors(codes.slice(start, HASHED_ROWS), dim)
+                                     for start in range(0, max(1, len(codes)), HASHED_ROWS)])
 
         codes = F.transform(tokenize(text), lambda t: F.xxhash64(t))
         return hashed(codes)
