@@ -50,12 +50,13 @@ def mask_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return governance.mask_customers(typed_customers(spark, tables_dir), mask_key(spark))
 
 
-def purge_expired(spark: SparkSession, table_path: str, as_of: _dt.date,
+def purge_expired(spark: SparkSession, table_path: str, as_of: _dt.date, *layout: object,
                   months: int = governance.RETENTION_MONTHS) -> DataFrame:
     """Clear the day partitions of a table that are older than the cutoff.
 
     Only the expired partitions are written to; all others keep their files.  Rows without
-    a day stay.
+    a day stay.  Callers may pass the ``layout`` that the table was written by (its time,
+    cluster and tie columns); files that stay have it already, so it is not needed.
     """
     table = spark.read.parquet(table_path)
     folders = [c for c in (DAY_COLUMN, BATCH_COLUMN) if c in table.columns]
