@@ -38,6 +38,8 @@ SPACED_WORD = regex.compile(r"\s*\S+|\s+")
 PIECE_CHARS = 100_000
 # Words are forgotten, long ones included, once together they pass this many characters.
 REMEMBERED_CHARS = 4_000_000
+# Text encoded at a time where the ids are written out, which takes memory of its own.
+WRITTEN_BYTES = 1_000_000
 WORD = 64
 
 
@@ -119,15 +121,15 @@ class ByteBpe:
         lengths = np.array([len(p) for p in pre_tokens], np.int64)
         token = self.of_byte[np.frombuffer(b"".join(pre_tokens), np.uint8)]
         n = len(token)
-        owner = np.repeat(np.arange(len(pre_tokens)), lengths)
+        owner = np.repeat(np.arange(len(pre_tokens), dtype=np.int32), lengths)
         # Linked lists with an end mark at position n; rank[p] is that of p and its next.
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         last = np.cumsum(lengths)[lengths > 0] - 1
         after[last] = n
         before[last + 1] = n
         if n:
             before[0] = n
-        rank = np.full(n + 1, self.size, np.int64)
+        rank = np.full(n + 1, self.size, np.int32)
         open_ = np.flatnonzero(after[:n] < n)
         rank[open_] = self._rank(token[open_], token[open_ + 1])
         queue = RankBuckets(self.size)
@@ -288,7 +290,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks_path)
-        for part, texts in text_blocks(batches):
+        for part, texts in text_blocks(batches, max_bytes=WRITTEN_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), _as_lists(bpe.encode(texts))], ["id", "ids"])
         bpe.forget()

@@ -46,6 +46,8 @@ SIZE_STEP = 1.5
 # Tokens that stand in a larger share of the texts are common; they are told apart by bucket.
 COMMON_SHARE = 1 / 1000
 BUCKETS = 1 << 22
+# Column that tells the rows of a table apart.
+ROW = "_row"
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 
 
@@ -367,20 +369,30 @@ def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row, that with the smallest id, of each group of similar texts.
 
-    Rows are told apart by number, as ids may be null or repeated: a null id comes last, and
-    of equal ids one row stays.  Texts without a word all stay.
+    Rows are told apart by a hash of id and text, so no copy of the documents is written.  Ids
+    may be null or repeated: a null id comes last, and of equal ids one row stays.  Texts
+    without a word all stay.
     """
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"),
-                                  F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")),
-                      "numbered-documents")
-    texts = numbered.select("row", F.col("doc")[text_col].alias("text"))
-    groups = stored(similar_groups(texts, words, percent, id_col="row")
-                    .select("row", "component_id"), "similar-rows")
-    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1")
+    row = F.xxhash64(F.isnull(F.col(f"`{id_col}`")), F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+    texts = docs.select(row.alias("row"), F.col(f"`{id_col}`").alias("id"),
+                        F.col(f"`{text_col}`").alias("text"))
+    groups = stored(similar_groups(texts, words, percent, id_col="row").where("n_shingles > 0")
+                    .groupBy("row").agg(F.first("component_id").alias("component_id"),
+                                        F.count("*").alias("n")), "similar-rows")
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("sets")).where("sets > 1")
     members = groups.join(shared, "component_id").join(
-        numbered.select("row", F.col("doc")[id_col].alias("id")), "row")
+        texts.select("row", "id").distinct(), "row")
     stays = members.groupBy("component_id").agg(
         F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias("stays"))
     copies = stored(members.join(stays, "component_id").where("row <> stays").select("row"),
                     "near-copies")
-    return numbered.join(broadcast_if_small(copies), "row", "left_anti").select("doc.*")
+    left = docs.withColumn(ROW, row).join(
+        broadcast_if_small(copies.withColumnRenamed("row", ROW)), ROW, "left_anti")
+    # Rows that agree in id and text share their hash; only these are shuffled.
+    repeated = stored(groups.where("n > 1").select(F.col("row").alias(ROW)), "repeated-rows")
+    if repeated.isEmpty():
+        return left.select(*[F.col(f"`{c}`") for c in docs.columns])
+    repeated = broadcast_if_small(repeated)
+    return left.join(repeated, ROW, "left_anti").unionByName(
+        left.join(repeated, ROW, "left_semi").dropDuplicates([ROW])).select(
+            *[F.col(f"`{c}`") for c in docs.columns])

@@ -29,7 +29,8 @@ from pyspark.sql.types import StringType
 
 from carelens.llm.blocks import text_blocks
 from carelens.llm.hashing import GOLDEN, mix
-from carelens.llm.joins import Scratch, broadcast_if_small, join_counted, stored
+from carelens.llm.joins import (BROADCAST_ROWS, Scratch, broadcast_if_small, join_counted,
+                                stored)
 
 MIN_WORDS = 4
 LEADING = 3
@@ -37,6 +38,10 @@ DIGIT = re.compile(r"\d")
 VARIABLE = "<*>"
 # Words are counted in so many buckets, whatever the number of lines.
 BUCKETS = 1 << 18
+# Text parsed at a time; its lines take many times as much.
+TEXT_BYTES = 1_000_000
+# Lists of dropped lines are broadcast up to so many numbers.
+DROPPED_NUMBERS = 4 * BROADCAST_ROWS
 # Lines that may differ in more words than this have single words as keys, not pairs.
 PAIRED = 3
 
@@ -63,7 +68,7 @@ def _text_key(text: Column) -> Column:
 
 def _parsed_lines(docs: DataFrame, min_words: int) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_blocks(batches):
+        for part, texts in text_blocks(batches, max_bytes=TEXT_BYTES):
             rows = [(row, at, *found) for row, text in enumerate(texts)
                     for at, line in enumerate(text.split("\n"))
                     if (found := parse_line(line, min_words))]
@@ -224,7 +229,12 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     ``count_into`` names a further column for the number of lines that went.
     """
-    drops = recurring_lines(docs, id_col, text_col, min_words).alias("drops")
+    drops = recurring_lines(docs, id_col, text_col, min_words)
+    numbers = drops.agg(F.sum(F.size("places") + 1)).first()[0] or 0
+    if numbers <= DROPPED_NUMBERS:
+        # Whole documents are shuffled only when the lists are too long for a broadcast.
+        drops = F.broadcast(drops)
+    drops = drops.alias("drops")
     own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
     joined = docs.alias("docs").join(
         drops, _text_key(own[text_col]) == F.col("drops.text_key"), "left")

@@ -23,12 +23,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.joins import stored
+from carelens.llm.joins import broadcast_if_small, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 WINDOW = 5
+# Column that tells texts apart.
+TEXT_KEY = "_text_key"
 GOOD, BAD, ABSTAIN = 1, -1, 0
 
 
@@ -210,10 +212,16 @@ def judge(counts: Column, model: RuleModel) -> Column:
 def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that the rules reject.
 
-    The counts of every text are stored with its row, so that fitting and judging the rules
-    do not each go over the texts.
+    The counts of every text are stored by a hash of the text, so that fitting and judging
+    the rules do not each go over the texts, and no copy of the documents is written.
     """
-    counted = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                                 text_counts(F.col(text_col)).alias("counts")), "quality-counts")
+    text = F.col(f"`{text_col}`")
+    key = F.xxhash64(text, F.length(text))
+    counted = stored(docs.select(key.alias(TEXT_KEY), text_counts(text).alias("counts")),
+                     "quality-counts")
     counts = F.col("counts")
-    return counted.where(judge(counts, fit_rules(counted, counts))).select("doc.*")
+    rejected = stored(counted.where(~judge(counts, fit_rules(counted, counts)))
+                      .select(TEXT_KEY).distinct(), "rejected-texts")
+    return docs.withColumn(TEXT_KEY, key).join(
+        broadcast_if_small(rejected), TEXT_KEY, "left_anti").select(
+            *[F.col(f"`{c}`") for c in docs.columns])
