@@ -267,12 +267,13 @@ def _block_pairs(q: DataFrame, c: DataFrame, n_queries: int, dim: int, query_key
     n_candidates = c.count()
     qb, cb = (max(_block_count(n, most), min(_block_count(n, block_rows), math.isqrt(4 * slots)))
               for n in (n_queries, n_candidates))
+    # A cogroup sends keys of different types to different tasks, so both sides use int.
     q = q.select("*", F.size("_v").alias("_dim"),
-                 F.pmod(F.xxhash64(query_key), F.lit(qb)).alias("_qb"),
+                 F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int").alias("_qb"),
                  F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"))
     c = c.select("*", F.size("_v").alias("_dim"),
-                 F.pmod(F.xxhash64(*ckeys), F.lit(cb)).alias("_cb"),
-                 F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"))
+                 F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
+                 F.pmod(F.xxhash64(*ckeys), F.lit(cb)).cast("int").alias("_cb"))
 
     pandas_types = _pandas_types(schema)
 

@@ -82,6 +82,22 @@ def test_self_join_matches_brute_force(spark, broadcast_bytes):
     assert_same_hits(got, brute_force(rows, rows, 5, exclude_self=True))
 
 
+def test_every_pair_of_blocks_meets_on_separate_partitions(spark):
+    rows = list(enumerate(_vectors(120, 6, seed=9)))
+    q = spark.createDataFrame(rows, "qid long, embedding array<double>")
+    c = spark.createDataFrame(rows, "cid long, embedding array<double>")
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    # Adaptive execution would bring a table this small together in one partition.
+    spark.conf.set(adaptive, "false")
+    try:
+        got = as_table(exact_knn(q, c, "qid", ["cid"], block_rows=16, exclude_self=True,
+                                 broadcast_bytes=0), "qid", "cid")
+    finally:
+        spark.conf.set(adaptive, before)
+    assert_same_hits(got, brute_force(rows, rows, 5, exclude_self=True))
+
+
 def test_fewer_candidates_than_k(spark):
     q = spark.createDataFrame([(1, [0.0, 0.0])], "qid long, embedding array<double>")
     c = spark.createDataFrame([(5, [1.0, 1.0]), (6, [0.5, 0.0])], "cid long, embedding array<double>")
