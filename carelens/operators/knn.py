@@ -6,8 +6,9 @@ matrix is broadcast and every task scores its own candidate rows where they are
 read, keeping the best ``k`` per query: the candidates are never shuffled or
 counted, and the shuffle carries ``queries x k`` rows per candidate partition.
 Otherwise both sides are cut into large hash blocks of bounded size; each (query block,
-candidate block) pair meets in one task (a cogroup), where NumPy screens it in small
-tiles and keeps only the best ``k`` candidates per query, so the shuffle carries
+candidate block) pair is one partition.  Its task holds the queries while the candidates
+pass by in portions, which NumPy screens in small tiles, and keeps only the best ``k``
+candidates per query, so no task holds a whole candidate block and the last shuffle carries
 ``queries x candidate blocks x k`` rows, never all pairs.  Either way a final window
 keeps the global top ``k`` per query.  Ties are broken by the candidate key columns.
 
@@ -20,10 +21,14 @@ the whole table is enough, are searched exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +39,12 @@ DEFAULT_BLOCK_ROWS = 2048
 # Every task keeps the best hits of all these queries, so it is small.
 BROADCAST_QUERY_BYTES = 8 * 1024 * 1024
 MAX_DISTANCE = 1.8
-_PAIR_CHUNK = 16384
-# Score tiles along each side of a shuffled block pair, and the vector elements it may hold.
-TILES_PER_BLOCK = 16
-BLOCK_VALUES = 1 << 21
+_PAIR_CHUNK = 4096
+# Vector elements of a query block (held by a task), a candidate block, and the portion of
+# it that is scored at a time.
+QUERY_VALUES = 1 << 23
+CANDIDATE_VALUES = 1 << 25
+PORTION_VALUES = 1 << 22
 # Approximate search: sampled queries, their least recall, and the block sizes tried.
 RECALL_SAMPLE = 256
 LEAST_RECALL = 0.95
@@ -96,35 +103,42 @@ def _with_column(rows: np.ndarray, column: np.ndarray, usable: np.ndarray,
 
 
 def tiled_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: np.ndarray,
-                k: int, c_self: np.ndarray | None = None, tile: int = DEFAULT_BLOCK_ROWS):
+                k: int, c_self: np.ndarray | None = None, tile: int = DEFAULT_BLOCK_ROWS,
+                within: np.ndarray | None = None):
     """Best ``k`` candidates per query of one block pair.
 
     Returns (query index, candidate index, exact squared distance) arrays, at most
     ``k`` per query, ordered by distance then by the candidate tie keys.  Tiles of at most
     ``tile**2`` pairs are screened in single precision by half the squared distance less
     that of the query to the origin.  What may be among the best so far, given the largest
-    rounding error, is measured exactly, so screening cannot change ranks.
+    rounding error, is measured exactly, so screening cannot change ranks.  ``within`` gives
+    a squared distance per query beyond which candidates are of no interest.
     """
     qn, cn = (np.einsum("ij,ij->i", x, x, dtype=np.float64) for x in (Q, C))
     q_ok, c_ok = np.isfinite(qn), np.isfinite(cn)
     largest = cn[c_ok].max(initial=0.0)
     single = max(largest, qn[q_ok].max(initial=0.0)) < 1e30
     limits = np.finfo(np.float32 if single else np.float64)
-    left = _with_column(-Q, np.ones(len(Q)), q_ok, limits.dtype)
+    left = _with_column(Q, -np.ones(len(Q)), q_ok, limits.dtype)
+    np.negative(left, out=left)
     right = _with_column(C, np.where(c_ok, cn / 2, np.inf), c_ok, limits.dtype)
     error = limits.tiny + (Q.shape[1] + 8) * limits.eps * (
         np.sqrt(np.where(q_ok, qn, 0) * largest) + largest)
     own_q, own_c = ((np.zeros(0, np.int64),) * 2 if c_self is None
                     else _own_pairs(q_keys, c_self))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    scores = np.empty((min(tile, len(Q)), min(tile, len(C))), limits.dtype)
     for s in range(0, len(Q), tile):
         n = min(tile, len(Q) - s)
         slack, norms = error[s:s + n], qn[s:s + n]
         bound = np.where(q_ok[s:s + n], np.inf, -np.inf)
+        if within is not None:
+            bound = np.minimum(bound, (within[s:s + n] - norms) / 2 + slack)
         mine = slice(*np.searchsorted(own_q, (s, s + n)))
         best = found[0]
         for t in range(0, len(C), tile):
-            near = left[s:s + n] @ right[t:t + tile].T
+            near = np.matmul(left[s:s + n], right[t:t + tile].T,
+                             out=scores[:n, :min(tile, len(C) - t)])
             here = (own_c[mine] >= t) & (own_c[mine] < t + tile)
             near[own_q[mine][here] - s, own_c[mine][here] - t] = np.inf
             if near.shape[1] >= k and np.isposinf(bound).any():
@@ -263,36 +277,92 @@ def _block_pairs(q: DataFrame, c: DataFrame, n_queries: int, dim: int, query_key
     the other; smaller tables are cut further, so that all task slots have pairs.
     """
     slots = q.sparkSession.sparkContext.defaultParallelism
-    most = max(1, min(block_rows * TILES_PER_BLOCK, BLOCK_VALUES // max(1, dim)))
-    n_candidates = c.count()
-    qb, cb = (max(_block_count(n, most), min(_block_count(n, block_rows), math.isqrt(4 * slots)))
-              for n in (n_queries, n_candidates))
-    # A cogroup sends keys of different types to different tasks, so both sides use int.
-    q = q.select("*", F.size("_v").alias("_dim"),
-                 F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int").alias("_qb"),
-                 F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"))
-    c = c.select("*", F.size("_v").alias("_dim"),
-                 F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-                 F.pmod(F.xxhash64(*ckeys), F.lit(cb)).cast("int").alias("_cb"))
-
-    pandas_types = _pandas_types(schema)
-
-    def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or cdf.empty:
-            return _empty(out_cols, pandas_types)
-        q_keys = qdf[query_key].to_numpy()
-        c_self = cdf[self_col].to_numpy() if self_col else None
-        qi, ci, dist = tiled_top_k(q_keys, _stack(qdf["_v"]), _tie_codes(cdf, ckeys),
-                                   _stack(cdf["_v"]), k, c_self, block_rows)
-        out = {out_cols[0]: q_keys[qi]}
-        for x in ckeys:
-            out[x] = cdf[x].to_numpy()[ci]
-        out["distance"] = dist
-        return pd.DataFrame(out, columns=out_cols)
-
-    return (q.groupBy("_dim", "_qb", "_cb")
-            .cogroup(c.groupBy("_dim", "_qb", "_cb"))
-            .applyInPandas(score, schema))
+    qb, cb = (max(_block_count(n * dim, values),
+                  min(_block_count(n, block_rows), math.isqrt(4 * slots)))
+              for n, values in ((n_queries, QUERY_VALUES), (c.count(), CANDIDATE_VALUES)))
+
+    def placed(side: DataFrame, keys: Sequence[str], own: int, others: int, own_step: int,
+               other_step: int, is_candidate: int) -> DataFrame:
+        """Every row once for each block of the other side, with the number of the pair."""
+        block = F.pmod(F.xxhash64(*keys), F.lit(own)).cast("int")
+        return side.select(
+            "*", (F.size("_v") * 2 + is_candidate).alias("_group"),
+            F.explode(F.transform(F.sequence(F.lit(0), F.lit(others - 1)),
+                                  lambda other: block * own_step + other * other_step))
+            .alias("_pair"))
+
+    queries = placed(q, [query_key], qb, cb, cb, 1, 0).withColumnRenamed(query_key, out_cols[0])
+    pairs = (queries.unionByName(placed(c, ckeys, cb, qb, 1, cb, 1), allowMissingColumns=True)
+             .repartitionById(qb * cb, F.col("_pair")).sortWithinPartitions("_group"))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, vectors, length = None, None, None
+        for group, parts in groupby(_runs(batches), itemgetter(0)):
+            rows = (part for _, part in parts)
+            if group % 2 == 0:
+                held, length = pa.Table.from_batches(rows), group // 2
+                # Only the keys and one copy of the vectors stay.
+                keys, vectors = pa.concat_arrays(held[out_cols[0]].chunks), _matrix(held, length)
+                del held
+            elif length == group // 2:
+                hits = _nearest_passing(keys, vectors, rows, ckeys, k, block_rows, self_col)
+                hits = hits.append_column(out_cols[0], keys.take(hits["_row"]))
+                yield from hits.select(out_cols).to_batches(max_chunksize=_PAIR_CHUNK)
+
+    return pairs.mapInArrow(search, schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Stretches of rows that are equal in ``_group``, with its value."""
+    for batch in batches:
+        group = batch.column("_group").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield int(group[start]), batch.slice(start, end - start)
+
+
+def _portions(parts: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= least_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _matrix(rows: pa.Table, length: int) -> np.ndarray:
+    chunks = [x.flatten().to_numpy(zero_copy_only=False) for x in rows["_v"].chunks]
+    return np.concatenate(chunks).reshape(len(rows), length)
+
+
+def _key_codes(rows: pa.Table, cols: Sequence[str]) -> list[np.ndarray]:
+    """Integer codes that sort like the key values, nulls first."""
+    return [pc.rank(rows[c], "ascending", null_placement="at_start", tiebreaker="dense")
+            .to_numpy() for c in cols]
+
+
+def _nearest_passing(keys: pa.Array, Q: np.ndarray, candidates: Iterable[pa.RecordBatch],
+                     ckeys: list[str], k: int, tile: int, self_col: str | None) -> pa.Table:
+    """Best ``k`` of the passing candidates for every query (``_row``), all of one length."""
+    length, q_keys = Q.shape[1], keys.to_numpy(zero_copy_only=False)
+    within = np.full(len(Q), np.inf)
+    best = None
+    for portion in _portions(candidates, max(1, PORTION_VALUES // max(1, length))):
+        c_self = portion[self_col].to_numpy() if self_col else None
+        row, found, distance = tiled_top_k(q_keys, Q, _key_codes(portion, ckeys),
+                                           _matrix(portion, length), k, c_self, tile, within)
+        hits = (portion.select(ckeys).take(pa.array(found))
+                .append_column("_row", pa.array(row)).append_column("distance", pa.array(distance)))
+        best = hits if best is None else pa.concat_tables([best, hits])
+        best = best.take(pa.array(_first_k(best["_row"].to_numpy(), best["distance"].to_numpy(),
+                                           _key_codes(best, ckeys), k)))
+        held = np.bincount(best["_row"].to_numpy(), minlength=len(Q))
+        last = np.cumsum(held)[held == k] - 1
+        within[held == k] = best["distance"].to_numpy()[last]
+    return best
 
 
 def within_limit(hits: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:

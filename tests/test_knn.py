@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelens.operators import knn
@@ -98,6 +99,26 @@ def test_every_pair_of_blocks_meets_on_separate_partitions(spark):
     assert_same_hits(got, brute_force(rows, rows, 5, exclude_self=True))
 
 
+def test_candidates_pass_held_queries_in_portions(monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((3000, 8)).astype(np.float32)
+    rows[1500:1600] = rows[:100]
+    keys = pa.array(np.arange(len(rows)))
+    batches = [pa.record_batch({"cid": keys[s:s + 100], "_v": pa.array(list(rows[s:s + 100]))})
+               for s in range(0, len(rows), 100)]
+    sizes, top_k = [], knn.tiled_top_k
+    monkeypatch.setattr(knn, "PORTION_VALUES", 8 * 250)
+    monkeypatch.setattr(knn, "tiled_top_k",
+                        lambda *args: sizes.append(len(args[3])) or top_k(*args))
+    best = knn._nearest_passing(keys, rows, iter(batches), ["cid"], 5, 64, "cid")
+    assert max(sizes) == 300
+    got = best["cid"].to_numpy().reshape(len(rows), 5)
+    for q in range(0, len(rows), 50):
+        distance = ((rows.astype(np.float64) - rows[q]) ** 2).sum(1)
+        distance[q] = np.inf
+        assert list(got[q]) == list(np.lexsort((np.arange(len(rows)), distance))[:5])
+
+
 def test_fewer_candidates_than_k(spark):
     q = spark.createDataFrame([(1, [0.0, 0.0])], "qid long, embedding array<double>")
     c = spark.createDataFrame([(5, [1.0, 1.0]), (6, [0.5, 0.0])], "cid long, embedding array<double>")
