@@ -12,10 +12,10 @@ candidates per query, so no task holds a whole candidate block and the last shuf
 ``queries x candidate blocks x k`` rows, never all pairs.  Either way a final window
 keeps the global top ``k`` per query.  Ties are broken by the candidate key columns.
 
-Approximate search orders the rows by several random-hyperplane codes and searches
-blocks of consecutive codes exactly.  The block size follows from the recall that a
-sample of queries would have; vectors without clusters, for which no block size below
-the whole table is enough, are searched exactly.
+Approximate search divides the rows several times into cells, each time around other
+sampled rows, and searches every cell exactly.  The number of divisions follows from the
+recall that a sample of queries has, so that it suits vectors with and without clusters.
+Tables for which cells would cost more than all pairs are searched exactly.
 """
 
 from __future__ import annotations
@@ -45,10 +45,15 @@ _PAIR_CHUNK = 4096
 QUERY_VALUES = 1 << 23
 CANDIDATE_VALUES = 1 << 25
 PORTION_VALUES = 1 << 22
-# Approximate search: sampled queries, their least recall, and the block sizes tried.
+# Approximate search: sampled queries, their least recall, the rows that cells are drawn
+# around, and the most divisions into cells.
 RECALL_SAMPLE = 256
-LEAST_RECALL = 0.95
-APPROX_BLOCK_ROWS = tuple(256 << i for i in range(9))
+LEAST_RECALL = 0.94
+CENTRE_SAMPLE = 8192
+MOST_DIVISIONS = 96
+# Handing a row to one more cell takes as long as comparing it with this many others.
+ROWS_PER_COPY = 6000
+_FOLDS = 16
 
 
 def usable_vector(vec: Column) -> Column:
@@ -102,6 +107,15 @@ def _with_column(rows: np.ndarray, column: np.ndarray, usable: np.ndarray,
     return out
 
 
+def _bound_of_k(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row a value that at least ``k`` scores do not exceed, close to the ``k``-th smallest."""
+    groups = scores.shape[1] // _FOLDS
+    if groups >= 4 * k:
+        # The k-th smallest of the groups' minima; far fewer values to put in order.
+        scores = scores[:, :groups * _FOLDS].reshape(len(scores), _FOLDS, groups).min(axis=1)
+    return np.partition(scores, k - 1, axis=1)[:, k - 1]
+
+
 def tiled_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: np.ndarray,
                 k: int, c_self: np.ndarray | None = None, tile: int = DEFAULT_BLOCK_ROWS,
                 within: np.ndarray | None = None):
@@ -119,8 +133,6 @@ def tiled_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: n
     largest = cn[c_ok].max(initial=0.0)
     single = max(largest, qn[q_ok].max(initial=0.0)) < 1e30
     limits = np.finfo(np.float32 if single else np.float64)
-    left = _with_column(Q, -np.ones(len(Q)), q_ok, limits.dtype)
-    np.negative(left, out=left)
     right = _with_column(C, np.where(c_ok, cn / 2, np.inf), c_ok, limits.dtype)
     error = limits.tiny + (Q.shape[1] + 8) * limits.eps * (
         np.sqrt(np.where(q_ok, qn, 0) * largest) + largest)
@@ -131,18 +143,20 @@ def tiled_top_k(q_keys: np.ndarray, Q: np.ndarray, c_tie: list[np.ndarray], C: n
     for s in range(0, len(Q), tile):
         n = min(tile, len(Q) - s)
         slack, norms = error[s:s + n], qn[s:s + n]
+        left = _with_column(Q[s:s + n], -np.ones(n), q_ok[s:s + n], limits.dtype)
+        np.negative(left, out=left)
         bound = np.where(q_ok[s:s + n], np.inf, -np.inf)
         if within is not None:
             bound = np.minimum(bound, (within[s:s + n] - norms) / 2 + slack)
         mine = slice(*np.searchsorted(own_q, (s, s + n)))
         best = found[0]
         for t in range(0, len(C), tile):
-            near = np.matmul(left[s:s + n], right[t:t + tile].T,
+            near = np.matmul(left, right[t:t + tile].T,
                              out=scores[:n, :min(tile, len(C) - t)])
             here = (own_c[mine] >= t) & (own_c[mine] < t + tile)
             near[own_q[mine][here] - s, own_c[mine][here] - t] = np.inf
             if near.shape[1] >= k and np.isposinf(bound).any():
-                bound = np.minimum(bound, np.partition(near, k - 1, axis=1)[:, k - 1] + 2 * slack)
+                bound = np.minimum(bound, _bound_of_k(near, k) + 2 * slack)
             close = near <= np.minimum(bound, limits.max).astype(limits.dtype)[:, None]
             qi, ci = np.divmod(np.flatnonzero(close), near.shape[1])
             if not len(qi):
@@ -370,95 +384,123 @@ def within_limit(hits: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFra
     return hits.where(F.col("distance") <= F.lit(max_distance))
 
 
-def _block_rows_for_recall(placed: DataFrame, base: DataFrame, key: str, k: int, seed: int,
-                           sizes: Sequence[int]) -> int | None:
-    """The smallest of ``sizes`` whose blocks hold enough of a sample's true neighbours.
+def _nearest_centre(M: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half = np.einsum("ij,ij->i", centres, centres) / 2
+    return np.concatenate([np.argmin(half - M[s:s + 1024] @ centres.T, axis=1)
+                           for s in range(0, len(M), 1024)])
+
+
+def _divisions(centres: np.ndarray, cells: int, seed: int) -> Iterator[np.ndarray]:
+    """For one division after another, the rows of ``centres`` that its cells lie around."""
+    for division in range(MOST_DIVISIONS):
+        drawn = np.random.default_rng([seed, division]).permutation(len(centres))[:cells]
+        yield centres[drawn]
+
+
+def _divisions_for_recall(near: list[tuple[np.ndarray, np.ndarray]],
+                          drawn: dict[int, tuple[np.ndarray, int]], seed: int) -> int | None:
+    """How many divisions bring enough pairs of near vectors together in a cell.
 
-    The sample's neighbours come from an exact search.  A neighbour is found when it
-    shares a block with its query in any ordering; codes that are cut into pieces count
-    with the share of rows in one piece.  None when no size is enough.
+    ``near`` holds matrices of queries and their neighbours, row by row; ``drawn`` the
+    centres and the number of cells by vector length.  None when all are not enough.
     """
-    sample = base.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(RECALL_SAMPLE)
-    truth = exact_knn(sample, base.withColumnRenamed(key, "neighbor"), key, ["neighbor"],
-                      "_v", "_v", k, exclude_self=True).select(F.col(key).alias("_q"), "neighbor")
-    where = placed.select(key, "_t", "_start", "_rows")
-    own = where.select(F.col(key).alias("_q"), "_t", F.col("_start").alias("_q_start"),
-                       F.col("_rows").alias("_q_rows"))
-    pairs = (where.withColumnRenamed(key, "neighbor").join(F.broadcast(truth), "neighbor")
-             .join(own.join(F.broadcast(sample.select(F.col(key).alias("_q"))), "_q"),
-                   ["_q", "_t"]))
-    met = [F.max(F.when(F.floor(F.col("_start") / b) == F.floor(F.col("_q_start") / b),
-                        F.least(F.lit(1.0), b / F.greatest("_rows", "_q_rows")))
-                 .otherwise(0.0)).alias(str(b)) for b in sizes]
-    recall = (pairs.groupBy("_q", "neighbor").agg(*met)
-              .agg(*[F.avg(str(b)).alias(str(b)) for b in sizes]).first())
-    return next((b for b in sizes if (recall[str(b)] or 0.0) >= LEAST_RECALL), None)
+    met = [np.full(len(Q), Q.shape[1] not in drawn) for Q, _ in near]
+    known = [i for i, (Q, _) in enumerate(near) if Q.shape[1] in drawn]
+    steps = zip(*[_divisions(*drawn[near[i][0].shape[1]], seed) for i in known])
+    for done, centres in enumerate(steps, 1):
+        for i, around in zip(known, centres):
+            met[i] |= np.equal(*(_nearest_centre(side, around) for side in near[i]))
+        if np.concatenate(met).mean() >= LEAST_RECALL:
+            return done
+    return None
+
+
+def _by_length(*sides: Sequence[Sequence[float]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Lists of vectors as matrices, one set for each vector length."""
+    lengths = np.array([len(v) for v in sides[0]])
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield tuple(np.array([side[i] for i in rows], dtype=np.float64) for side in sides)
 
 
 def approx_knn(vectors: DataFrame, key: str, vector: str = "embedding", k: int = DEFAULT_K,
-               orderings: int = 12, bits: int = 16, block_rows: int | None = None,
-               seed: int = 17) -> DataFrame:
+               block_rows: int | None = None, seed: int = 17) -> DataFrame:
     """Approximate top ``k`` other rows per row, with exact distances.
 
-    Each of ``orderings`` random-hyperplane sign patterns gives every row a code.  Rows
-    with neighbouring codes form blocks of about ``block_rows`` rows, and each block is
-    searched exactly.  A code with more rows than that is cut into pieces by key hash.
-    Without ``block_rows`` the size is the smallest that reaches ``LEAST_RECALL`` on a
-    sample of ``RECALL_SAMPLE`` queries; when blocks would cost as much as the whole
-    table, or none is large enough, the search is exact.  Returns
+    The rows are divided into cells of about ``block_rows`` rows, each row going to the
+    nearest of some sampled rows, and each cell is searched exactly.  This is repeated
+    around other rows until a sample of ``RECALL_SAMPLE`` queries finds the share
+    ``LEAST_RECALL`` of its true neighbours.  Without ``block_rows``, tables for which that
+    takes longer than comparing all pairs are searched exactly.  Returns
     ``key, rank, neighbor, distance``.
     """
     base = (vectors.where(usable_vector(F.col(vector)))
             .select(F.col(key), F.col(vector).alias("_v")))
-    key_type = vectors.schema[key].dataType
-    weights = np.left_shift(1, np.arange(bits - 1, -1, -1)).astype(np.int64)
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def sign_codes(vs: pd.Series) -> pd.Series:
-        arrs = [np.asarray(v, dtype=np.float64) for v in vs.to_numpy()]
-        dims = np.array([len(a) for a in arrs])
-        out = np.zeros((len(arrs), orderings), dtype=np.int64)
-        for d in np.unique(dims):
-            idx = np.flatnonzero(dims == d)
-            M = np.stack([arrs[i] for i in idx])
-            for t in range(orderings):
-                planes = np.random.default_rng([seed, t, int(d)]).standard_normal((bits, int(d)))
-                out[idx, t] = ((M @ planes.T) >= 0).astype(np.int64) @ weights
+    n = base.count()
+
+    def exact() -> DataFrame:
+        return exact_knn(base, base.withColumnRenamed(key, "neighbor"), key, ["neighbor"],
+                         "_v", "_v", k, exclude_self=True)
+
+    size = block_rows or max(DEFAULT_BLOCK_ROWS, 4 * n // CENTRE_SAMPLE)
+    # Vectors without clusters take some 16 divisions and more.
+    if block_rows is None and n <= 16 * (size + ROWS_PER_COPY):
+        return exact()
+
+    def sample(rows: int, order: int) -> DataFrame:
+        return base.orderBy(F.xxhash64(F.col(key), F.lit(order)), key).limit(rows)
+
+    centres = [r["_v"] for r in sample(CENTRE_SAMPLE, seed).collect()]
+    drawn = {M.shape[1]: (np.unique(M, axis=0), max(1, round(n * len(M) / len(centres) / size)))
+             for M, in _by_length(centres)}
+    asked = sample(RECALL_SAMPLE, seed + 1)
+    truth = exact_knn(asked, base.withColumnRenamed(key, "neighbor"), key, ["neighbor"],
+                      "_v", "_v", k, exclude_self=True)
+    near = (base.select(F.col(key).alias("neighbor"), F.col("_v").alias("_near"))
+            .join(F.broadcast(truth.join(asked, key)), "neighbor").select("_v", "_near").collect())
+    divisions = _divisions_for_recall(list(_by_length(*zip(*near))), drawn, seed) if near else None
+    if divisions is None or block_rows is None and divisions * (size + ROWS_PER_COPY) >= n:
+        return exact()
+
+    # Of many equal vectors only those with the k + 1 smallest keys can be neighbours.
+    copies = Window.partitionBy(F.xxhash64("_v"), "_v").orderBy(key)
+    first = base.withColumn("_copy", F.dense_rank().over(copies)).where(F.col("_copy") <= k + 1)
+    shared = base.sparkSession.sparkContext.broadcast(drawn)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def cells(vs: pd.Series) -> pd.Series:
+        lengths = vs.map(len).to_numpy()
+        out = np.zeros((len(vs), divisions), dtype=np.int32)
+        for length in np.intersect1d(lengths, list(shared.value)):
+            rows = np.flatnonzero(lengths == length)
+            M = _stack(vs.iloc[rows]).astype(np.float64)
+            for division, around in zip(range(divisions), _divisions(*shared.value[length], seed)):
+                out[rows, division] = _nearest_centre(M, around)
         return pd.Series(list(out))
 
-    coded = (base.select("*", F.size("_v").alias("_dim"))
-             .select("*", F.posexplode(sign_codes("_v")).alias("_t", "_code")))
-    # One row per code in use, at most orderings * 2**bits for each vector length.
-    before = (Window.partitionBy("_dim", "_t").orderBy("_code")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    codes = (coded.groupBy("_dim", "_t", "_code").agg(F.count(F.lit(1)).alias("_rows"))
-             .withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
-    placed = coded.join(codes, ["_dim", "_t", "_code"])
-
-    if block_rows is None:
-        n = base.count()
-        sizes = [b for b in APPROX_BLOCK_ROWS if b * orderings < n]
-        block_rows = (_block_rows_for_recall(placed, base, key, k, seed, sizes)
-                      if sizes else None)
-        if block_rows is None:
-            return exact_knn(base, base.withColumnRenamed(key, "neighbor"), key, ["neighbor"],
-                             "_v", "_v", k, exclude_self=True)
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        keys, M = block[key].to_numpy(), _stack(block["_v"])
-        qi, ci, dist = tiled_top_k(keys, M, _tie_codes(block, [key]), M, k, keys)
-        return pd.DataFrame({key: keys[qi], "neighbor": keys[ci], "distance": dist})
-
-    out_schema = T.StructType([T.StructField(key, key_type),
-                               T.StructField("neighbor", key_type),
+    key_type = vectors.schema[key].dataType
+    out_schema = T.StructType([T.StructField(key, key_type), T.StructField("neighbor", key_type),
                                T.StructField("distance", T.DoubleType())])
-    pieces = F.ceil(F.col("_rows") / block_rows)
-    found = (placed.select(key, "_v", "_dim", "_t",
-                           F.floor(F.col("_start") / block_rows).alias("_block"),
-                           F.pmod(F.xxhash64(key), pieces).alias("_piece"))
-             .groupBy("_dim", "_t", "_block", "_piece").applyInPandas(search, out_schema)
-             .dropDuplicates([key, "neighbor"]))
+
+    def search(cell: pa.Table) -> pa.Table:
+        keys = cell[key].to_numpy()
+        M = _matrix(cell, len(cell["_v"][0]))
+        row, found, distance = tiled_top_k(keys, M, _key_codes(cell, [key]), M, k, keys)
+        return pa.table([cell[key].take(pa.array(row)), cell[key].take(pa.array(found)),
+                         pa.array(distance)], names=out_schema.names)
+
+    found = (first.select(key, "_v", F.size("_v").alias("_length"),
+                          F.posexplode(cells("_v")).alias("_division", "_cell"))
+             .groupBy("_length", "_division", "_cell").applyInArrow(search, out_schema)
+             .groupBy(key, "neighbor").agg(F.min("distance").alias("distance")))
+    # The other copies have the first ones as neighbours.
+    last = first.where(F.col("_copy") == k + 1).select("_v", F.col(key).alias("_last")).distinct()
+    others = base.join(last, "_v").where((F.col(key) > F.col("_last"))
+                                         & F.forall("_v", lambda x: F.abs(x) < float("inf")))
+    copied = (others.join(first.where(F.col("_copy") <= k)
+                          .select("_v", F.col(key).alias("neighbor")).distinct(), "_v")
+              .select(key, "neighbor", F.lit(0.0).alias("distance")))
     order = Window.partitionBy(key).orderBy("distance", "neighbor")
-    return (found.withColumn("rank", F.row_number().over(order))
+    return (found.unionByName(copied).withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select(key, F.col("rank").cast("int"), "neighbor", "distance"))

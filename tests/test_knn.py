@@ -178,3 +178,27 @@ def test_only_near_pairs_are_measured_exactly(monkeypatch, scale):
     if scale == 1.0:
         # With six tiles of candidates, 5 in each would make 30 a query.
         assert sum(measured) < 20 * len(rows)
+
+
+def test_approximate_search_without_clusters_compares_few_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    rows = rng.standard_normal((4000, 16))
+    rows[::10] = rows[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)],
+                               "id long, embedding array<double>")
+    asked, exact = [], knn.exact_knn
+    monkeypatch.setattr(knn, "exact_knn",
+                        lambda q, *args, **kw: asked.append(q.count()) or exact(q, *args, **kw))
+    monkeypatch.setattr(knn, "DEFAULT_BLOCK_ROWS", 64)
+    monkeypatch.setattr(knn, "ROWS_PER_COPY", 0, raising=False)
+    got = as_table(approx_knn(df, "id"), "id", "neighbor")
+    assert max(asked) <= knn.RECALL_SAMPLE
+    found = 0
+    for q in range(len(rows)):
+        distance = ((rows - rows[q]) ** 2).sum(1)
+        distance[q] = np.inf
+        want = list(np.lexsort((np.arange(len(rows)), distance))[:5])
+        ids = [c for _, c in got[q]]
+        assert q % 10 or ids == want
+        found += len(set(ids) & set(want))
+    assert found >= 0.9 * 5 * len(rows)
