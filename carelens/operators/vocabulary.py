@@ -11,14 +11,18 @@ Encoding joins every token occurrence to its id.  Frequent tokens would make tha
 join skewed (one token can occur in every text), so the tokens whose frequency is
 above a share of all occurrences are joined from a broadcast table - there can be
 only so many of them, which bounds its size - and only the rest is joined through
-a shuffle.
+a shuffle.  Texts with a unique key are encoded where they are read, and only the rare
+tokens and the texts that have one are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.text import tokenize
@@ -27,6 +31,8 @@ from carelens.operators.ranking import ordered_positions
 UNKNOWN_TOKEN = "<unk>"
 UNKNOWN_ID = 0
 MAX_HOT_TOKENS = 10_000
+# Most tokens that every task looks up by itself.
+LOOKED_UP_TOKENS = 50_000
 
 
 def tokenized(df: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFrame:
@@ -115,3 +121,50 @@ def encode_texts(texts: DataFrame, key_cols: Sequence[str], text_col: str,
     return (coded.groupBy(*keys).agg(F.array_sort(F.collect_list(pairs)).alias("_ids"))
             .select(*keys, F.transform("_ids", lambda x: x["id"]).cast("array<bigint>")
                     .alias("token_ids")))
+
+
+def encode_keyed_texts(texts: DataFrame, key: str, kept_cols: Sequence[str], text_col: str,
+                       vocabulary: DataFrame, fitted: Column,
+                       looked_up_tokens: int = LOOKED_UP_TOKENS) -> DataFrame:
+    """``key``, ``kept_cols`` and ``token_ids`` as of :func:`encode_texts`, for a unique ``key``.
+
+    The ``looked_up_tokens`` most frequent tokens get their ids where the text is read.
+    ``fitted`` tells which texts the vocabulary comes from, so has every token of.
+    """
+    frequent = (vocabulary.orderBy(F.desc("frequency"), "token_id").limit(looked_up_tokens)
+                .select("token", "token_id").toArrow().combine_chunks())
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    @F.arrow_udf("array<bigint>")
+    def frequent_ids(tokens: pa.Array) -> pa.Array:
+        known = shared.value
+        places = pc.index_in(tokens.flatten(), value_set=known["token"])
+        lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+        ids = known["token_id"].take(places)
+        return pa.ListArray.from_arrays(
+            offsets, ids.combine_chunks() if isinstance(ids, pa.ChunkedArray) else ids)
+
+    # Marked so that the filters below do not run the function a second time.
+    lookup = frequent_ids.asNondeterministic()
+    has_rare = F.exists("_ids", lambda x: x.isNull())
+
+    def coded(rows: DataFrame) -> DataFrame:
+        return tokenized(rows, [key, *kept_cols], text_col).withColumn("_ids", lookup("tokens"))
+
+    whole = coded(texts).where(~has_rare).select(key, *kept_cols, F.col("_ids").alias("token_ids"))
+    # When the whole vocabulary is looked up, only other texts can have tokens without an id.
+    others = texts.where(~fitted) if len(frequent) < looked_up_tokens else texts
+    partly = coded(others).where(has_rare).select(key, *kept_cols, "tokens", "_ids")
+    rare = partly.select(key, F.inline(F.filter(
+        F.transform("tokens", lambda t, i: F.struct(i.alias("tpos"), t.alias("token"))),
+        lambda x: F.get("_ids", x["tpos"]).isNull())))
+    found = (rare.join(vocabulary.select("token", "token_id"), "token", "left").groupBy(key)
+             .agg(F.collect_list(F.struct("tpos", F.coalesce("token_id", F.lit(UNKNOWN_ID))
+                                          .alias("id"))).alias("_found")))
+    known = F.filter(F.transform("_ids", lambda x, i: F.struct(i.alias("tpos"), x.alias("id"))),
+                     lambda x: x["id"].isNotNull())
+    filled = partly.drop("tokens").join(found, key).select(
+        key, *kept_cols, F.transform(F.sort_array(F.concat("_found", known)), lambda x: x["id"])
+        .alias("token_ids"))
+    return whole.unionByName(filled)

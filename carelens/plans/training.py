@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from carelens.operators.cleaning import clean_customers, clean_visits, require_columns
 from carelens.operators.ranking import floor_fraction, seeded_positions
-from carelens.operators.vocabulary import build_vocabulary, encode_texts, tokenized
+from carelens.operators.vocabulary import (build_vocabulary, encode_keyed_texts, encode_texts,
+                                           tokenized)
 from carelens.plans.layout import Store, run_store
 from carelens.plans.retrieval import build_kb_index
 from carelens.sources.tables import CUSTOMERS, VISITS, read_table, spread
@@ -89,7 +90,8 @@ def prepare_training(spark: SparkSession, rows: DataFrame, store: Store, seed: i
     vocabulary = build_vocabulary(train_pieces, "_start", text_col).checkpoint(eager=True)
     vocabulary.select("token", "token_id").write.mode("overwrite").parquet(store.vocabulary)
 
-    encoded_pieces = encode_texts(placed, ["_start", "_w", id_col], text_col, vocabulary)
+    encoded_pieces = encode_keyed_texts(placed, "_start", ["_w", id_col], text_col, vocabulary,
+                                        F.col("_start") < n_train)
     expanded = (encoded_pieces
                 .withColumn("_pos", F.explode(F.sequence(
                     F.col("_start"), F.col("_start") + F.col("_w") - 1)))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators.ranking import floor_fraction, seeded_positions, split_by_position
-from carelens.operators.vocabulary import build_vocabulary, encode_texts
+from carelens.operators.vocabulary import build_vocabulary, encode_keyed_texts, encode_texts
 
 WORD = re.compile(r"[^\W]+", re.UNICODE)
 
@@ -79,3 +80,14 @@ def test_encoding_keeps_order_and_marks_unknown_tokens(spark):
         got = {r.doc: list(r.token_ids) for r in
                encode_texts(docs, ["doc"], "text", vocab, max_hot_tokens=hot).collect()}
         assert got == {7: [ids["mundo"], 0, ids["hola"]], 8: [], 9: []}
+
+
+@pytest.mark.parametrize("looked_up", [0, 2, 100])
+def test_keyed_texts_are_encoded_in_place(spark, looked_up):
+    texts = spark.createDataFrame(
+        [(0, "b a b"), (1, "c, a d"), (2, None), (3, "?"), (4, "zz b zz a"), (5, "a b")],
+        "pos long, t string")
+    vocabulary = build_vocabulary(texts.where("pos < 4"), "pos", "t")
+    got = encode_keyed_texts(texts, "pos", [], "t", vocabulary, F.col("pos") < 4, looked_up)
+    assert {r.pos: r.token_ids for r in got.collect()} == {
+        0: [1, 2, 1], 1: [3, 2, 4], 2: [], 3: [], 4: [0, 1, 0, 2], 5: [2, 1]}
