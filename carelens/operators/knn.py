@@ -44,7 +44,7 @@ _PAIR_CHUNK = 4096
 # it that is scored at a time.
 QUERY_VALUES = 1 << 23
 CANDIDATE_VALUES = 1 << 25
-PORTION_VALUES = 1 << 22
+PORTION_VALUES = 1 << 20
 # Approximate search: sampled queries, their least recall, the rows that cells are drawn
 # around, and the most divisions into cells.
 RECALL_SAMPLE = 256

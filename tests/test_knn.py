@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -202,3 +203,18 @@ def test_approximate_search_without_clusters_compares_few_pairs(spark, monkeypat
         assert q % 10 or ids == want
         found += len(set(ids) & set(want))
     assert found >= 0.9 * 5 * len(rows)
+
+
+def test_search_holds_no_second_copy_of_the_queries():
+    rng = np.random.default_rng(3)
+    queries = rng.standard_normal((40_000, 256), dtype=np.float32)
+    rows = queries[:300].copy()
+    tracemalloc.start()
+    try:
+        found = knn.tiled_top_k(np.arange(len(queries)), queries, [np.arange(len(rows))], rows, 1,
+                                tile=256)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert list(found[1][:300]) == list(range(300))
+    assert peak < queries.nbytes
